@@ -96,12 +96,12 @@ def rejected_sources(pages: DataFrame) -> DataFrame:
         F.lit(REJECT_NO_ARRAY).alias("reason"))
 
 
-def typed_records(kept: DataFrame) -> DataFrame:
+def typed_records(kept: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
     """One typed row per record of the kept pages (duplicates not yet removed)."""
-    rec = kept.select("source", F.explode(F.from_json("records_json", _RAW_RECORD)).alias("r"))
+    rec = kept.select(*keep, F.explode(F.from_json("records_json", _RAW_RECORD)).alias("r"))
     r = F.col("r")
     return rec.select(
-        "source",
+        *keep,
         _as_integer(r["id"], "long").alias("id"),
         _as_integer(r["kode_provinsi"], "int").alias("kode_provinsi"),
         r["nama_provinsi"].alias("nama_provinsi"),

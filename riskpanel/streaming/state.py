@@ -1,0 +1,60 @@
+"""Versioned state tables for incremental jobs, on the shared checkpoint folder.
+
+Each micro-batch writes its whole new state under ``v=<batch id>`` and then
+records the batch in a commit log.  Readers take the newest committed version.
+A batch replayed after a failure rewrites the same version folder (overwrite),
+so it can neither lose nor double-count input; the streaming checkpoint decides
+which batches are replayed.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from riskpanel.session import checkpoint_dir
+
+
+def state_root(spark: SparkSession, job: str, source_path: str) -> str:
+    """State folder of a job for one input, under the shared checkpoint folder."""
+    key = hashlib.sha1(source_path.encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{key}"
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest committed batch id (optionally strictly before ``before``)."""
+        try:
+            log = self.spark.read.parquet(self._commits())
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        row = log.agg(F.max("batch").alias("b")).first()
+        return None if row is None else row["b"]
+
+    def path(self, version: int, name: str) -> str:
+        return f"{self.root}/v={version:010d}/{name}"
+
+    def read(self, name: str, version: int | None, schema: str) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path(version, name))
+
+    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
+        """Write tables of a version; they stay invisible to readers until :meth:`commit`."""
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self.path(version, name))
+
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "batch long").write.mode("append").parquet(self._commits())
