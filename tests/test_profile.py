@@ -39,7 +39,7 @@ def test_null_similarity_and_patterns(spark):
     pats = {r["pattern"]: r["rows"] for r in profile.null_patterns(df).collect()}
     assert pats == {"011": 1, "001": 1, "100": 1}
     sim = {(r["column_a"], r["column_b"]): r["mismatches"] for r in profile.null_similarity(df).collect()}
-    assert sim == {("a", "b"): 2, ("a", "c"): 2, ("b", "c"): 2}
+    assert sim == {("a", "b"): 2, ("a", "c"): 3, ("b", "c"): 1}
 
 
 def test_box_stats_whiskers_and_outliers(spark):
