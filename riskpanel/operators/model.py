@@ -91,11 +91,12 @@ class TierModel:
                  features=presets.FEATURE_COLUMNS):
         self.features = list(features)
         self.zfeatures = [zcol(f) for f in self.features]
-        frame = model_frame(panel, self.features)
+        # One checkpoint of the model rows: the statistics and every later pass read it
+        # instead of recomputing the panel from the raw tables.
+        frame = stable_points(model_frame(panel, self.features))
         self.stats = feature_stats(frame, self.features)
-        scored = standardize(frame, self.stats, self.features).withColumn(
+        self.points = standardize(frame, self.stats, self.features).withColumn(
             "skor_kerentanan", vulnerability_score(self.features))
-        self.points = stable_points(scored)
         self.k, self.starts, self.seed, self.max_iter = k, starts, seed, max_iter
         self._fit = None
 

@@ -158,20 +158,21 @@ def null_similarity(df: DataFrame) -> DataFrame:
     """Mismatch count and Euclidean distance between every two columns' null masks.
 
     Computed from the distinct missingness patterns: each pattern adds its row
-    count to every pair of columns it differs on.
+    count to every pair of column positions (i < j) it differs on.  Pairs are
+    generated by two ``sequence`` explodes and named through one array lookup.
     """
     cols = df.columns
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    n = len(cols)
+    names = F.array(*[F.lit(c) for c in cols])
     pats = null_patterns(df)
-    pair_arr = F.array(*[F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), F.lit(i + 1).alias("i"),
-                                  F.lit(j + 1).alias("j"), F.lit(k).alias("k")) for k, (i, j) in enumerate(pairs)])
-    ex = pats.select("pattern", "rows", F.explode(pair_arr).alias("p"))
-    diff = F.substring(F.col("pattern"), F.col("p.i"), 1) != F.substring(F.col("pattern"), F.col("p.j"), 1)
-    per_pair = ex.groupBy(F.col("p.k").alias("k"), F.col("p.a").alias("column_a"), F.col("p.b").alias("column_b")).agg(
+    ex = pats.select("pattern", "rows", F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("i"))
+    ex = ex.select("pattern", "rows", "i", F.explode(F.sequence(F.col("i") + 1, F.lit(n))).alias("j"))
+    diff = F.substring(F.col("pattern"), F.col("i"), 1) != F.substring(F.col("pattern"), F.col("j"), 1)
+    per_pair = ex.groupBy("i", "j").agg(
         F.sum(F.when(diff, F.col("rows")).otherwise(F.lit(0))).cast("long").alias("mismatches"))
-    # Every pair appears even when no pattern exists (empty input gives 0 mismatches).
-    return per_pair.select("column_a", "column_b", "mismatches",
-                           F.sqrt(F.col("mismatches").cast("double")).alias("distance"))
+    return per_pair.select(
+        F.element_at(names, F.col("i")).alias("column_a"), F.element_at(names, F.col("j")).alias("column_b"),
+        "mismatches", F.sqrt(F.col("mismatches").cast("double")).alias("distance"))
 
 
 def average_linkage_order(columns: list[str], distance: dict[tuple[str, str], float]) -> list[dict]:
@@ -254,15 +255,18 @@ def pearson(a: Column, b: Column) -> tuple[Column, Column]:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair of columns, each on its pairwise-complete rows."""
+    """Pearson r of every ordered pair of columns, each on its pairwise-complete rows.
+
+    Each unordered pair is aggregated once; (a, b) and (b, a) share the value.
+    """
     aggs = []
     for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            _, r = pearson(_q(a).cast("double"), _q(b).cast("double"))
+        for j in range(i, len(columns)):
+            _, r = pearson(_q(a).cast("double"), _q(columns[j]).cast("double"))
             aggs.append(r.alias(f"r_{i}_{j}"))
     one = df.agg(*aggs)
     cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                               F.col(f"r_{i}_{j}").alias("corr"))
+                               F.col(f"r_{min(i, j)}_{max(i, j)}").alias("corr"))
                       for i, a in enumerate(columns) for j, b in enumerate(columns)])
     return one.select(F.inline(cells))
 

@@ -19,17 +19,21 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
     return model.model_frame(PanelBuild(spark, root).feature_panel)
 
 
+def _z_points(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Checkpointed model rows with their z-scores, and the z column names."""
+    frame = model.stable_points(model.model_frame(PanelBuild(spark, root).feature_panel))
+    return model.standardize(frame, model.feature_stats(frame)), [model.zcol(f) for f in presets.FEATURE_COLUMNS]
+
+
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     """Median-filled z-score of every model feature over the whole model frame."""
-    frame = model.model_frame(PanelBuild(spark, root).feature_panel)
-    z = model.standardize(frame, model.feature_stats(frame))
-    return z.select("kode_kemendagri", "tahun", *[model.zcol(f) for f in presets.FEATURE_COLUMNS])
+    z, zf = _z_points(spark, root)
+    return z.select("kode_kemendagri", "tahun", *zf)
 
 
 def vulnerability_score(spark: SparkSession, root: str) -> DataFrame:
     """Mean of the direction-signed z-scores of each model row."""
-    frame = model.model_frame(PanelBuild(spark, root).feature_panel)
-    z = model.standardize(frame, model.feature_stats(frame))
+    z, _ = _z_points(spark, root)
     return z.select("kode_kemendagri", "nama_clean", "tahun", model.vulnerability_score().alias("skor_kerentanan"))
 
 
@@ -98,10 +102,8 @@ def k_sweep_metrics(spark: SparkSession, root: str, ks=range(2, 9), starts: int
 
 
 def _band_points(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    frame = model.model_frame(PanelBuild(spark, root).feature_panel)
-    z = model.standardize(frame, model.feature_stats(frame))
-    pts = model.stable_points(model.band_groups(z))
-    return pts, [model.zcol(f) for f in presets.FEATURE_COLUMNS]
+    z, zf = _z_points(spark, root)
+    return model.band_groups(z), zf
 
 
 def band_cluster_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +124,6 @@ def band_silhouette_approx(spark: SparkSession, root: str, target_rows: int = 20
                                  "silhouette double, rows_scored long, exact boolean")
 
 
-def _z_points(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    frame = model.model_frame(PanelBuild(spark, root).feature_panel)
-    z = model.standardize(frame, model.feature_stats(frame))
-    return model.stable_points(z), [model.zcol(f) for f in presets.FEATURE_COLUMNS]
-
-
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     """Each model row's z vector on the first two principal components."""
     pts, zf = _z_points(spark, root)

@@ -59,8 +59,13 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
-    """Per landed page: where its array is and how many records it holds."""
-    located = locate_records(distinct_pages(pages).select(
+    """Per landed page: where its array is and how many records it holds.
+
+    Exact repeats of a listing row are not removed here: they change neither a
+    source's short-page cut nor its rejection, and their records are dropped by
+    the record de-duplication, so raw bodies are never shuffled.
+    """
+    located = locate_records(pages.select(
         "page_id", "source", "page_offset", "page_limit", "fetched_at", "body"))
     return located.select(
         "page_id", "source", "page_offset", "page_limit", "fetched_at", "array_path", "records_json",
