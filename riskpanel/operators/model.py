@@ -17,7 +17,7 @@ from riskpanel.functions.codes import display_name, pad_code
 from riskpanel.functions.measures import finite_or_null, frequency_band, label_lookup
 from riskpanel.operators import kmeans
 from riskpanel.operators.quality import check_columns
-from riskpanel.session import checkpoint_dir
+from riskpanel.session import materialize
 
 
 def zcol(feature: str) -> str:
@@ -77,23 +77,25 @@ def stable_points(df: DataFrame) -> DataFrame:
     """The frame with a stable ``row_id``, checkpointed to the shared folder.
 
     Later passes (k-means iterations, silhouettes) must see identical rows and
-    ids even if an executor is lost, so lineage is cut with a reliable checkpoint.
+    ids even if an executor is lost, so the rows are written once to the shared
+    checkpoint folder and read back.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return materialize(df.withColumn("row_id", F.monotonically_increasing_id()), "model-rows")
 
 
 class TierModel:
     """The tiering fit: standardized, scored, checkpointed model rows and their k-means partition."""
 
-    def __init__(self, panel: DataFrame, k: int = presets.KMEANS_K, starts: int = presets.KMEANS_STARTS,
-                 seed: int = presets.KMEANS_SEED, max_iter: int = presets.KMEANS_MAX_ITER,
-                 features=presets.FEATURE_COLUMNS):
+    def __init__(self, panel: DataFrame | None = None, k: int = presets.KMEANS_K,
+                 starts: int = presets.KMEANS_STARTS, seed: int = presets.KMEANS_SEED,
+                 max_iter: int = presets.KMEANS_MAX_ITER, features=presets.FEATURE_COLUMNS,
+                 rows: DataFrame | None = None):
         self.features = list(features)
         self.zfeatures = [zcol(f) for f in self.features]
-        # One checkpoint of the model rows: the statistics and every later pass read it
-        # instead of recomputing the panel from the raw tables.
-        frame = stable_points(model_frame(panel, self.features))
+        # The model rows are written once (or passed in already written with a
+        # row_id): the statistics and every later pass read them instead of
+        # recomputing the panel from the raw tables.
+        frame = rows if rows is not None else stable_points(model_frame(panel, self.features))
         self.stats = feature_stats(frame, self.features)
         self.points = standardize(frame, self.stats, self.features).withColumn(
             "skor_kerentanan", vulnerability_score(self.features))

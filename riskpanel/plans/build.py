@@ -1,10 +1,11 @@
 """Wiring from the landed raw tables to every published table, as one lazy plan.
 
 ``PanelBuild`` reads the raw tables under a root folder and exposes each
-intermediate (flood records, annual tables, monthly weather, master and feature
-panel) as a lazily built ``DataFrame``.  Nothing runs until an action; Catalyst
-sees the whole chain from the Parquet scans to the result and prunes columns
-and pushes filters down to the scans.
+intermediate (flood records, annual tables, daily and monthly weather, master
+and feature panel).  With ``stages`` on (the default) each clean table is
+written once per set of input files (see :mod:`riskpanel.plans.stages`) and
+read back by every later job; with it off, every table is a lazy plan from the
+Parquet scans, where Catalyst prunes columns and pushes filters to the scans.
 """
 
 from __future__ import annotations
@@ -14,15 +15,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.operators import panel, rollup
+from riskpanel.plans.stages import StageStore
 from riskpanel.sources import flood_api, tables, weather
 
+PANEL_INPUTS = ["region_ref", "flood_pages", "weather_docs", "waste_records", "impact_records"]
+
 
 class PanelBuild:
     """Lazy builder of the panel tables from the raw tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stages: bool = True):
         self.spark = spark
         self.root = root
+        self._store = StageStore(spark, [tables.table_path(root, t) for t in PANEL_INPUTS]) if stages else None
+
+    def stage(self, name: str, build) -> DataFrame:
+        """The written stage table ``name`` (built by ``build`` once), or the lazy plan without stages."""
+        return build() if self._store is None else self._store.get(name, build)
 
     # Raw inputs -------------------------------------------------------------
     @cached_property
@@ -56,38 +65,38 @@ class PanelBuild:
     # Ingest and clean tables -----------------------------------------------
     @cached_property
     def flood_records(self) -> DataFrame:
-        return flood_api.flood_records(self.flood_pages)
+        return self.stage("flood_records", lambda: flood_api.flood_records(self.flood_pages))
 
     @cached_property
     def flood_annual(self) -> DataFrame:
-        return rollup.flood_annual(self.flood_records, self.regions)
+        return self.stage("flood_annual", lambda: rollup.flood_annual(self.flood_records, self.regions))
 
     @cached_property
     def waste_annual(self) -> DataFrame:
-        return rollup.waste_annual(self.waste_records, self.regions)
+        return self.stage("waste_annual", lambda: rollup.waste_annual(self.waste_records, self.regions))
 
     @cached_property
     def impact_annual(self) -> DataFrame:
-        return rollup.impact_annual(self.impact_records, self.regions)
+        return self.stage("impact_annual", lambda: rollup.impact_annual(self.impact_records, self.regions))
 
     @cached_property
     def weather_daily(self) -> DataFrame:
-        return weather.daily_rows(self.weather_docs)
+        return self.stage("weather_daily", lambda: weather.daily_rows(self.weather_docs))
 
     @cached_property
     def weather_monthly(self) -> DataFrame:
-        return rollup.weather_monthly(self.weather_daily)
+        return self.stage("weather_monthly", lambda: rollup.weather_monthly(self.weather_daily))
 
     @cached_property
     def weather_yearly(self) -> DataFrame:
-        return rollup.weather_yearly(self.weather_monthly)
+        return self.stage("weather_yearly", lambda: rollup.weather_yearly(self.weather_monthly))
 
     # Panel ------------------------------------------------------------------
     @cached_property
     def master_panel(self) -> DataFrame:
-        return panel.master_panel(self.regions, self.flood_annual, self.weather_yearly, self.impact_annual,
-                                  self.waste_annual)
+        return self.stage("master_panel", lambda: panel.master_panel(
+            self.regions, self.flood_annual, self.weather_yearly, self.impact_annual, self.waste_annual))
 
     @cached_property
     def feature_panel(self) -> DataFrame:
-        return panel.feature_panel(self.master_panel)
+        return self.stage("feature_panel", lambda: panel.feature_panel(self.master_panel))

@@ -10,8 +10,22 @@ from riskpanel.operators import kmeans, metrics, model
 from riskpanel.plans.build import PanelBuild
 
 
+def _model_rows(b: PanelBuild) -> DataFrame:
+    """Model rows with a stable ``row_id``, written once per set of inputs."""
+    return b.stage("model_rows", lambda: model.model_frame(b.feature_panel).withColumn(
+        "row_id", F.monotonically_increasing_id()))
+
+
 def _tier_model(spark: SparkSession, root: str, starts: int = presets.KMEANS_STARTS) -> model.TierModel:
-    return model.TierModel(PanelBuild(spark, root).feature_panel, starts=starts)
+    return model.TierModel(rows=_model_rows(PanelBuild(spark, root)), starts=starts)
+
+
+def _tier_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str], list[str]]:
+    """The tier fit's rows (z columns, score, cluster, label, colour), written once per set of inputs."""
+    b = PanelBuild(spark, root)
+    tm = model.TierModel(rows=_model_rows(b))
+    name = f"tiers_k{tm.k}_s{tm.starts}_seed{tm.seed}"
+    return b.stage(name, tm.tiers), tm.features, tm.zfeatures
 
 
 def model_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +34,8 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _z_points(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Checkpointed model rows with their z-scores, and the z column names."""
-    frame = model.stable_points(model.model_frame(PanelBuild(spark, root).feature_panel))
+    """Written model rows with their z-scores, and the z column names."""
+    frame = _model_rows(PanelBuild(spark, root))
     return model.standardize(frame, model.feature_stats(frame)), [model.zcol(f) for f in presets.FEATURE_COLUMNS]
 
 
@@ -39,38 +53,39 @@ def vulnerability_score(spark: SparkSession, root: str) -> DataFrame:
 
 def vulnerability_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Model rows with k-means cluster (k = 3, best of 20 starts), score, tier label and colour."""
-    tm = _tier_model(spark, root)
-    return tm.tiers().select(*[F.col(c) for c in tm.tier_columns()])
+    tiers, features, _ = _tier_rows(spark, root)
+    cols = presets.IDENTITY_COLUMNS + features + ["cluster_id_raw", "skor_kerentanan", "cluster_label",
+                                                   "cluster_color"]
+    return tiers.select(*[F.col(c) for c in cols])
 
 
 def tier_region_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per region over its tiered years: mean score, raw means and dominant tier."""
-    return model.region_summary(_tier_model(spark, root).tiers())
+    return model.region_summary(_tier_rows(spark, root)[0])
 
 
 def tier_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: size, mean score, mean raw features, colour, overall silhouette, description."""
-    tm = _tier_model(spark, root)
-    tiers = tm.tiers()
-    sil = metrics.silhouette(tiers, tm.zfeatures, ["cluster_id_raw"])[0]
+    tiers, _, zf = _tier_rows(spark, root)
+    sil = metrics.silhouette(tiers, zf, ["cluster_id_raw"])[0]
     return model.tier_profile(tiers, sil)
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
     """The tier fit's centroids in z-space with sizes and within-cluster sums of squares."""
-    tm = _tier_model(spark, root)
-    return model.centroids(tm.clustered(), tm.zfeatures)
+    tiers, _, zf = _tier_rows(spark, root)
+    return model.centroids(tiers, zf)
 
 
 def tier_z_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean z-score per tier and feature, long form."""
-    tm = _tier_model(spark, root)
-    return model.tier_z_profile(tm.tiers(), tm.features)
+    tiers, features, _ = _tier_rows(spark, root)
+    return model.tier_z_profile(tiers, features)
 
 
 def dominant_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Regions per dominant tier over the modelling years."""
-    return model.dominant_tier_counts(model.region_summary(_tier_model(spark, root).tiers()))
+    return model.dominant_tier_counts(model.region_summary(_tier_rows(spark, root)[0]))
 
 
 def k_sweep_metrics(spark: SparkSession, root: str, ks=range(2, 9), starts: int = presets.KMEANS_STARTS) -> DataFrame:
