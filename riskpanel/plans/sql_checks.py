@@ -6,6 +6,8 @@ what the Spark job must return; the test suite runs both and compares them.
 
 from __future__ import annotations
 
+from riskpanel.sources.flood_api import record_array_paths
+
 # Region code of a text-or-number column: trimmed, read as a number, truncated, zero-padded to 4.
 _CODE = "printf('%04d', CAST(trunc(TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)) AS BIGINT))"
 
@@ -97,7 +99,104 @@ SELECT file_name,
 FROM weather_docs GROUP BY file_name
 """
 
+# Index of the first JSON path holding an array, and that array.
+_ARRAY_INDEX = "CASE " + " ".join(
+    f"WHEN json_type(body, '{p}') = 'ARRAY' THEN {i}" for i, p in enumerate(record_array_paths())) + " END"
+_ARRAY_TEXT = "CASE " + " ".join(
+    f"WHEN idx = {i} THEN json_extract(body, '{p}')" for i, p in enumerate(record_array_paths())) + " END"
+
+
+def _int_field(field: str, sql_type: str) -> str:
+    return f"CAST(trunc(TRY_CAST(trim(json_extract_string(r, '$.{field}')) AS DOUBLE)) AS {sql_type})"
+
+
+FLOOD_API_INGEST_SQL = f"""
+WITH pages AS (SELECT DISTINCT page_id, source, page_offset, page_limit, body FROM flood_pages),
+loc AS (SELECT *, {_ARRAY_INDEX} AS idx FROM pages),
+arr AS (SELECT *, {_ARRAY_TEXT} AS recs FROM loc),
+summ AS (SELECT *, json_array_length(recs) AS n FROM arr),
+src AS (SELECT source, bool_or(idx IS NULL) AS bad,
+               min(page_offset) FILTER (WHERE idx IS NOT NULL AND n < page_limit) AS last_offset
+        FROM summ GROUP BY source),
+kept AS (SELECT s.* FROM summ s JOIN src USING (source)
+         WHERE NOT src.bad AND (src.last_offset IS NULL OR s.page_offset <= src.last_offset)),
+rec AS (SELECT source, unnest(json_extract(recs, '$[*]')) AS r FROM kept)
+SELECT DISTINCT source, {_int_field('id', 'BIGINT')} AS id, {_int_field('kode_provinsi', 'INTEGER')} AS kode_provinsi,
+  json_extract_string(r, '$.nama_provinsi') AS nama_provinsi,
+  json_extract_string(r, '$.kode_kabupaten_kota') AS kode_kabupaten_kota,
+  json_extract_string(r, '$.nama_kabupaten_kota') AS nama_kabupaten_kota,
+  {_int_field('jumlah_banjir', 'BIGINT')} AS jumlah_banjir, json_extract_string(r, '$.satuan') AS satuan,
+  {_int_field('tahun', 'INTEGER')} AS tahun
+FROM rec
+"""
+
+FLOOD_ANNUAL_SQL = f"""
+WITH r AS ({FLOOD_API_INGEST_SQL}),
+k AS (SELECT {_CODE.format(c='kode_kabupaten_kota')} AS kode_kemendagri, tahun, jumlah_banjir FROM r
+      WHERE TRY_CAST(trim(kode_kabupaten_kota) AS DOUBLE) IS NOT NULL AND tahun IS NOT NULL)
+SELECT k.kode_kemendagri, g.nama_clean, g.tipe, CAST(k.tahun AS INTEGER) AS tahun,
+       CAST(coalesce(sum(k.jumlah_banjir), 0) AS BIGINT) AS jumlah_banjir
+FROM k LEFT JOIN region_ref g ON g.kode_kemendagri = k.kode_kemendagri
+GROUP BY k.kode_kemendagri, g.nama_clean, g.tipe, k.tahun
+"""
+
+WEATHER_MONTHLY_SQL = """
+WITH cur AS (
+  SELECT * FROM weather_docs
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, doc_id DESC) = 1
+), ok AS (
+  SELECT * FROM cur WHERE daily.time IS NOT NULL
+   AND daily.precipitation_sum IS NOT NULL AND len(daily.precipitation_sum) = len(daily.time)
+   AND daily.rain_sum IS NOT NULL AND len(daily.rain_sum) = len(daily.time)
+   AND daily.precipitation_hours IS NOT NULL AND len(daily.precipitation_hours) = len(daily.time)
+   AND daily.wind_gusts_10m_max IS NOT NULL AND len(daily.wind_gusts_10m_max) = len(daily.time)
+   AND daily.et0_fao_evapotranspiration IS NOT NULL AND len(daily.et0_fao_evapotranspiration) = len(daily.time)
+), days AS (
+  SELECT doc_id, metadata_wilayah.kode_kemendagri AS k, metadata_wilayah.nama_clean AS n,
+    daily.time[i] AS t, daily.precipitation_sum[i] AS p, daily.rain_sum[i] AS r, daily.precipitation_hours[i] AS h,
+    daily.wind_gusts_10m_max[i] AS g, daily.et0_fao_evapotranspiration[i] AS e
+  FROM ok, range(1, len(daily.time) + 1) AS rr(i)
+), hours AS (
+  SELECT doc_id, left(hourly.time[j], 10) AS day, hourly.soil_moisture_0_to_7cm[j] AS v
+  FROM ok, range(1, coalesce(len(hourly.time), 0) + 1) AS rj(j)
+  WHERE hourly IS NOT NULL AND hourly.time IS NOT NULL AND hourly.soil_moisture_0_to_7cm IS NOT NULL
+    AND len(hourly.time) = len(hourly.soil_moisture_0_to_7cm)
+), soil AS (SELECT doc_id, day, avg(v) AS s FROM hours WHERE v IS NOT NULL GROUP BY doc_id, day
+), d AS (
+  SELECT days.*, soil.s, TRY_CAST(t AS DATE) AS tg
+  FROM days LEFT JOIN soil ON days.doc_id = soil.doc_id AND days.t = soil.day
+)
+SELECT k AS kode_kemendagri, n AS nama_clean, CAST(year(tg) AS INTEGER) AS tahun, CAST(month(tg) AS INTEGER) AS bulan,
+  CAST(coalesce(sum(p), 0) AS DOUBLE) AS precipitation_sum_mm, CAST(coalesce(sum(r), 0) AS DOUBLE) AS rain_sum_mm,
+  CAST(coalesce(sum(h), 0) AS DOUBLE) AS precipitation_hours_total,
+  count(*) FILTER (WHERE p > 0) AS rainy_days, count(*) FILTER (WHERE p >= 50) AS heavy_rain_days_50mm,
+  max(p) AS max_daily_precipitation_mm, max(g) AS wind_gusts_10m_max_kmh,
+  avg(e) AS et0_fao_evapotranspiration_mm_avg, avg(s) AS soil_moisture_0_to_7cm_avg,
+  avg(CASE WHEN p IS NOT NULL AND h > 0 THEN p / h END) AS rain_intensity_mm_per_hour_avg
+FROM d WHERE k IS NOT NULL AND n IS NOT NULL AND tg IS NOT NULL
+GROUP BY k, n, year(tg), month(tg)
+"""
+
+WEATHER_YEARLY_SQL = f"""
+WITH m AS ({WEATHER_MONTHLY_SQL})
+SELECT kode_kemendagri, tahun,
+  CAST(coalesce(sum(precipitation_sum_mm), 0) AS DOUBLE) AS precipitation_sum_mm,
+  CAST(coalesce(sum(rain_sum_mm), 0) AS DOUBLE) AS rain_sum_mm,
+  CAST(coalesce(sum(precipitation_hours_total), 0) AS DOUBLE) AS precipitation_hours_total,
+  CAST(coalesce(sum(rainy_days), 0) AS BIGINT) AS rainy_days,
+  CAST(coalesce(sum(heavy_rain_days_50mm), 0) AS BIGINT) AS heavy_rain_days_50mm,
+  max(max_daily_precipitation_mm) AS max_daily_precipitation_mm, max(wind_gusts_10m_max_kmh) AS wind_gusts_10m_max_kmh,
+  avg(et0_fao_evapotranspiration_mm_avg) AS et0_fao_evapotranspiration_mm_avg,
+  avg(soil_moisture_0_to_7cm_avg) AS soil_moisture_0_to_7cm_avg,
+  avg(rain_intensity_mm_per_hour_avg) AS rain_intensity_mm_per_hour_avg
+FROM m GROUP BY kode_kemendagri, tahun
+"""
+
 ORACLE_SQL = {
+    "flood_api_ingest": FLOOD_API_INGEST_SQL,
+    "flood_annual": FLOOD_ANNUAL_SQL,
+    "weather_monthly": WEATHER_MONTHLY_SQL,
+    "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
     "waste_unit_conflicts": WASTE_UNIT_CONFLICTS_SQL,

@@ -25,7 +25,7 @@ def con(root):
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
