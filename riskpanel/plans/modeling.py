@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,24 +95,23 @@ def k_sweep_metrics(spark: SparkSession, root: str, ks=range(2, 9), starts: int
     All (k, start) fits advance together, one Spark pass per iteration; the
     silhouettes of all k come from one block-pair pass.
     """
-    tm = _tier_model(spark, root, starts)
+    z, zf = _z_points(spark, root)
     ks = list(ks)
-    best = kmeans.best_per_k(kmeans.fit_many(tm.points, tm.zfeatures, ks, starts, tm.seed, tm.max_iter))
-    labelled = tm.points
+    best = kmeans.best_per_k(kmeans.fit_many(z, zf, ks, starts, presets.KMEANS_SEED, presets.KMEANS_MAX_ITER))
+    labelled = z
+    fits = {}
     for k in ks:
         if k in best:
-            labelled = labelled.withColumn(f"lab_{k}", kmeans.nearest_center(tm.zfeatures, best[k].centers))
-    labs = [f"lab_{k}" for k in ks if k in best]
-    sils = metrics.silhouette(labelled, tm.zfeatures, labs) if labs else []
-    sil = dict(zip(labs, sils))
-    rows = []
-    one = metrics.cluster_scores(labelled.withColumn("lab_1", F.lit(0)), tm.zfeatures, "lab_1")
-    rows.append((1, float(one["inertia"]), None, None, None))
-    for k in ks:
-        if k not in best:
-            continue
-        sc = metrics.cluster_scores(labelled, tm.zfeatures, f"lab_{k}")
-        rows.append((k, float(sc["inertia"]), sil.get(f"lab_{k}"), sc["calinski_harabasz"], sc["davies_bouldin"]))
+            labelled = labelled.withColumn(f"lab_{k}", kmeans.nearest_center(zf, best[k].centers))
+            fits[f"lab_{k}"] = best[k].centers
+    labs = list(fits)
+    sil = dict(zip(labs, metrics.silhouette(labelled, zf, labs))) if labs else {}
+    scores = metrics.partition_scores(labelled.withColumn("lab_1", F.lit(0)), zf,
+                                      {"lab_1": np.zeros((1, len(zf))), **fits})
+    rows = [(1, float(scores["lab_1"]["inertia"]), None, None, None)]
+    for lab in labs:
+        sc = scores[lab]
+        rows.append((sc["k"], float(sc["inertia"]), sil.get(lab), sc["calinski_harabasz"], sc["davies_bouldin"]))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, calinski_harabasz double, "
                                        "davies_bouldin double")
 

@@ -134,3 +134,13 @@ def test_pca_centres_and_orders_components(spark):
     proj = model.pca_projection(df, ["z_a", "z_b", "z_c"], comps).agg(F.avg("pc1"), F.var_samp("pc1")).first()
     assert abs(proj[0]) < 1e-9 and math.isclose(proj[1], ev[0], rel_tol=1e-9)
     assert all(c[np.argmax(np.abs(c))] > 0 for c in comps)
+
+
+def test_partition_scores_match_group_scores(spark):
+    pts = _nine(spark)
+    x = np.array(NINE, dtype=float)
+    centers = np.array([x[i * 3:(i + 1) * 3].mean(0) for i in range(3)])
+    fast = metrics.partition_scores(pts, ["a", "b"], {"g": centers})["g"]
+    slow = metrics.cluster_scores(pts, ["a", "b"], "g")
+    for key in ("inertia", "calinski_harabasz", "davies_bouldin"):
+        assert math.isclose(fast[key], slow[key], rel_tol=1e-9)
