@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,19 +98,19 @@ def k_sweep_metrics(spark: SparkSession, root: str, ks=range(2, 9), starts: int
     ks = list(ks)
     best = kmeans.best_per_k(kmeans.fit_many(z, zf, ks, starts, presets.KMEANS_SEED, presets.KMEANS_MAX_ITER))
     labelled = z
-    fits = {}
     for k in ks:
         if k in best:
             labelled = labelled.withColumn(f"lab_{k}", kmeans.nearest_center(zf, best[k].centers))
-            fits[f"lab_{k}"] = best[k].centers
-    labs = list(fits)
+    labs = [f"lab_{k}" for k in ks if k in best]
     sil = dict(zip(labs, metrics.silhouette(labelled, zf, labs))) if labs else {}
-    scores = metrics.partition_scores(labelled.withColumn("lab_1", F.lit(0)), zf,
-                                      {"lab_1": np.zeros((1, len(zf))), **fits})
-    rows = [(1, float(scores["lab_1"]["inertia"]), None, None, None)]
-    for lab in labs:
-        sc = scores[lab]
-        rows.append((sc["k"], float(sc["inertia"]), sil.get(lab), sc["calinski_harabasz"], sc["davies_bouldin"]))
+    rows = [(1, metrics.total_sum_of_squares(z, zf), None, None, None)]
+    for k in ks:
+        if k not in best:
+            continue
+        # A converged fit's centers are its cluster means, so the scores follow from its sums.
+        m = best[k]
+        sc = metrics.scores_from_parts(m.sizes, m.inertia, m.dist_sums, m.centers)
+        rows.append((k, float(sc["inertia"]), sil.get(f"lab_{k}"), sc["calinski_harabasz"], sc["davies_bouldin"]))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, calinski_harabasz double, "
                                        "davies_bouldin double")
 

@@ -144,3 +144,13 @@ def test_partition_scores_match_group_scores(spark):
     slow = metrics.cluster_scores(pts, ["a", "b"], "g")
     for key in ("inertia", "calinski_harabasz", "davies_bouldin"):
         assert math.isclose(fast[key], slow[key], rel_tol=1e-9)
+
+
+def test_fit_sums_give_the_same_scores(spark):
+    pts = _nine(spark)
+    best = kmeans.best_per_k(kmeans.fit_many(pts, ["a", "b"], [3], starts=5, seed=42))[3]
+    fast = metrics.scores_from_parts(best.sizes, best.inertia, best.dist_sums, best.centers)
+    assert math.isclose(fast["calinski_harabasz"], 79.545455, rel_tol=1e-6)
+    assert math.isclose(fast["davies_bouldin"], 0.280063, rel_tol=1e-5)
+    assert math.isclose(metrics.total_sum_of_squares(pts, ["a", "b"]),
+                        float(((np.array(NINE) - np.array(NINE).mean(0)) ** 2).sum()), rel_tol=1e-9)
