@@ -31,10 +31,10 @@ def current_doc_ids(docs: DataFrame) -> DataFrame:
 
 
 def current_docs_state(landings: DataFrame) -> DataFrame:
-    """Mergeable per-file state of a batch of landings.
+    """Mergeable per-file state of a batch of landings: current landing, first landing, count.
 
-    ``landing_ids`` keeps the distinct doc_ids seen for the file so a batch merged
-    twice does not count its landings twice.
+    Every part is a partial aggregate (max-by, min, count), so a file landing many
+    times never gathers its landings in one place.
     """
     meta = F.col("metadata_wilayah")
     return landings.select(
@@ -45,22 +45,27 @@ def current_docs_state(landings: DataFrame) -> DataFrame:
     ).groupBy("file_name").agg(
         _latest(F.struct("doc_id", "landed_at", "kode_kemendagri", "point_id", "periode_start")).alias("cur"),
         F.min("landed_at").alias("first_landed_at"),
-        F.array_distinct(F.collect_list("doc_id")).alias("landing_ids"),
+        F.count(F.lit(1)).alias("landings"),
     ).select(
-        "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landing_ids",
+        "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landings",
         "cur.kode_kemendagri", "cur.point_id", "cur.periode_start",
     )
 
 
 def merge_current_docs(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """Upsert of two per-file states by the latest-landing rule (order and repeats do not matter)."""
+    """Upsert of a batch's per-file state into the table by the latest-landing rule.
+
+    The result does not depend on the order or grouping of batches.  Each batch
+    must be merged once; the streaming job guarantees that by merging every batch
+    into the state committed before it.
+    """
     both = state.unionByName(batch_state)
     return both.groupBy("file_name").agg(
         _latest(F.struct("doc_id", "landed_at", "kode_kemendagri", "point_id", "periode_start")).alias("cur"),
         F.min("first_landed_at").alias("first_landed_at"),
-        F.array_distinct(F.flatten(F.collect_list("landing_ids"))).alias("landing_ids"),
+        F.sum("landings").alias("landings"),
     ).select(
-        "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landing_ids",
+        "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landings",
         "cur.kode_kemendagri", "cur.point_id", "cur.periode_start",
     )
 
@@ -70,7 +75,7 @@ def publish_current_docs(state: DataFrame) -> DataFrame:
     return state.select(
         "file_name", "doc_id", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
         F.col("first_landed_at").cast("timestamp_ntz").alias("first_landed_at"),
-        F.size("landing_ids").cast("long").alias("landings"),
+        F.col("landings").cast("long").alias("landings"),
         "kode_kemendagri", "point_id", "periode_start",
     )
 

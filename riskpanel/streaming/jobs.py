@@ -48,7 +48,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # Weather ------------------------------------------------------------------
 _STATE_SCHEMA = ("file_name string, doc_id bigint, landed_at timestamp_ntz, first_landed_at timestamp_ntz, "
-                 "landing_ids array<bigint>, kode_kemendagri string, point_id bigint, periode_start date")
+                 "landings bigint, kode_kemendagri string, point_id bigint, periode_start date")
 _PARTIAL_SCHEMA = ("file_name string, kode_kemendagri string, nama_clean string, tahun int, bulan int, "
                    "p_sum double, r_sum double, h_sum double, rainy bigint, heavy bigint, p_max double, "
                    "g_max double, et0_sum double, et0_n bigint, soil_sum double, soil_n bigint, "

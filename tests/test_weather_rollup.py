@@ -88,3 +88,13 @@ def test_wettest_days_keeps_ten_per_region_in_order(spark):
     expected = sorted(rows[:30], key=lambda t: (-t[3], t[1]))[:10]
     assert [(v, d) for _, v, d in r3201] == [(t[3], t[1]) for t in expected]
     assert [r["rnk"] for r in got if r["kode_kemendagri"] == "3202"] == [1]
+
+
+def test_merging_batches_in_any_order_gives_the_same_table(spark, docs):
+    a = docs.where("doc_id in (1, 3)")
+    b = docs.where("doc_id in (2, 4)")
+    one = weather.current_docs_state(docs)
+    ab = weather.merge_current_docs(weather.current_docs_state(a), weather.current_docs_state(b))
+    ba = weather.merge_current_docs(weather.current_docs_state(b), weather.current_docs_state(a))
+    rows = [sorted(tuple(r) for r in weather.publish_current_docs(x).collect()) for x in (one, ab, ba)]
+    assert rows[0] == rows[1] == rows[2]
