@@ -76,13 +76,10 @@ def not_all_null_check(df: DataFrame, column: str, year_col: str, years: tuple[i
 
 
 def validation_report(regions: DataFrame, master: DataFrame, flood: DataFrame, waste: DataFrame,
-                      monthly: DataFrame, features: DataFrame, expected_regions: int | None = None) -> DataFrame:
-    """Every output check of the panel, one row each.
-
-    ``expected_regions`` defaults to the size of the region dimension's code list
-    as published; pass it explicitly to pin the expected count.
-    """
-    expected = expected_regions if expected_regions is not None else 514
+                      monthly: DataFrame, features: DataFrame,
+                      expected_regions: int = presets.EXPECTED_REGIONS) -> DataFrame:
+    """Every output check of the panel, one row each."""
+    expected = expected_regions
     code, year = "kode_kemendagri", "tahun"
     checks = [
         count_distinct_check(regions, code, "region_count", "region_ref", expected),

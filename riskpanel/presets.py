@@ -116,6 +116,9 @@ FLOOD_BANDS = [
     ("4 - Frekuensi Tinggi (>10x)", None),
 ]
 
+# Number of regions the region dimension is expected to hold (checked by the validation report).
+EXPECTED_REGIONS = 514
+
 # Modelling window and columns.
 MODEL_YEARS = (2015, 2023)
 CHECK_YEARS = (2012, 2023)
