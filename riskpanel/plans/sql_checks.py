@@ -140,7 +140,7 @@ FROM k LEFT JOIN region_ref g ON g.kode_kemendagri = k.kode_kemendagri
 GROUP BY k.kode_kemendagri, g.nama_clean, g.tipe, k.tahun
 """
 
-WEATHER_MONTHLY_SQL = """
+WEATHER_DAILY_ROWS_SQL = """
 WITH cur AS (
   SELECT * FROM weather_docs
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, doc_id DESC) = 1
@@ -152,29 +152,38 @@ WITH cur AS (
    AND daily.wind_gusts_10m_max IS NOT NULL AND len(daily.wind_gusts_10m_max) = len(daily.time)
    AND daily.et0_fao_evapotranspiration IS NOT NULL AND len(daily.et0_fao_evapotranspiration) = len(daily.time)
 ), days AS (
-  SELECT doc_id, metadata_wilayah.kode_kemendagri AS k, metadata_wilayah.nama_clean AS n,
-    daily.time[i] AS t, daily.precipitation_sum[i] AS p, daily.rain_sum[i] AS r, daily.precipitation_hours[i] AS h,
-    daily.wind_gusts_10m_max[i] AS g, daily.et0_fao_evapotranspiration[i] AS e
+  SELECT doc_id, metadata_wilayah.point_id AS point_id, metadata_wilayah.kode_kemendagri AS kode_kemendagri,
+    metadata_wilayah.nama_clean AS nama_clean, daily.time[i] AS t,
+    daily.precipitation_sum[i] AS precipitation_sum, daily.rain_sum[i] AS rain_sum,
+    daily.precipitation_hours[i] AS precipitation_hours, daily.wind_gusts_10m_max[i] AS wind_gusts_10m_max,
+    daily.et0_fao_evapotranspiration[i] AS et0_fao_evapotranspiration
   FROM ok, range(1, len(daily.time) + 1) AS rr(i)
 ), hours AS (
   SELECT doc_id, left(hourly.time[j], 10) AS day, hourly.soil_moisture_0_to_7cm[j] AS v
   FROM ok, range(1, coalesce(len(hourly.time), 0) + 1) AS rj(j)
   WHERE hourly IS NOT NULL AND hourly.time IS NOT NULL AND hourly.soil_moisture_0_to_7cm IS NOT NULL
     AND len(hourly.time) = len(hourly.soil_moisture_0_to_7cm)
-), soil AS (SELECT doc_id, day, avg(v) AS s FROM hours WHERE v IS NOT NULL GROUP BY doc_id, day
-), d AS (
-  SELECT days.*, soil.s, TRY_CAST(t AS DATE) AS tg
-  FROM days LEFT JOIN soil ON days.doc_id = soil.doc_id AND days.t = soil.day
-)
-SELECT k AS kode_kemendagri, n AS nama_clean, CAST(year(tg) AS INTEGER) AS tahun, CAST(month(tg) AS INTEGER) AS bulan,
-  CAST(coalesce(sum(p), 0) AS DOUBLE) AS precipitation_sum_mm, CAST(coalesce(sum(r), 0) AS DOUBLE) AS rain_sum_mm,
-  CAST(coalesce(sum(h), 0) AS DOUBLE) AS precipitation_hours_total,
-  count(*) FILTER (WHERE p > 0) AS rainy_days, count(*) FILTER (WHERE p >= 50) AS heavy_rain_days_50mm,
-  max(p) AS max_daily_precipitation_mm, max(g) AS wind_gusts_10m_max_kmh,
-  avg(e) AS et0_fao_evapotranspiration_mm_avg, avg(s) AS soil_moisture_0_to_7cm_avg,
-  avg(CASE WHEN p IS NOT NULL AND h > 0 THEN p / h END) AS rain_intensity_mm_per_hour_avg
-FROM d WHERE k IS NOT NULL AND n IS NOT NULL AND tg IS NOT NULL
-GROUP BY k, n, year(tg), month(tg)
+), soil AS (SELECT doc_id, day, avg(v) AS s FROM hours WHERE v IS NOT NULL GROUP BY doc_id, day)
+SELECT days.doc_id, point_id, kode_kemendagri, nama_clean, TRY_CAST(t AS DATE) AS tanggal, precipitation_sum,
+  rain_sum, precipitation_hours, wind_gusts_10m_max, et0_fao_evapotranspiration, soil.s AS soil_moisture_0_to_7cm
+FROM days LEFT JOIN soil ON days.doc_id = soil.doc_id AND days.t = soil.day
+"""
+
+WEATHER_MONTHLY_SQL = f"""
+WITH d AS ({WEATHER_DAILY_ROWS_SQL})
+SELECT kode_kemendagri, nama_clean, CAST(year(tanggal) AS INTEGER) AS tahun, CAST(month(tanggal) AS INTEGER) AS bulan,
+  CAST(coalesce(sum(precipitation_sum), 0) AS DOUBLE) AS precipitation_sum_mm,
+  CAST(coalesce(sum(rain_sum), 0) AS DOUBLE) AS rain_sum_mm,
+  CAST(coalesce(sum(precipitation_hours), 0) AS DOUBLE) AS precipitation_hours_total,
+  count(*) FILTER (WHERE precipitation_sum > 0) AS rainy_days,
+  count(*) FILTER (WHERE precipitation_sum >= 50) AS heavy_rain_days_50mm,
+  max(precipitation_sum) AS max_daily_precipitation_mm, max(wind_gusts_10m_max) AS wind_gusts_10m_max_kmh,
+  avg(et0_fao_evapotranspiration) AS et0_fao_evapotranspiration_mm_avg,
+  avg(soil_moisture_0_to_7cm) AS soil_moisture_0_to_7cm_avg,
+  avg(CASE WHEN precipitation_sum IS NOT NULL AND precipitation_hours > 0
+           THEN precipitation_sum / precipitation_hours END) AS rain_intensity_mm_per_hour_avg
+FROM d WHERE kode_kemendagri IS NOT NULL AND nama_clean IS NOT NULL AND tanggal IS NOT NULL
+GROUP BY kode_kemendagri, nama_clean, year(tanggal), month(tanggal)
 """
 
 WEATHER_YEARLY_SQL = f"""
@@ -192,10 +201,87 @@ SELECT kode_kemendagri, tahun,
 FROM m GROUP BY kode_kemendagri, tahun
 """
 
+_IMPACT_COLS = ", ".join(f'"{c}"' for c in [
+    "jumlah_kejadian_bnpb", "Meninggal", "Hilang", "luka_sakit", "menderita_mengungsi", "Rumah Rusak Berat",
+    "Rumah Rusak Sedang", "Rumah Rusak Ringan", "Rumah Terendam", "Satuan Pendidikan Rusak", "Rumah Ibadat Rusak",
+    "Fasilitas Pelayanan Kesehatan Rusak", "Kantor Rusak", "Jembatan Rusak"])
+
+MASTER_PANEL_SQL = f"""
+WITH f AS ({FLOOD_ANNUAL_SQL}), y AS ({WEATHER_YEARLY_SQL}), i AS ({IMPACT_ANNUAL_SQL}), w AS ({WASTE_ANNUAL_SQL}),
+base AS (
+  SELECT * FROM (SELECT kode_kemendagri, tahun, jumlah_banjir FROM f)
+  FULL OUTER JOIN y USING (kode_kemendagri, tahun)
+  FULL OUTER JOIN (SELECT kode_kemendagri, tahun, {_IMPACT_COLS} FROM i) USING (kode_kemendagri, tahun)
+  FULL OUTER JOIN (SELECT kode_kemendagri, tahun, satuan, jumlah_sampah_tahunan FROM w) USING (kode_kemendagri, tahun)
+)
+SELECT base.kode_kemendagri, r.nama_clean, r.nama_singkat, r.tipe, r.latitude, r.longitude, r.bps_kode, base.tahun,
+  jumlah_banjir, precipitation_sum_mm, rain_sum_mm, precipitation_hours_total, rainy_days, heavy_rain_days_50mm,
+  max_daily_precipitation_mm, wind_gusts_10m_max_kmh, et0_fao_evapotranspiration_mm_avg, soil_moisture_0_to_7cm_avg,
+  rain_intensity_mm_per_hour_avg, {_IMPACT_COLS}, satuan, jumlah_sampah_tahunan
+FROM base LEFT JOIN region_ref r ON r.kode_kemendagri = base.kode_kemendagri
+"""
+
+FEATURE_PANEL_SQL = f"""
+WITH m AS ({MASTER_PANEL_SQL}),
+d AS (
+  SELECT *,
+    CASE WHEN jumlah_sampah_tahunan IS NULL THEN NULL WHEN tahun IN (2015, 2016, 2017) THEN jumlah_sampah_tahunan
+         ELSE jumlah_sampah_tahunan * 365 END AS jumlah_sampah_ton_per_tahun,
+    CASE WHEN jumlah_banjir IS NOT NULL AND precipitation_sum_mm > 0
+         THEN jumlah_banjir / precipitation_sum_mm END AS rasio_banjir_per_hujan,
+    CASE WHEN precipitation_sum_mm IS NULL THEN NULL WHEN precipitation_sum_mm < 1500 THEN 'Rendah (<1500mm)'
+         WHEN precipitation_sum_mm < 2500 THEN 'Sedang (1500-2500mm)'
+         WHEN precipitation_sum_mm < 4000 THEN 'Tinggi (2500-4000mm)' ELSE 'Sangat Tinggi (>4000mm)' END AS kategori_hujan,
+    CASE WHEN jumlah_banjir IS NULL OR kode_kemendagri IS NULL THEN NULL
+         ELSE dense_rank() OVER (PARTITION BY kode_kemendagri ORDER BY jumlah_banjir DESC NULLS LAST) END
+      AS rank_banjir_di_wilayah,
+    coalesce("Meninggal", 0) + coalesce("Hilang", 0) + coalesce(luka_sakit, 0) + coalesce(menderita_mengungsi, 0)
+      AS total_terdampak,
+    CASE WHEN jumlah_banjir > 0 THEN 1 ELSE 0 END AS is_banjir,
+    CASE WHEN jumlah_banjir IS NULL THEN 'Data Null' WHEN jumlah_banjir = 0 THEN '1 - Tidak Ada Banjir'
+         WHEN jumlah_banjir <= 3 THEN '2 - Frekuensi Rendah (1-3x)'
+         WHEN jumlah_banjir <= 10 THEN '3 - Frekuensi Sedang (4-10x)' ELSE '4 - Frekuensi Tinggi (>10x)' END
+      AS kategori_intensitas_banjir
+  FROM m
+)
+SELECT kode_kemendagri, nama_clean, nama_singkat, tipe, latitude AS lat, longitude AS lon, bps_kode, tahun,
+  jumlah_banjir, precipitation_sum_mm AS total_hujan_tahunan_mm, rain_sum_mm, precipitation_hours_total, rainy_days,
+  heavy_rain_days_50mm AS total_hari_hujan_ekstrem, max_daily_precipitation_mm AS max_hujan_harian_mm,
+  wind_gusts_10m_max_kmh, et0_fao_evapotranspiration_mm_avg, soil_moisture_0_to_7cm_avg AS avg_kelembaban_tanah,
+  rain_intensity_mm_per_hour_avg, jumlah_kejadian_bnpb, "Meninggal" AS korban_meninggal, "Hilang" AS korban_hilang,
+  luka_sakit AS korban_luka, menderita_mengungsi AS pengungsi, "Rumah Rusak Berat" AS rusak_berat,
+  "Rumah Rusak Sedang" AS rusak_sedang, "Rumah Rusak Ringan" AS rusak_ringan, "Rumah Terendam",
+  "Satuan Pendidikan Rusak", "Rumah Ibadat Rusak", "Fasilitas Pelayanan Kesehatan Rusak", "Kantor Rusak",
+  "Jembatan Rusak", satuan, jumlah_sampah_ton_per_tahun IS NULL AS is_sampah_missing, rasio_banjir_per_hujan,
+  kategori_hujan, CAST(rank_banjir_di_wilayah AS INTEGER) AS rank_banjir_di_wilayah,
+  CAST(total_terdampak AS BIGINT) AS total_terdampak, jumlah_sampah_tahunan, jumlah_sampah_ton_per_tahun,
+  CAST(is_banjir AS INTEGER) AS is_banjir, kategori_intensitas_banjir
+FROM d
+"""
+
+PROVINCE_YEARLY_TOTALS_SQL = f"""
+WITH f AS ({FLOOD_ANNUAL_SQL}), i AS ({IMPACT_ANNUAL_SQL}),
+u AS (
+  SELECT kode_kemendagri, tahun, jumlah_banjir, NULL::DOUBLE AS ev, NULL::BIGINT AS mg, 1 AS ff, 0 AS fi FROM f
+  UNION ALL
+  SELECT kode_kemendagri, tahun, NULL::BIGINT, jumlah_kejadian_bnpb, menderita_mengungsi, 0, 1 FROM i
+)
+SELECT left(kode_kemendagri, 2) AS provinsi, CAST(tahun AS INTEGER) AS tahun,
+  count(DISTINCT kode_kemendagri) AS regions,
+  CASE WHEN max(ff) = 1 THEN CAST(coalesce(sum(jumlah_banjir), 0) AS BIGINT) END AS jumlah_banjir,
+  CASE WHEN max(fi) = 1 THEN CAST(coalesce(sum(ev), 0) AS DOUBLE) END AS jumlah_kejadian_bnpb,
+  CASE WHEN max(fi) = 1 THEN CAST(coalesce(sum(mg), 0) AS BIGINT) END AS menderita_mengungsi
+FROM u GROUP BY left(kode_kemendagri, 2), tahun
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
+    "weather_daily_rows": WEATHER_DAILY_ROWS_SQL,
     "weather_monthly": WEATHER_MONTHLY_SQL,
+    "master_panel": MASTER_PANEL_SQL,
+    "feature_panel": FEATURE_PANEL_SQL,
+    "province_yearly_totals": PROVINCE_YEARLY_TOTALS_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
