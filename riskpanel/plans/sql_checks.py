@@ -274,6 +274,102 @@ SELECT left(kode_kemendagri, 2) AS provinsi, CAST(tahun AS INTEGER) AS tahun,
 FROM u GROUP BY left(kode_kemendagri, 2), tahun
 """
 
+YEARLY_TOTALS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT tahun, CAST(coalesce(sum(jumlah_banjir), 0) AS BIGINT) AS total_banjir,
+  CAST(coalesce(sum(total_terdampak), 0) AS BIGINT) AS total_terdampak,
+  CAST(coalesce(sum(pengungsi), 0) AS BIGINT) AS total_pengungsi
+FROM p GROUP BY tahun
+"""
+
+FLOOD_BAND_COUNTS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT tahun, kategori_intensitas_banjir, count(*) AS rows FROM p GROUP BY tahun, kategori_intensitas_banjir
+"""
+
+RAIN_BAND_COUNTS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT tahun, kategori_hujan, count(*) AS rows FROM p WHERE kategori_hujan IS NOT NULL GROUP BY tahun, kategori_hujan
+"""
+
+ZERO_NULL_SHARE_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE jumlah_banjir = 0) AS zero_rows,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE jumlah_banjir = 0) * 100.0 / count(*) END AS zero_pct,
+  count(*) FILTER (WHERE jumlah_banjir IS NULL) AS null_rows,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE jumlah_banjir IS NULL) * 100.0 / count(*) END AS null_pct
+FROM p
+"""
+
+TOP_FLOOD_REGIONS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL}),
+t AS (SELECT nama_clean, CAST(coalesce(sum(jumlah_banjir), 0) AS BIGINT) AS total_banjir
+      FROM p WHERE nama_clean IS NOT NULL GROUP BY nama_clean)
+SELECT CAST(row_number() OVER (ORDER BY total_banjir DESC, nama_clean COLLATE C) AS INTEGER) AS rnk,
+  nama_clean, total_banjir
+FROM t ORDER BY total_banjir DESC, nama_clean COLLATE C LIMIT 15
+"""
+
+PANEL_OVERVIEW_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT count(*) AS rows, 43 AS columns, count(DISTINCT kode_kemendagri) AS regions,
+  CAST(min(tahun) AS INTEGER) AS min_tahun, CAST(max(tahun) AS INTEGER) AS max_tahun
+FROM p
+"""
+
+WASTE_YEARLY_STATS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT tahun, count(jumlah_sampah_tahunan) AS n, avg(jumlah_sampah_tahunan) AS mean,
+  median(jumlah_sampah_tahunan) AS median, max(jumlah_sampah_tahunan) AS max
+FROM p GROUP BY tahun
+"""
+
+UNKNOWN_REGION_CODES_SQL = f"""
+WITH m AS ({MASTER_PANEL_SQL})
+SELECT kode_kemendagri, count(*) AS panel_rows FROM m
+WHERE kode_kemendagri IS NOT NULL AND kode_kemendagri NOT IN (SELECT kode_kemendagri FROM region_ref)
+GROUP BY kode_kemendagri
+"""
+
+MONTHLY_RAIN_CLIMATOLOGY_SQL = f"""
+WITH m AS ({WEATHER_MONTHLY_SQL})
+SELECT kode_kemendagri, bulan, count(*) AS months, avg(precipitation_sum_mm) AS mean_precipitation_mm,
+  max(max_daily_precipitation_mm) AS max_daily_precipitation_mm,
+  CAST(avg(heavy_rain_days_50mm) AS DOUBLE) AS mean_heavy_days
+FROM m GROUP BY kode_kemendagri, bulan
+"""
+
+WEATHER_MONTH_COVERAGE_SQL = f"""
+WITH d AS ({WEATHER_DAILY_ROWS_SQL}),
+c AS (SELECT kode_kemendagri, count(DISTINCT year(tanggal) * 100 + month(tanggal)) AS months_covered,
+             count(DISTINCT point_id) AS points
+      FROM d WHERE year(tanggal) BETWEEN 2012 AND 2023 GROUP BY kode_kemendagri)
+SELECT r.kode_kemendagri, CAST(coalesce(c.months_covered, 0) AS BIGINT) AS months_covered,
+  CAST(144 - coalesce(c.months_covered, 0) AS BIGINT) AS missing_months, CAST(coalesce(c.points, 0) AS BIGINT) AS points
+FROM (SELECT DISTINCT kode_kemendagri FROM region_ref) r LEFT JOIN c USING (kode_kemendagri)
+"""
+
+IMPACT_TRAILING_MEANS_SQL = f"""
+WITH y AS ({YEARLY_CASUALTIES_SQL})
+SELECT tahun,
+  avg(mengungsi) OVER w AS ma_mengungsi, avg(luka) OVER w AS ma_luka, avg(meninggal_hilang) OVER w AS ma_meninggal_hilang
+FROM y WINDOW w AS (ORDER BY tahun ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+WASTE_BOX_STATS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL}),
+v AS (SELECT tahun, CASE WHEN tahun IN (2015, 2016, 2017) THEN 'ton/tahun (2015-2017)' ELSE 'ton/hari (lainnya)' END
+             AS kelompok_satuan, jumlah_sampah_tahunan AS v FROM p WHERE jumlah_sampah_tahunan IS NOT NULL),
+q AS (SELECT tahun, kelompok_satuan, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY tahun, kelompok_satuan)
+SELECT q.tahun, q.kelompok_satuan, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+  min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+  count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN v USING (tahun, kelompok_satuan)
+GROUP BY q.tahun, q.kelompok_satuan, q.n, q.q1, q.median, q.q3
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -282,6 +378,18 @@ ORACLE_SQL = {
     "master_panel": MASTER_PANEL_SQL,
     "feature_panel": FEATURE_PANEL_SQL,
     "province_yearly_totals": PROVINCE_YEARLY_TOTALS_SQL,
+    "yearly_totals": YEARLY_TOTALS_SQL,
+    "flood_band_counts": FLOOD_BAND_COUNTS_SQL,
+    "rain_band_counts": RAIN_BAND_COUNTS_SQL,
+    "zero_null_share": ZERO_NULL_SHARE_SQL,
+    "top_flood_regions": TOP_FLOOD_REGIONS_SQL,
+    "panel_overview": PANEL_OVERVIEW_SQL,
+    "waste_yearly_stats": WASTE_YEARLY_STATS_SQL,
+    "unknown_region_codes": UNKNOWN_REGION_CODES_SQL,
+    "monthly_rain_climatology": MONTHLY_RAIN_CLIMATOLOGY_SQL,
+    "weather_month_coverage": WEATHER_MONTH_COVERAGE_SQL,
+    "impact_trailing_means": IMPACT_TRAILING_MEANS_SQL,
+    "waste_box_stats": WASTE_BOX_STATS_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
