@@ -23,19 +23,29 @@ def con(root):
     return c
 
 
-def _norm(v):
+def _key(v):
     if isinstance(v, float):
-        return float(f"{v:.9g}")
+        return float(f"{v:.6g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_key(x) for x in v)
     return v
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def _same(spark_df, con, sql):
-    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=repr)
-    exp = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    """Same rows in any order; doubles equal to a relative 1e-9."""
+    got = sorted((tuple(r) for r in spark_df.collect()), key=lambda r: repr(_key(r)))
+    exp = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=lambda r: repr(_key(r)))
     assert len(got) == len(exp)
-    assert got == exp
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
+    assert not bad, bad[:3]
 
 
 @pytest.mark.parametrize("name", sorted(sql_checks.ORACLE_SQL))
