@@ -370,6 +370,114 @@ FROM q JOIN v USING (tahun, kelompok_satuan)
 GROUP BY q.tahun, q.kelompok_satuan, q.n, q.q1, q.median, q.q3
 """
 
+_CURRENT_DOCS = """
+  SELECT * FROM weather_docs
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, doc_id DESC) = 1
+"""
+
+SOIL_MOISTURE_DAILY_SQL = f"""
+WITH cur AS ({_CURRENT_DOCS}),
+h AS (
+  SELECT metadata_wilayah.point_id AS point_id, metadata_wilayah.kode_kemendagri AS kode_kemendagri,
+         TRY_CAST(left(hourly.time[j], 10) AS DATE) AS tanggal, hourly.soil_moisture_0_to_7cm[j] AS v
+  FROM cur, range(1, coalesce(len(hourly.time), 0) + 1) AS rj(j)
+  WHERE hourly IS NOT NULL AND hourly.time IS NOT NULL AND hourly.soil_moisture_0_to_7cm IS NOT NULL
+    AND len(hourly.time) = len(hourly.soil_moisture_0_to_7cm)
+)
+SELECT point_id, tanggal, min(kode_kemendagri) AS kode_kemendagri, avg(v) AS soil_moisture_avg, count(v) AS readings
+FROM h WHERE v IS NOT NULL AND tanggal IS NOT NULL AND point_id IS NOT NULL GROUP BY point_id, tanggal
+"""
+
+_FLOOD_PAGES = f"""
+pages AS (SELECT DISTINCT page_id, source, page_offset, page_limit, fetched_at, body FROM flood_pages),
+loc AS (SELECT *, {_ARRAY_INDEX} AS idx FROM pages),
+arr AS (SELECT *, {_ARRAY_TEXT} AS recs FROM loc),
+summ AS (SELECT *, json_array_length(recs) AS n FROM arr),
+src AS (SELECT source, bool_or(idx IS NULL) AS bad,
+               min(page_offset) FILTER (WHERE idx IS NOT NULL AND n < page_limit) AS last_offset
+        FROM summ GROUP BY source),
+kept AS (SELECT s.* FROM summ s JOIN src USING (source)
+         WHERE NOT src.bad AND (src.last_offset IS NULL OR s.page_offset <= src.last_offset))
+"""
+
+REJECTED_INPUTS_SQL = f"""
+WITH {_FLOOD_PAGES}, cur AS ({_CURRENT_DOCS})
+SELECT 'flood_pages' AS table_name, source AS item, 'no_record_array' AS reason FROM src WHERE bad
+UNION ALL
+SELECT 'weather_docs', CAST(doc_id AS VARCHAR), 'unequal_daily_arrays' FROM cur
+WHERE NOT coalesce(daily.time IS NOT NULL
+   AND daily.precipitation_sum IS NOT NULL AND len(daily.precipitation_sum) = len(daily.time)
+   AND daily.rain_sum IS NOT NULL AND len(daily.rain_sum) = len(daily.time)
+   AND daily.precipitation_hours IS NOT NULL AND len(daily.precipitation_hours) = len(daily.time)
+   AND daily.wind_gusts_10m_max IS NOT NULL AND len(daily.wind_gusts_10m_max) = len(daily.time)
+   AND daily.et0_fao_evapotranspiration IS NOT NULL AND len(daily.et0_fao_evapotranspiration) = len(daily.time),
+   false)
+UNION ALL
+SELECT DISTINCT 'waste_records', CAST(id AS VARCHAR), 'bad_code' FROM waste_records
+WHERE TRY_CAST(trim(kode_kabupaten_kota) AS DOUBLE) IS NULL
+"""
+
+FLOOD_INGEST_MANIFEST_SQL = f"""
+WITH {_FLOOD_PAGES}, r AS ({FLOOD_API_INGEST_SQL})
+SELECT k.source, CAST(max(k.page_limit) AS INTEGER) AS page_limit,
+  count(DISTINCT k.page_offset) FILTER (WHERE k.n > 0) AS pages,
+  CAST(coalesce(any_value(c.records), 0) AS BIGINT) AS records, max(k.fetched_at) AS last_fetched_at,
+  ['id', 'kode_provinsi', 'nama_provinsi', 'kode_kabupaten_kota', 'nama_kabupaten_kota', 'jumlah_banjir', 'satuan',
+   'tahun'] AS columns
+FROM kept k LEFT JOIN (SELECT source, count(*) AS records FROM r GROUP BY source) c USING (source)
+GROUP BY k.source
+"""
+
+WEATHER_FETCH_WORKLIST_SQL = """
+WITH req AS (
+  SELECT g.point_id, g.kode_kemendagri, g.latitude, g.longitude, CAST(m AS DATE) AS start_date,
+    CAST(last_day(m) AS DATE) AS end_date,
+    g.kode_kemendagri || '_' || replace(replace(lower(r.nama_clean), ' ', '_'), '/', '_') || '_p'
+      || CAST(g.point_id AS VARCHAR) || '_' || strftime(m, '%Y-%m') || '.json' AS file_name
+  FROM grid_points g JOIN region_ref r USING (kode_kemendagri),
+       generate_series(DATE '2012-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) AS s(m)
+)
+SELECT point_id, kode_kemendagri, latitude, longitude, start_date, end_date, file_name,
+  ['precipitation_sum', 'rain_sum', 'precipitation_hours', 'wind_gusts_10m_max', 'et0_fao_evapotranspiration']
+    AS daily_variables,
+  ['soil_moisture_0_to_7cm'] AS hourly_variables
+FROM req
+WHERE 'landing/weather/' || file_name NOT IN (SELECT path FROM landed_files WHERE length > 0)
+"""
+
+PROVENANCE_MISMATCHES_SQL = f"""
+WITH cur AS ({_CURRENT_DOCS}),
+j AS (
+  SELECT c.doc_id, c.file_name, c.metadata_wilayah.point_id AS point_id,
+         c.metadata_wilayah.kode_kemendagri AS meta_code, c.metadata_wilayah.latitude_request AS lat_req,
+         c.metadata_wilayah.longitude_request AS lon_req, g.kode_kemendagri AS gp_code, g.latitude AS gp_lat,
+         g.longitude AS gp_lon, g.point_id IS NOT NULL AS found
+  FROM cur c LEFT JOIN grid_points g ON g.point_id = c.metadata_wilayah.point_id
+),
+r AS (
+  SELECT doc_id, file_name, point_id,
+    CASE WHEN NOT found THEN 'unknown_point'
+         WHEN meta_code IS DISTINCT FROM gp_code THEN 'code_differs'
+         WHEN coalesce(abs(lat_req - gp_lat) > 1e-6, true) OR coalesce(abs(lon_req - gp_lon) > 1e-6, true)
+           THEN 'location_differs' END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+RAIN_FLOOD_CORRELATION_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT kode_kemendagri,
+  regr_count(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE)) AS n_years,
+  CASE WHEN regr_count(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE)) >= 2
+        AND regr_sxx(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE)) > 0
+        AND regr_syy(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE)) > 0
+       THEN regr_sxy(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE))
+            / sqrt(regr_sxx(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE))
+                   * regr_syy(CAST(total_hari_hujan_ekstrem AS DOUBLE), CAST(jumlah_banjir AS DOUBLE))) END AS corr
+FROM p WHERE kode_kemendagri IS NOT NULL GROUP BY kode_kemendagri
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -390,6 +498,12 @@ ORACLE_SQL = {
     "weather_month_coverage": WEATHER_MONTH_COVERAGE_SQL,
     "impact_trailing_means": IMPACT_TRAILING_MEANS_SQL,
     "waste_box_stats": WASTE_BOX_STATS_SQL,
+    "soil_moisture_daily": SOIL_MOISTURE_DAILY_SQL,
+    "rejected_inputs": REJECTED_INPUTS_SQL,
+    "flood_ingest_manifest": FLOOD_INGEST_MANIFEST_SQL,
+    "weather_fetch_worklist": WEATHER_FETCH_WORKLIST_SQL,
+    "provenance_mismatches": PROVENANCE_MISMATCHES_SQL,
+    "rain_flood_correlation": RAIN_FLOOD_CORRELATION_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
