@@ -61,3 +61,40 @@ def test_density_curve_integrates_to_about_one(spark):
 def test_average_linkage_order(spark):
     steps = profile.average_linkage_order(["a", "b", "c"], {("a", "b"): 1.0, ("a", "c"): 4.0, ("b", "c"): 2.0})
     assert [(s["columns"], s["distance"]) for s in steps] == [(["a", "b"], 1.0), (["c", "a", "b"], 3.0)]
+
+
+def test_density_curve_matches_direct_computation(spark):
+    import numpy as np
+
+    vals = np.array([1.0, 2.0, 2.0, 3.0, 5.0, 8.0, 13.0])
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(0.0,), (None,), (-4.0,)], "x double")
+    got = sorted(profile.density_curve(df, "x", 200).collect(), key=lambda r: r["point"])
+    n = len(vals)
+    h = vals.std(ddof=1) * n ** (-0.2)
+    grid = np.linspace(vals.min(), vals.max(), 200)
+    dens = np.exp(-((grid[:, None] - vals[None, :]) ** 2) / (2 * h * h)).sum(1) / (n * h * math.sqrt(2 * math.pi))
+    assert [r["point"] for r in got] == list(range(1, 201))
+    assert all(math.isclose(r["x"], g, rel_tol=1e-12, abs_tol=1e-12) for r, g in zip(got, grid))
+    assert all(math.isclose(r["density"], d, rel_tol=1e-9) for r, d in zip(got, dens))
+
+
+def test_density_curve_is_empty_below_two_values(spark):
+    df = spark.createDataFrame([(4.0,), (0.0,), (None,)], "x double")
+    assert profile.density_curve(df, "x", 200).count() == 0
+
+
+def test_histogram_matches_direct_binning(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.integers(0, 40, 200).astype(float), [0.0, 39.0, 39.0]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    got = {(r["subset"], r["bin"]): r["count"] for r in profile.histogram(df, "x", 30).collect()}
+    for subset, v in (("all", vals), ("positive", vals[vals > 0])):
+        lo, hi = v.min(), v.max()
+        w = (hi - lo) / 30
+        # Values that sit exactly on an edge belong to the bin that starts there.
+        edges = lo + np.arange(31) * w
+        idx = np.array([min(29, max(0, int(np.searchsorted(edges, x, side="right")) - 1)) for x in v])
+        expected = np.bincount(idx, minlength=30)
+        assert [got[(subset, b)] for b in range(1, 31)] == expected.tolist()
