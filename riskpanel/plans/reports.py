@@ -29,9 +29,14 @@ def flood_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_current_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Current weather documents by file name: latest landing, landing count, first landing."""
-    docs = PanelBuild(spark, root).weather_docs
-    return weather.publish_current_docs(weather.current_docs_state(docs))
+    """Current weather documents by file name: latest landing, landing count, first landing.
+
+    Maintained by upsert on file name into a persistent table as landings
+    arrive (see :func:`riskpanel.streaming.jobs.current_docs_table`).
+    """
+    from riskpanel.streaming.jobs import current_docs_table
+
+    return current_docs_table(spark, root)
 
 
 def weather_daily_rows(spark: SparkSession, root: str) -> DataFrame:

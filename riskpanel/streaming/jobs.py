@@ -125,6 +125,27 @@ def weather_monthly_stream(spark: SparkSession, root: str, max_files: int | None
     return spark.read.parquet(st.path(latest, "monthly_out"))
 
 
+def current_docs_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
+    """Upsert one micro-batch of weather landings into the current-documents table."""
+    prev = state.latest(before=batch_id)
+    old = state.read("current", prev, _STATE_SCHEMA)
+    state.write(batch_id, {"current": weather.merge_current_docs(old, weather.current_docs_state(batch))})
+    state.commit(batch_id)
+
+
+def current_docs_table(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The current weather document per file name, kept by upsert as landings arrive.
+
+    Each micro-batch of landings is merged into the table committed before it,
+    so a replayed batch rewrites the same version and changes nothing.
+    """
+    source = tables.table_path(root, "weather_docs")
+    st = VersionedState(spark, state_root(spark, "weather_current_docs", source))
+    _run(_file_stream(spark, source, max_files),
+         lambda df, bid: current_docs_batch_update(st, df, bid), f"{st.root}/_checkpoint")
+    return weather.publish_current_docs(st.read("current", st.latest(), _STATE_SCHEMA))
+
+
 # Floods -------------------------------------------------------------------
 _PAGE_SCHEMA = ("page_id bigint, source string, page_offset bigint, page_limit int, fetched_at timestamp, "
                 "array_path int, n_records int")

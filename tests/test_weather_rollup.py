@@ -98,3 +98,17 @@ def test_merging_batches_in_any_order_gives_the_same_table(spark, docs):
     ba = weather.merge_current_docs(weather.current_docs_state(b), weather.current_docs_state(a))
     rows = [sorted(tuple(r) for r in weather.publish_current_docs(x).collect()) for x in (one, ab, ba)]
     assert rows[0] == rows[1] == rows[2]
+
+
+def test_current_docs_table_survives_a_rerun(spark, tmp_path, docs):
+    from riskpanel.streaming import jobs
+    from riskpanel.streaming.state import VersionedState
+
+    st = VersionedState(spark, str(tmp_path / "state"))
+    jobs.current_docs_batch_update(st, docs.where("doc_id in (1, 3)"), 0)
+    jobs.current_docs_batch_update(st, docs.where("doc_id in (2, 4)"), 1)
+    # Batch 1 replayed after a stop: merged into the state committed before it again.
+    jobs.current_docs_batch_update(st, docs.where("doc_id in (2, 4)"), 1)
+    got = sorted(tuple(r) for r in weather.publish_current_docs(st.read("current", st.latest(), "x int")).collect())
+    want = sorted(tuple(r) for r in weather.publish_current_docs(weather.current_docs_state(docs)).collect())
+    assert got == want
