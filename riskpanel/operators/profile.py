@@ -296,3 +296,8 @@ def table_overview(df: DataFrame, code: str = "kode_kemendagri", year: str = "ta
     return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).cast("int").alias("columns"),
                   F.count_distinct(_q(code)).alias("regions"), F.min(year).cast("int").alias("min_tahun"),
                   F.max(year).cast("int").alias("max_tahun"))
+
+
+def preview_rows(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in key order (a bounded top-n sort per task, then a merge)."""
+    return df.orderBy(*[F.col(f"`{k}`").asc_nulls_last() for k in keys]).limit(n)

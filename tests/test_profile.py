@@ -98,3 +98,8 @@ def test_histogram_matches_direct_binning(spark):
         idx = np.array([min(29, max(0, int(np.searchsorted(edges, x, side="right")) - 1)) for x in v])
         expected = np.bincount(idx, minlength=30)
         assert [got[(subset, b)] for b in range(1, 31)] == expected.tolist()
+
+
+def test_preview_rows_in_key_order(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (None, "z"), (2, "b")], "k int, v string")
+    assert [r["v"] for r in profile.preview_rows(df, ["k"], 3).collect()] == ["a", "b", "c"]
