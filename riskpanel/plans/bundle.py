@@ -8,6 +8,8 @@ published dataset as read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,10 @@ def bundle_tables(b: PanelBuild) -> dict[str, DataFrame]:
 
 def publish_bundle(spark: SparkSession, tables: dict[str, DataFrame | None], out_dir: str,
                    fmt: str = "parquet") -> DataFrame:
-    """Write each table to ``out_dir/<name>``; fail before writing if any input is missing."""
+    """Write each table to ``out_dir/<name>``; fail before writing if any input is missing.
+
+    Nothing is replaced: writing into an existing dataset fails.
+    """
     missing = [name for name, df in tables.items() if df is None]
     if missing:
         raise ValueError(f"missing bundle inputs: {missing}")
@@ -42,7 +47,7 @@ def publish_bundle(spark: SparkSession, tables: dict[str, DataFrame | None], out
     for name, df in tables.items():
         short = name[: presets.BUNDLE_NAME_LIMIT]
         path = f"{out_dir.rstrip('/')}/{short}"
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.format(fmt).save(path)
         written = spark.read.format(fmt).load(path)
         rows.append(written.agg(F.lit(short).alias("name"), F.count(F.lit(1)).alias("rows"),
                                 F.lit(len(written.columns)).cast("int").alias("columns")))
@@ -56,5 +61,5 @@ def export_bundle(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Publish the ten raw and clean tables and report each one's size."""
     b = PanelBuild(spark, root)
     tables = bundle_tables(b)
-    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/export_bundle"
+    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/export_bundle/{uuid.uuid4().hex}"
     return publish_bundle(spark, tables, target)

@@ -117,11 +117,11 @@ def attach_provenance(payloads: DataFrame, points: DataFrame, regions: DataFrame
     return joined.withColumn("metadata_wilayah", block).drop("_lat", "_lon", "nama_clean", "nama_singkat", "tipe")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrites ``path`` with the table as header CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes the table as header CSV files; by default an existing ``path`` is an error."""
+    df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_json_by(df: DataFrame, path: str, key: str) -> None:
-    """Overwrites ``path`` with the table as JSON lines, one folder per value of ``key``."""
-    df.write.mode("overwrite").partitionBy(key).json(path)
+def write_json_by(df: DataFrame, path: str, key: str, mode: str = "errorifexists") -> None:
+    """Writes the table as JSON lines, one folder per value of ``key``; an existing ``path`` is an error."""
+    df.write.mode(mode).partitionBy(key).json(path)

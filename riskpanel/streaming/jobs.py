@@ -107,10 +107,11 @@ def weather_batch_update(state: VersionedState, batch: DataFrame, batch_id: int)
     new_parts = month_partials(weather.daily_rows(batch_cur)).join(changed, "doc_id").drop("doc_id")
     parts = old_parts.join(changed.select("file_name"), "file_name", "left_anti").unionByName(new_parts)
     quar = old_quar.unionByName(weather.rejected_daily_docs(batch_cur)).distinct()
-    state.write(batch_id, {"current": merged, "partials": parts, "quarantine": quar})
-    latest = state.spark.read.parquet(state.path(batch_id, "partials"))
-    monthly_from_partials(latest).write.mode("overwrite").parquet(state.path(batch_id, "monthly_out"))
-    state.commit(batch_id)
+    att = state.begin(batch_id)
+    att.write({"current": merged, "partials": parts, "quarantine": quar})
+    latest = state.spark.read.parquet(att.path("partials"))
+    monthly_from_partials(latest).write.parquet(att.path("monthly_out"))
+    att.commit()
 
 
 def weather_monthly_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -122,15 +123,16 @@ def weather_monthly_stream(spark: SparkSession, root: str, max_files: int | None
     latest = st.latest()
     if latest is None:
         return monthly_from_partials(spark.createDataFrame([], _PARTIAL_SCHEMA))
-    return spark.read.parquet(st.path(latest, "monthly_out"))
+    return spark.read.parquet(st.committed_path(latest, "monthly_out"))
 
 
 def current_docs_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
     """Upsert one micro-batch of weather landings into the current-documents table."""
     prev = state.latest(before=batch_id)
     old = state.read("current", prev, _STATE_SCHEMA)
-    state.write(batch_id, {"current": weather.merge_current_docs(old, weather.current_docs_state(batch))})
-    state.commit(batch_id)
+    att = state.begin(batch_id)
+    att.write({"current": weather.merge_current_docs(old, weather.current_docs_state(batch))})
+    att.commit()
 
 
 def current_docs_table(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -164,13 +166,14 @@ def flood_batch_update(state: VersionedState, regions: DataFrame, batch: DataFra
     new_records = flood_api.typed_records(summary, keep=("page_id", "source"))
     pages = old_pages.unionByName(summary.drop("records_json"))
     records = old_records.unionByName(new_records)
-    state.write(batch_id, {"pages": pages, "records": records})
-    pages = state.spark.read.parquet(state.path(batch_id, "pages"))
-    records = state.spark.read.parquet(state.path(batch_id, "records"))
+    att = state.begin(batch_id)
+    att.write({"pages": pages, "records": records})
+    pages = state.spark.read.parquet(att.path("pages"))
+    records = state.spark.read.parquet(att.path("records"))
     kept = flood_api.kept_pages(pages).select("page_id")
     accepted = records.join(kept, "page_id", "left_semi").drop("page_id").dropDuplicates()
-    rollup.flood_annual(accepted, regions).write.mode("overwrite").parquet(state.path(batch_id, "annual_out"))
-    state.commit(batch_id)
+    rollup.flood_annual(accepted, regions).write.parquet(att.path("annual_out"))
+    att.commit()
 
 
 def flood_annual_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -183,5 +186,5 @@ def flood_annual_stream(spark: SparkSession, root: str, max_files: int | None =
     latest = st.latest()
     if latest is None:
         return rollup.flood_annual(spark.createDataFrame([], _RECORD_SCHEMA).drop("page_id"), regions)
-    return spark.read.parquet(st.path(latest, "annual_out"))
+    return spark.read.parquet(st.committed_path(latest, "annual_out"))
 

@@ -1,15 +1,18 @@
 """Versioned state tables for incremental jobs, on the shared checkpoint folder.
 
-Each micro-batch writes its whole new state under ``v=<batch id>`` and then
-records the batch in a commit log.  Readers take the newest committed version.
-A batch replayed after a failure rewrites the same version folder (overwrite),
-so it can neither lose nor double-count input; the streaming checkpoint decides
+Each micro-batch writes its whole new state into a fresh attempt folder
+``v=<batch id>-<attempt>`` and then records ``(batch, attempt)`` in a commit
+log.  Readers take the newest committed batch.  A batch replayed after a failure
+writes a new attempt folder, so nothing already written is ever replaced or
+removed, and the replay starts from the state committed before its batch: it
+can neither lose nor double-count input.  The streaming checkpoint decides
 which batches are replayed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,37 +27,57 @@ def state_root(spark: SparkSession, job: str, source_path: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{key}"
 
 
+class Attempt:
+    """One attempt at writing the state of a batch; invisible to readers until committed."""
+
+    def __init__(self, state: "VersionedState", version: int):
+        self.state = state
+        self.version = version
+        self.attempt = uuid.uuid4().hex
+
+    def path(self, name: str) -> str:
+        return f"{self.state.root}/v={self.version:010d}-{self.attempt}/{name}"
+
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            df.write.parquet(self.path(name))
+
+    def commit(self) -> None:
+        self.state.spark.createDataFrame([(self.version, self.attempt)], "batch long, attempt string") \
+            .write.mode("append").parquet(self.state.commits)
+
+
 class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = f"{self.root}/commits"
 
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.commits)
+        except AnalysisException:
+            return None
 
     def latest(self, before: int | None = None) -> int | None:
         """Newest committed batch id (optionally strictly before ``before``)."""
-        try:
-            log = self.spark.read.parquet(self._commits())
-        except AnalysisException:
+        log = self._log()
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("batch") < before)
         row = log.agg(F.max("batch").alias("b")).first()
         return None if row is None else row["b"]
 
-    def path(self, version: int, name: str) -> str:
-        return f"{self.root}/v={version:010d}/{name}"
+    def begin(self, version: int) -> Attempt:
+        return Attempt(self, version)
+
+    def committed_path(self, version: int, name: str) -> str:
+        """Path of table ``name`` in the committed attempt of batch ``version``."""
+        row = self._log().where(F.col("batch") == version).agg(F.max("attempt").alias("a")).first()
+        return f"{self.root}/v={version:010d}-{row['a']}/{name}"
 
     def read(self, name: str, version: int | None, schema: str) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(version, name))
-
-    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
-        """Write tables of a version; they stay invisible to readers until :meth:`commit`."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(version, name))
-
-    def commit(self, version: int) -> None:
-        self.spark.createDataFrame([(version,)], "batch long").write.mode("append").parquet(self._commits())
+        return self.spark.read.parquet(self.committed_path(version, name))
