@@ -6,6 +6,7 @@ what the Spark job must return; the test suite runs both and compares them.
 
 from __future__ import annotations
 
+from riskpanel import presets
 from riskpanel.sources.flood_api import record_array_paths
 
 # Region code of a text-or-number column: trimmed, read as a number, truncated, zero-padded to 4.
@@ -478,6 +479,48 @@ SELECT kode_kemendagri,
 FROM p WHERE kode_kemendagri IS NOT NULL GROUP BY kode_kemendagri
 """
 
+_SKEW_COLUMNS = ["total_terdampak", "pengungsi", "Rumah Terendam"]
+IMPACT_SKEWNESS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count("{c}") AS n,
+  CASE WHEN count("{c}") < 3 THEN NULL WHEN var_pop("{c}") = 0 THEN 0.0 ELSE skewness("{c}") END AS skewness
+FROM p""" for c in _SKEW_COLUMNS)
+
+_CORR_COLUMNS = ["jumlah_banjir", "total_terdampak", "pengungsi", "Rumah Terendam", "korban_meninggal", "rusak_berat"]
+
+
+def _corr(a: str, b: str) -> str:
+    x, y = f'CAST("{a}" AS DOUBLE)', f'CAST("{b}" AS DOUBLE)'
+    return (f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+            f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
+
+
+IMPACT_CORRELATION_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {_corr(a, b)} AS corr FROM p"
+    for a in _CORR_COLUMNS for b in _CORR_COLUMNS)
+
+_PANEL_COLUMNS = presets.FEATURE_PANEL_ORDER
+
+NULL_COUNTS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL}),
+c AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT '{c}' AS column_name, {i} AS pos, count(*) FILTER (WHERE "{c}" IS NULL) AS null_count FROM p"""
+    for i, c in enumerate(_PANEL_COLUMNS)) + """
+)
+SELECT column_name, null_count FROM c WHERE null_count > 0 ORDER BY null_count DESC, pos
+"""
+
+NULL_PATTERNS_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT concat(""" + ", ".join(f"""CASE WHEN "{c}" IS NULL THEN '1' ELSE '0' END""" for c in _PANEL_COLUMNS) + """)
+  AS pattern, count(*) AS rows
+FROM p GROUP BY pattern
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -504,6 +547,10 @@ ORACLE_SQL = {
     "weather_fetch_worklist": WEATHER_FETCH_WORKLIST_SQL,
     "provenance_mismatches": PROVENANCE_MISMATCHES_SQL,
     "rain_flood_correlation": RAIN_FLOOD_CORRELATION_SQL,
+    "impact_skewness": IMPACT_SKEWNESS_SQL,
+    "impact_correlation": IMPACT_CORRELATION_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "null_patterns": NULL_PATTERNS_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
