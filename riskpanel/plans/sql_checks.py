@@ -521,6 +521,73 @@ SELECT concat(""" + ", ".join(f"""CASE WHEN "{c}" IS NULL THEN '1' ELSE '0' END"
 FROM p GROUP BY pattern
 """
 
+_TEXT_COLUMNS = {"kode_kemendagri", "nama_clean", "nama_singkat", "tipe", "bps_kode", "satuan", "is_sampah_missing",
+                 "kategori_hujan", "kategori_intensitas_banjir"}
+_NUMERIC_COLUMNS = [c for c in _PANEL_COLUMNS if c not in _TEXT_COLUMNS]
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH p AS MATERIALIZED ({FEATURE_PANEL_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count("{c}") AS count, avg("{c}") AS mean,
+  CASE WHEN count("{c}") >= 2 THEN stddev_samp("{c}") END AS std, CAST(min("{c}") AS DOUBLE) AS min,
+  quantile_cont("{c}", 0.25) AS p25, quantile_cont("{c}", 0.5) AS p50, quantile_cont("{c}", 0.75) AS p75,
+  CAST(max("{c}") AS DOUBLE) AS max FROM p""" for c in _NUMERIC_COLUMNS)
+
+MISSING_BY_YEAR_SQL = f"""
+WITH p AS MATERIALIZED ({FEATURE_PANEL_SQL}),
+m AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT '{c}' AS column_name, tahun, 100.0 * avg(CASE WHEN "{c}" IS NULL THEN 1.0 ELSE 0.0 END) AS null_pct
+  FROM p GROUP BY tahun""" for c in _PANEL_COLUMNS) + """
+)
+SELECT column_name, tahun, null_pct FROM m
+WHERE column_name IN (SELECT column_name FROM m GROUP BY column_name HAVING max(null_pct) > 0)
+"""
+
+_PAIRS = [(i, j) for i in range(len(_PANEL_COLUMNS)) for j in range(i + 1, len(_PANEL_COLUMNS))]
+
+_NAME_LIST = "[" + ", ".join("'" + c.replace("'", "''") + "'" for c in _PANEL_COLUMNS) + "]"
+
+
+def _mismatch(i: int, j: int) -> str:
+    a, b = _PANEL_COLUMNS[i], _PANEL_COLUMNS[j]
+    return f'count(*) FILTER (WHERE ("{a}" IS NULL) <> ("{b}" IS NULL)) AS "m_{i}_{j}"'
+
+
+NULL_SIMILARITY_SQL = f"""
+WITH p AS MATERIALIZED ({FEATURE_PANEL_SQL}),
+one AS (SELECT {", ".join(_mismatch(i, j) for i, j in _PAIRS)} FROM p),
+long AS (UNPIVOT one ON COLUMNS(*) INTO NAME pair VALUE mismatches)
+SELECT list_extract({_NAME_LIST}, CAST(split_part(pair, '_', 2) AS INTEGER) + 1) AS column_a,
+       list_extract({_NAME_LIST}, CAST(split_part(pair, '_', 3) AS INTEGER) + 1) AS column_b,
+       CAST(mismatches AS BIGINT) AS mismatches, sqrt(mismatches) AS distance
+FROM long
+"""
+
+FLOOD_HISTOGRAM_SQL = f"""
+WITH p AS MATERIALIZED ({FEATURE_PANEL_SQL}),
+v AS (SELECT 'all' AS subset, CAST(jumlah_banjir AS DOUBLE) AS v FROM p WHERE jumlah_banjir IS NOT NULL
+      UNION ALL SELECT 'positive', CAST(jumlah_banjir AS DOUBLE) FROM p WHERE jumlah_banjir > 0),
+s AS (SELECT subset, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN min(v) + 0.5 ELSE max(v) END AS hi FROM v GROUP BY subset),
+w AS (SELECT subset, lo, hi, (hi - lo) / 30 AS w FROM s),
+g AS (SELECT v.subset, v.v, w.lo, w.w, CAST(floor((v.v - w.lo) / w.w) AS INTEGER) + 1 AS b FROM v JOIN w USING (subset)),
+a AS (SELECT subset, least(greatest(
+        CASE WHEN v < lo + (b - 1) * w THEN b - 1 WHEN v >= lo + b * w THEN b + 1 ELSE b END, 1), 30) AS bin FROM g),
+c AS (SELECT subset, bin, count(*) AS n FROM a GROUP BY subset, bin)
+SELECT w.subset, CAST(e.bin AS INTEGER) AS bin, w.lo + (e.bin - 1) * w.w AS lower, w.lo + e.bin * w.w AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM w, range(1, 31) AS e(bin) LEFT JOIN c ON c.subset = w.subset AND c.bin = e.bin
+"""
+
+WETTEST_DAYS_TOP10_SQL = f"""
+WITH d AS ({WEATHER_DAILY_ROWS_SQL}),
+r AS (SELECT kode_kemendagri, tanggal, point_id, precipitation_sum,
+        row_number() OVER (PARTITION BY kode_kemendagri ORDER BY precipitation_sum DESC, tanggal, point_id) AS rnk
+      FROM d WHERE precipitation_sum IS NOT NULL AND kode_kemendagri IS NOT NULL)
+SELECT kode_kemendagri, CAST(rnk AS INTEGER) AS rnk, tanggal, point_id, precipitation_sum FROM r WHERE rnk <= 10
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -551,6 +618,11 @@ ORACLE_SQL = {
     "impact_correlation": IMPACT_CORRELATION_SQL,
     "null_counts": NULL_COUNTS_SQL,
     "null_patterns": NULL_PATTERNS_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "missing_by_year": MISSING_BY_YEAR_SQL,
+    "null_similarity": NULL_SIMILARITY_SQL,
+    "flood_histogram": FLOOD_HISTOGRAM_SQL,
+    "wettest_days_top10": WETTEST_DAYS_TOP10_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
