@@ -588,6 +588,44 @@ r AS (SELECT kode_kemendagri, tanggal, point_id, precipitation_sum,
 SELECT kode_kemendagri, CAST(rnk AS INTEGER) AS rnk, tanggal, point_id, precipitation_sum FROM r WHERE rnk <= 10
 """
 
+MODEL_FRAME_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL})
+SELECT kode_kemendagri, nama_clean, CAST(tahun AS INTEGER) AS tahun, CAST(lat AS DOUBLE) AS lat,
+  CAST(lon AS DOUBLE) AS lon, """ + ", ".join(f'CAST("{f}" AS DOUBLE) AS "{f}"' for f in presets.FEATURE_COLUMNS) + """
+FROM p WHERE tahun BETWEEN 2015 AND 2023
+"""
+
+_Z = ", ".join(
+    f'CASE WHEN s."s_{f}" = 0 THEN 0.0 ELSE (coalesce(m."{f}", d."{f}") - s."m_{f}") / s."s_{f}" END AS "z_{f}"'
+    for f in presets.FEATURE_COLUMNS)
+
+_STANDARDIZED = f"""
+WITH m AS MATERIALIZED ({MODEL_FRAME_SQL}),
+d AS (SELECT """ + ", ".join(f'median("{f}") AS "{f}"' for f in presets.FEATURE_COLUMNS) + """ FROM m),
+s AS (SELECT """ + ", ".join(
+    f'avg(coalesce(m."{f}", d."{f}")) AS "m_{f}", stddev_pop(coalesce(m."{f}", d."{f}")) AS "s_{f}"'
+    for f in presets.FEATURE_COLUMNS) + """ FROM m, d),
+z AS (SELECT m.kode_kemendagri, m.nama_clean, m.tahun, """ + _Z + """ FROM m, d, s)
+"""
+
+STANDARDIZED_FEATURES_SQL = _STANDARDIZED + "SELECT kode_kemendagri, tahun, " + ", ".join(
+    f'"z_{f}"' for f in presets.FEATURE_COLUMNS) + " FROM z"
+
+VULNERABILITY_SCORE_SQL = _STANDARDIZED + "SELECT kode_kemendagri, nama_clean, tahun, (" + " + ".join(
+    f'{presets.RISK_DIRECTIONS[f]:+d}.0 * "z_{f}"' for f in presets.FEATURE_COLUMNS) + \
+    f") / {len(presets.FEATURE_COLUMNS)}.0 AS skor_kerentanan FROM z"
+
+FLOOD_DENSITY_CURVE_SQL = f"""
+WITH p AS ({FEATURE_PANEL_SQL}),
+v AS (SELECT CAST(jumlah_banjir AS DOUBLE) AS v FROM p WHERE jumlah_banjir > 0),
+s AS (SELECT count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM v),
+g AS (SELECT CAST(i AS INTEGER) AS point,
+             CASE WHEN i = 200 THEN hi ELSE lo + (i - 1) * ((hi - lo) / 199) END AS x, n, h
+      FROM s, range(1, 201) AS r(i) WHERE n >= 2 AND h > 0)
+SELECT point, x, sum(exp(-((x - v) * (x - v)) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point, x, n, h
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -623,6 +661,12 @@ ORACLE_SQL = {
     "null_similarity": NULL_SIMILARITY_SQL,
     "flood_histogram": FLOOD_HISTOGRAM_SQL,
     "wettest_days_top10": WETTEST_DAYS_TOP10_SQL,
+    "weather_monthly_stream": WEATHER_MONTHLY_SQL,
+    "flood_annual_stream": FLOOD_ANNUAL_SQL,
+    "model_frame": MODEL_FRAME_SQL,
+    "standardized_features": STANDARDIZED_FEATURES_SQL,
+    "vulnerability_score": VULNERABILITY_SCORE_SQL,
+    "flood_density_curve": FLOOD_DENSITY_CURVE_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,
