@@ -605,7 +605,7 @@ d AS (SELECT """ + ", ".join(f'median("{f}") AS "{f}"' for f in presets.FEATURE_
 s AS (SELECT """ + ", ".join(
     f'avg(coalesce(m."{f}", d."{f}")) AS "m_{f}", stddev_pop(coalesce(m."{f}", d."{f}")) AS "s_{f}"'
     for f in presets.FEATURE_COLUMNS) + """ FROM m, d),
-z AS (SELECT m.kode_kemendagri, m.nama_clean, m.tahun, """ + _Z + """ FROM m, d, s)
+z AS (SELECT m.kode_kemendagri, m.nama_clean, m.tahun, m.jumlah_banjir AS raw_banjir, """ + _Z + """ FROM m, d, s)
 """
 
 STANDARDIZED_FEATURES_SQL = _STANDARDIZED + "SELECT kode_kemendagri, tahun, " + ", ".join(
@@ -626,6 +626,64 @@ SELECT point, x, sum(exp(-((x - v) * (x - v)) / (2 * h * h))) / (n * h * sqrt(2
 FROM g, v GROUP BY point, x, n, h
 """
 
+_BUNDLE = [
+    ("RAW_banjir_kejadian", FLOOD_API_INGEST_SQL, 9), ("RAW_cuaca_harian", WEATHER_DAILY_ROWS_SQL, 11),
+    ("RAW_dampak_bnpb", "SELECT * FROM impact_records", 18), ("RAW_sampah_tahunan", "SELECT * FROM waste_records", 8),
+    ("REF_master_wilayah", "SELECT * FROM region_ref", 7), ("CLEAN_banjir_tahunan", FLOOD_ANNUAL_SQL, 5),
+    ("CLEAN_cuaca_bulanan", WEATHER_MONTHLY_SQL, 14), ("CLEAN_dampak", IMPACT_ANNUAL_SQL, 18),
+    ("CLEAN_sampah_tahunan", WASTE_ANNUAL_SQL, 6), ("MASTER_MERGED", MASTER_PANEL_SQL, 35),
+]
+EXPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, (SELECT count(*) FROM ({sql})) AS rows, {cols} AS columns"
+    for name, sql, cols in _BUNDLE)
+
+_ZF = [f'"z_{f}"' for f in presets.FEATURE_COLUMNS]
+
+
+def _sq(a: str, b: str) -> str:
+    return " + ".join(f"({a}.{z} - {b}.{z}) * ({a}.{z} - {b}.{z})" for z in _ZF)
+
+
+BAND_CLUSTER_QUALITY_SQL = _STANDARDIZED + f""",
+pts AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid,
+    CASE WHEN raw_banjir IS NULL THEN 'Data Null' WHEN raw_banjir = 0 THEN '1 - Tidak Ada Banjir'
+         WHEN raw_banjir <= 3 THEN '2 - Frekuensi Rendah (1-3x)' WHEN raw_banjir <= 10 THEN '3 - Frekuensi Sedang (4-10x)'
+         ELSE '4 - Frekuensi Tinggi (>10x)' END AS g, {", ".join(_ZF)}
+  FROM z
+),
+grp AS (SELECT g, count(*) AS n, {", ".join(f"avg({z}) AS {z}" for z in _ZF)} FROM pts GROUP BY g),
+allm AS (SELECT count(*) AS n, {", ".join(f"avg({z}) AS {z}" for z in _ZF)} FROM pts),
+w AS (SELECT sum({_sq("p", "c")}) AS w FROM pts p JOIN grp c USING (g)),
+b AS (SELECT sum(c.n * ({_sq("c", "o")})) AS b FROM grp c, allm o),
+spread AS (SELECT g, avg(sqrt({_sq("p", "c")})) AS s FROM pts p JOIN grp c USING (g) GROUP BY g),
+db AS (
+  SELECT avg(worst) AS db FROM (
+    SELECT i.g, max(CASE WHEN sqrt({_sq("ci", "cj")}) = 0 THEN 0.0
+                         ELSE (si.s + sj.s) / sqrt({_sq("ci", "cj")}) END) AS worst
+    FROM grp ci JOIN spread si ON si.g = ci.g, grp cj JOIN spread sj ON sj.g = cj.g, (SELECT g FROM grp) i
+    WHERE i.g = ci.g AND ci.g <> cj.g GROUP BY i.g)
+),
+pair AS (
+  SELECT a.rid, a.g AS ga, b.g AS gb, sum(sqrt({_sq("a", "b")})) AS dsum, count(*) AS cnt
+  FROM pts a JOIN pts b ON a.rid <> b.rid GROUP BY a.rid, a.g, b.g
+),
+per AS (
+  SELECT p.rid, max(CASE WHEN q.ga = q.gb THEN q.dsum / q.cnt END) AS a,
+         min(CASE WHEN q.ga <> q.gb THEN q.dsum / q.cnt END) AS b
+  FROM pts p LEFT JOIN pair q ON q.rid = p.rid GROUP BY p.rid
+),
+sil AS (SELECT avg(CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0.0
+                        ELSE (b - a) / greatest(a, b) END) AS sil FROM per),
+k AS (SELECT count(*) AS k FROM grp)
+SELECT allm.n AS n, CAST(k.k AS INTEGER) AS k, w.w AS inertia,
+  CASE WHEN k.k >= 2 AND k.k < allm.n THEN sil.sil END AS silhouette,
+  CASE WHEN k.k >= 2 AND k.k < allm.n THEN CASE WHEN w.w = 0 THEN 1.0
+       ELSE (b.b / (k.k - 1)) / (w.w / (allm.n - k.k)) END END AS calinski_harabasz,
+  CASE WHEN k.k >= 2 AND k.k < allm.n THEN db.db END AS davies_bouldin
+FROM allm, k, w, b, db, sil
+"""
+
 ORACLE_SQL = {
     "flood_api_ingest": FLOOD_API_INGEST_SQL,
     "flood_annual": FLOOD_ANNUAL_SQL,
@@ -667,6 +725,8 @@ ORACLE_SQL = {
     "standardized_features": STANDARDIZED_FEATURES_SQL,
     "vulnerability_score": VULNERABILITY_SCORE_SQL,
     "flood_density_curve": FLOOD_DENSITY_CURVE_SQL,
+    "export_bundle": EXPORT_BUNDLE_SQL,
+    "band_cluster_quality": BAND_CLUSTER_QUALITY_SQL,
     "weather_yearly": WEATHER_YEARLY_SQL,
     "waste_annual": WASTE_ANNUAL_SQL,
     "impact_annual": IMPACT_ANNUAL_SQL,

@@ -50,9 +50,10 @@ def _same(spark_df, con, sql):
 
 @pytest.mark.parametrize("name", sorted(sql_checks.ORACLE_SQL))
 def test_job_matches_reference_sql(spark, con, root, name):
+    from riskpanel.plans import bundle
     from riskpanel.streaming import jobs
 
-    module = next(m for m in (reports, modeling, jobs) if hasattr(m, name))
+    module = next(m for m in (reports, modeling, jobs, bundle) if hasattr(m, name))
     _same(getattr(module, name)(spark, root), con, sql_checks.ORACLE_SQL[name])
 
 
