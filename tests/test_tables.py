@@ -126,3 +126,18 @@ def test_band_silhouette_estimate_is_close(spark, root):
     exact = modeling.band_cluster_quality(spark, root).first()["silhouette"]
     approx = modeling.band_silhouette_approx(spark, root).first()
     assert math.isclose(approx["silhouette"], exact, abs_tol=max(0.02, 0.1 * abs(exact)))
+
+
+def test_tier_partition_is_a_fixed_point(spark, root):
+    tiers, _, zf = modeling._tier_rows(spark, root)
+    cents = {r["cluster_id"]: r["centroid"] for r in modeling.kmeans_centroids(spark, root).collect()}
+    assert sorted(cents) == [0, 1, 2]
+
+    def sq(c):
+        return sum((F.col(z) - F.lit(float(v))) ** 2 for z, v in zip(zf, c))
+
+    own = F.when(F.col("cluster_id_raw") == 0, sq(cents[0])).when(F.col("cluster_id_raw") == 1, sq(cents[1])) \
+        .otherwise(sq(cents[2]))
+    nearest = F.least(*[sq(cents[k]) for k in range(3)])
+    bad = tiers.where(own > nearest + 1e-9).count()
+    assert bad == 0
