@@ -141,3 +141,26 @@ def test_tier_partition_is_a_fixed_point(spark, root):
     nearest = F.least(*[sq(cents[k]) for k in range(3)])
     bad = tiers.where(own > nearest + 1e-9).count()
     assert bad == 0
+
+
+def test_rain_quantiles_are_within_the_rank_tolerance(spark, con, root):
+    got = reports.daily_rain_quantiles_approx(spark, root).collect()
+    values = con.execute(f"""
+        WITH d AS ({sql_checks.WEATHER_DAILY_ROWS_SQL})
+        SELECT kode_kemendagri, CAST(year(tanggal) AS INTEGER), list_sort(list(precipitation_sum))
+        FROM d WHERE precipitation_sum IS NOT NULL GROUP BY ALL""").fetchall()
+    sorted_vals = {(k, y): v for k, y, v in values}
+    assert len(got) == len(sorted_vals)
+    for r in got:
+        vals = sorted_vals[(r["kode_kemendagri"], r["tahun"])]
+        n = len(vals)
+        assert r["n_days"] == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = max(1, math.ceil(q * n))
+            positions = [i + 1 for i, v in enumerate(vals) if v == r[name]]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_approximate_distinct_codes_are_within_five_percent(spark, root):
+    for r in reports.distinct_codes_approx(spark, root).collect():
+        assert abs(r["approx_distinct"] - r["exact_distinct"]) <= max(0.05 * r["exact_distinct"], 0.5)
