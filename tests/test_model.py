@@ -154,3 +154,13 @@ def test_fit_sums_give_the_same_scores(spark):
     assert math.isclose(fast["davies_bouldin"], 0.280063, rel_tol=1e-5)
     assert math.isclose(metrics.total_sum_of_squares(pts, ["a", "b"]),
                         float(((np.array(NINE) - np.array(NINE).mean(0)) ** 2).sum()), rel_tol=1e-9)
+
+
+def test_best_per_k_prefers_converged_fits():
+    a = kmeans.KMeansModel(k=3, start=0, centers=np.zeros((3, 2)), sizes=np.array([1, 1, 1]), inertia=1.0,
+                           iterations=300, converged=False)
+    b = kmeans.KMeansModel(k=3, start=1, centers=np.zeros((3, 2)), sizes=np.array([1, 1, 1]), inertia=2.0,
+                           iterations=12, converged=True)
+    c = kmeans.KMeansModel(k=3, start=2, centers=np.zeros((3, 2)), sizes=np.array([3, 0, 0]), inertia=0.0,
+                           iterations=3, converged=True)
+    assert kmeans.best_per_k([a, b, c])[3].start == 1
