@@ -55,3 +55,8 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     write_token_files(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), 0, folder)
     return token_index(read_token_files(spark, folder))
+
+
+def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Packs the documents into training sequences of 2048 tokens; one row for each piece, with its ids."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
