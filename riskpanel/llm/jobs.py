@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm.byte_pairs import encode_round_trip
+from riskpanel.llm.main_text import extract_main_text
+from riskpanel.llm.merkle import fingerprint_edits
 from riskpanel.llm.packing import pack_documents
+from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.token_counts import count_tokens
 from riskpanel.llm.token_files import read_token_files, token_index, write_token_files
 from riskpanel.session import checkpoint_dir
@@ -60,3 +63,31 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
 def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Packs the documents into training sequences of 2048 tokens; one row for each piece, with its ids."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def held_out(key: str = "doc_id"):
+    """Every fifth document by checksum of its id is kept from training."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, tables: str):
+    """The quality classifier, fitted on the labelled documents of the tables that aren't held out."""
+    return fit_quality(table(spark, tables, "documents"), table(spark, tables, "labels").where(~held_out()), "quality")
+
+
+def document_quality(spark: SparkSession, tables: str, least: float = 0.3) -> DataFrame:
+    """Quality score of every document and whether it reaches ``least``."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(spark, tables))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited copy, with their likeness."""
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprint_edits(table(spark, tables, "documents"), parts)
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, tables, "pages"))
