@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskpanel.llm import jobs
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality", jobs.quality_stage),
+    ("repeated lines", jobs.line_stage),
+    ("near-duplicates", jobs.similarity_stage),
     ("packing", jobs.pack_stage),
 ]
 

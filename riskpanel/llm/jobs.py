@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm.byte_pairs import encode_round_trip
+from riskpanel.llm.frames import free_name
+from riskpanel.llm.line_dedup import dedup_lines
 from riskpanel.llm.main_text import extract_main_text
 from riskpanel.llm.merkle import fingerprint_edits
+from riskpanel.llm.ngram_join import ngram_join
 from riskpanel.llm.packing import pack_documents
 from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.token_counts import count_tokens
 from riskpanel.llm.token_files import read_token_files, token_index, write_token_files
+from riskpanel.llm.vector_dedup import near_vectors
 from riskpanel.session import checkpoint_dir
 
 
@@ -60,11 +64,6 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     return token_index(read_token_files(spark, folder))
 
 
-def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Packs the documents into training sequences of 2048 tokens; one row for each piece, with its ids."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
-
-
 def held_out(key: str = "doc_id"):
     """Every fifth document by checksum of its id is kept from training."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
@@ -91,3 +90,40 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(table(spark, tables, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Class of near-duplicates of every document, and how many others it is linked with."""
+    return ngram_join(table(spark, tables, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that earlier ones hold."""
+    return dedup_lines(table(spark, tables, "documents")).select("doc_id", "text", "n_removed")
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate links and components of every embedding."""
+    return near_vectors(table(spark, tables, "embeddings"))
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, tables: str, least: float = 0.3) -> DataFrame:
+    """Keeps the documents whose quality score reaches ``least``; the classifier learns from the tables' labels."""
+    score = free_name("score", docs)
+    return score_quality(docs, quality_model(spark, tables), score).where(F.col(score) >= least).select(docs.columns)
+
+
+def line_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Takes out lines that an earlier document holds, and counts the characters anew."""
+    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def similarity_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keeps one document, that of the smallest id, of each group of near-duplicates."""
+    copies = ngram_join(docs).where("doc_id != class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Packs the documents into training sequences of 2048 tokens; one row for each piece, with its ids."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
