@@ -73,14 +73,19 @@ def vulnerability_score(features=presets.FEATURE_COLUMNS, directions=presets.RIS
     return total / F.lit(float(len(features)))
 
 
-def stable_points(df: DataFrame) -> DataFrame:
-    """The frame with a stable ``row_id``, checkpointed to the shared folder.
+def with_row_id(frame: DataFrame) -> DataFrame:
+    """Adds ``row_id``, which follows from a row's region and year, whatever the partitioning.
 
-    Later passes (k-means iterations, silhouettes) must see identical rows and
-    ids even if an executor is lost, so the rows are written once to the shared
-    checkpoint folder and read back.
+    Rows that share both (a year with waste in two units) are told apart by their features, waste first.
     """
-    return materialize(df.withColumn("row_id", F.monotonically_increasing_id()), "model-rows")
+    keys, rest = ["kode_kemendagri", "nama_clean", "tahun"], [f for f in reversed(presets.FEATURE_COLUMNS) if f in frame.columns]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*rest))
+    return frame.withColumn("row_id", F.xxhash64(*keys, number))
+
+
+def stable_points(df: DataFrame) -> DataFrame:
+    """The frame with its ``row_id``, written once to the shared folder so that every later pass sees the same rows."""
+    return materialize(with_row_id(df), "model-rows")
 
 
 class TierModel:

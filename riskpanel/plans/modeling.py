@@ -12,8 +12,7 @@ from riskpanel.plans.build import PanelBuild
 
 def _model_rows(b: PanelBuild) -> DataFrame:
     """Model rows with a stable ``row_id``, written once per set of inputs."""
-    return b.stage("model_rows", lambda: model.model_frame(b.feature_panel).withColumn(
-        "row_id", F.monotonically_increasing_id()))
+    return b.stage("model_rows", lambda: model.with_row_id(model.model_frame(b.feature_panel)))
 
 
 def _tier_model(spark: SparkSession, root: str, starts: int = presets.KMEANS_STARTS) -> model.TierModel:
@@ -52,7 +51,12 @@ def vulnerability_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vulnerability_tiers(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows with k-means cluster (k = 3, best of 20 starts), score, tier label and colour."""
+    """Model rows with k-means cluster (k = 3, best of 20 starts), score, tier label and colour.
+
+    One run also writes the region summary and the tier profile of the same fit.
+    """
+    tier_region_summary(spark, root)
+    tier_profile(spark, root)
     tiers, features, _ = _tier_rows(spark, root)
     cols = presets.IDENTITY_COLUMNS + features + ["cluster_id_raw", "skor_kerentanan", "cluster_label",
                                                    "cluster_color"]
@@ -61,14 +65,15 @@ def vulnerability_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_region_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per region over its tiered years: mean score, raw means and dominant tier."""
-    return model.region_summary(_tier_rows(spark, root)[0])
+    tiers, _, _ = _tier_rows(spark, root)
+    return PanelBuild(spark, root).stage("tier_region_summary", lambda: model.region_summary(tiers))
 
 
 def tier_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: size, mean score, mean raw features, colour, overall silhouette, description."""
     tiers, _, zf = _tier_rows(spark, root)
-    sil = metrics.silhouette(tiers, zf, ["cluster_id_raw"])[0]
-    return model.tier_profile(tiers, sil)
+    return PanelBuild(spark, root).stage(
+        "tier_profile", lambda: model.tier_profile(tiers, metrics.silhouette(tiers, zf, ["cluster_id_raw"])[0]))
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +110,8 @@ def k_sweep_metrics(spark: SparkSession, root: str, ks=range(2, 9), starts: int
     sil = dict(zip(labs, metrics.silhouette(labelled, zf, labs))) if labs else {}
     rows = [(1, metrics.total_sum_of_squares(z, zf), None, None, None)]
     for k in ks:
-        if k not in best:
+        if k not in best:  # every start left a cluster empty, as with fewer distinct rows than clusters
+            rows.append((k, None, None, None, None))
             continue
         # A converged fit's centers are its cluster means, so the scores follow from its sums.
         m = best[k]
@@ -130,10 +136,10 @@ def band_cluster_quality(spark: SparkSession, root: str) -> DataFrame:
         "n long, k int, inertia double, silhouette double, calinski_harabasz double, davies_bouldin double")
 
 
-def band_silhouette_approx(spark: SparkSession, root: str, target_rows: int = 2000) -> DataFrame:
+def band_silhouette_approx(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
     """Mean silhouette of the flood-band grouping from a seeded sample of scored rows."""
     pts, zf = _band_points(spark, root)
-    r = metrics.silhouette_sampled(pts, zf, "band", target_rows)
+    r = metrics.silhouette_sampled(pts, zf, "band", fraction)
     return spark.createDataFrame([(r["silhouette"], r["rows_scored"], r["exact"])],
                                  "silhouette double, rows_scored long, exact boolean")
 

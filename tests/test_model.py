@@ -106,8 +106,10 @@ def test_silhouette_matches_brute_force_with_blocks(spark):
         s.append((b - a) / max(a, b))
     got = metrics.silhouette(pts, ["a", "b", "c"], ["g"], block_rows=7)[0]
     assert math.isclose(got, float(np.mean(s)), rel_tol=1e-9)
-    approx = metrics.silhouette_sampled(pts, ["a", "b", "c"], "g", target_rows=100)
+    approx = metrics.silhouette_sampled(pts, ["a", "b", "c"], "g", fraction=1.0)
     assert approx["exact"] and math.isclose(approx["silhouette"], float(np.mean(s)), rel_tol=1e-9)
+    half = metrics.silhouette_sampled(pts, ["a", "b", "c"], "g")
+    assert not half["exact"] and 30 <= half["rows_scored"] < 60 and abs(half["silhouette"] - np.mean(s)) < 0.1
 
 
 def test_kmeans_recovers_separated_groups_at_a_fixed_point(spark):
