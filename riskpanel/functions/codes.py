@@ -17,7 +17,12 @@ def _col(c: Column | str) -> Column:
 def _number(c: Column | str) -> Column:
     """Trimmed text or number read as a finite double; null when unreadable."""
     d = F.trim(_col(c).cast("string")).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < 1e18), d)
+    return F.when(~F.isnan(d) & (F.abs(d) < float("inf")), d)
+
+
+def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
+    """Text or number as an integer: exact where it is written as one, else cut toward zero; null when unreadable or too large."""
+    return F.coalesce(F.trim(_col(c).cast("string")).try_cast(type_name), _number(c).try_cast(type_name))
 
 
 def normalize_code(c: Column | str) -> Column:
@@ -26,7 +31,7 @@ def normalize_code(c: Column | str) -> Column:
     ``'3201'``, ``3201``, ``'3201.0'`` and ``' 3201'`` all give ``'3201'``; ``7`` gives
     ``'0007'``; a longer code is never shortened.  Unreadable or null input gives null.
     """
-    n = _number(c).cast("long")
+    n = whole_number(c)
     return F.when(n.isNotNull(), F.format_string("%04d", n))
 
 
@@ -36,7 +41,7 @@ def dotted_code(c: Column | str) -> Column:
     The value is scaled by 100 and rounded half-to-even before truncation, so binary
     noise such as 3204.9999 cannot turn one region into its neighbour.
     """
-    n = F.bround(_number(c) * 100, 0).cast("long")
+    n = F.bround(_number(c) * 100, 0).try_cast("bigint")
     return F.when(n.isNotNull(), F.format_string("%04d", n))
 
 

@@ -14,7 +14,7 @@ def _col(c: Column | str) -> Column:
 
 def finite_or_null(c: Column | str) -> Column:
     """The value when it is a finite number, else null (NaN and infinities are missing)."""
-    x = _col(c).cast("double")
+    x = _col(c).try_cast("double")
     return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskpanel import presets
+from riskpanel.functions.codes import whole_number
 
 REJECT_NO_ARRAY = "no_record_array"
 
@@ -33,11 +34,6 @@ def record_array_paths() -> list[str]:
 _RAW_RECORD = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in presets.FLOOD_RECORD_COLUMNS]))
 
 
-def _as_integer(c: Column, type_name: str) -> Column:
-    d = F.trim(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < 1e18), d).cast(type_name)
-
-
 def locate_records(pages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``array_path`` (index into :func:`record_array_paths`, null when no array)
     and ``records_json``, the text of the record array (null when none)."""
@@ -107,14 +103,14 @@ def typed_records(kept: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataF
     r = F.col("r")
     return rec.select(
         *keep,
-        _as_integer(r["id"], "long").alias("id"),
-        _as_integer(r["kode_provinsi"], "int").alias("kode_provinsi"),
+        whole_number(r["id"]).alias("id"),
+        whole_number(r["kode_provinsi"], "int").alias("kode_provinsi"),
         r["nama_provinsi"].alias("nama_provinsi"),
         r["kode_kabupaten_kota"].alias("kode_kabupaten_kota"),
         r["nama_kabupaten_kota"].alias("nama_kabupaten_kota"),
-        _as_integer(r["jumlah_banjir"], "long").alias("jumlah_banjir"),
+        whole_number(r["jumlah_banjir"]).alias("jumlah_banjir"),
         r["satuan"].alias("satuan"),
-        _as_integer(r["tahun"], "int").alias("tahun"),
+        whole_number(r["tahun"], "int").alias("tahun"),
     )
 
 
