@@ -3,7 +3,7 @@
 ``PanelBuild`` reads the raw tables under a root folder and exposes each
 intermediate (flood records, annual tables, daily and monthly weather, master
 and feature panel).  With ``stages`` on (the default) each clean table is
-written once per set of input files (see :mod:`riskpanel.plans.stages`) and
+written once for each state of its inputs (see :mod:`riskpanel.plans.stages`) and
 read back by every later job; with it off, every table is a lazy plan from the
 Parquet scans, where Catalyst prunes columns and pushes filters to the scans.
 """
@@ -27,11 +27,11 @@ class PanelBuild:
     def __init__(self, spark: SparkSession, root: str, stages: bool = True):
         self.spark = spark
         self.root = root
-        self._store = StageStore(spark, [tables.table_path(root, t) for t in PANEL_INPUTS]) if stages else None
+        self._store = StageStore(spark) if stages else None
 
-    def stage(self, name: str, build) -> DataFrame:
-        """The written stage table ``name`` (built by ``build`` once), or the lazy plan without stages."""
-        return build() if self._store is None else self._store.get(name, build)
+    def stage(self, name: str, build, inputs: list[str] = PANEL_INPUTS) -> DataFrame:
+        """The stage table ``name``, written once for each state of the raw tables ``inputs``, or the lazy plan without stages."""
+        return build() if self._store is None else self._store.get(name, [tables.table_path(self.root, t) for t in inputs], build)
 
     # Raw inputs -------------------------------------------------------------
     @cached_property
@@ -65,31 +65,48 @@ class PanelBuild:
     # Ingest and clean tables -----------------------------------------------
     @cached_property
     def flood_records(self) -> DataFrame:
-        return self.stage("flood_records", lambda: flood_api.flood_records(self.flood_pages))
+        return self.stage("flood_records", lambda: flood_api.flood_records(self.flood_pages), ["flood_pages"])
 
     @cached_property
     def flood_annual(self) -> DataFrame:
-        return self.stage("flood_annual", lambda: rollup.flood_annual(self.flood_records, self.regions))
+        return self.stage("flood_annual", lambda: rollup.flood_annual(self.flood_records, self.regions), ["flood_pages", "region_ref"])
 
     @cached_property
     def waste_annual(self) -> DataFrame:
-        return self.stage("waste_annual", lambda: rollup.waste_annual(self.waste_records, self.regions))
+        return self.stage("waste_annual", lambda: rollup.waste_annual(self.waste_records, self.regions), ["waste_records", "region_ref"])
 
     @cached_property
     def impact_annual(self) -> DataFrame:
-        return self.stage("impact_annual", lambda: rollup.impact_annual(self.impact_records, self.regions))
+        return self.stage("impact_annual", lambda: rollup.impact_annual(self.impact_records, self.regions), ["impact_records", "region_ref"])
 
     @cached_property
     def weather_daily(self) -> DataFrame:
-        return self.stage("weather_daily", lambda: weather.daily_rows(self.weather_docs))
+        return self.stage("weather_daily", lambda: weather.daily_rows(self.weather_docs), ["weather_docs"])
 
     @cached_property
     def weather_monthly(self) -> DataFrame:
-        return self.stage("weather_monthly", lambda: rollup.weather_monthly(self.weather_daily))
+        return self.stage("weather_monthly", lambda: rollup.weather_monthly(self.weather_daily), ["weather_docs"])
 
     @cached_property
     def weather_yearly(self) -> DataFrame:
-        return self.stage("weather_yearly", lambda: rollup.weather_yearly(self.weather_monthly))
+        return self.stage("weather_yearly", lambda: rollup.weather_yearly(self.weather_monthly), ["weather_docs"])
+
+    # What ingest and cleaning reject, with the reason, and what they used ----
+    @cached_property
+    def flood_manifest(self) -> DataFrame:
+        return self.stage("flood_manifest", lambda: flood_api.ingest_manifest(self.flood_pages), ["flood_pages"])
+
+    @cached_property
+    def flood_rejects(self) -> DataFrame:
+        return self.stage("flood_rejects", lambda: flood_api.rejected_sources(self.flood_pages), ["flood_pages"])
+
+    @cached_property
+    def weather_rejects(self) -> DataFrame:
+        return self.stage("weather_rejects", lambda: weather.rejected_daily_docs(self.weather_docs), ["weather_docs"])
+
+    @cached_property
+    def waste_rejects(self) -> DataFrame:
+        return self.stage("waste_rejects", lambda: rollup.rejected_waste_rows(self.waste_records), ["waste_records"])
 
     # Panel ------------------------------------------------------------------
     @cached_property

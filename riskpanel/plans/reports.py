@@ -19,13 +19,18 @@ from riskpanel.sources import flood_api, weather
 
 # Ingest -------------------------------------------------------------------
 def flood_api_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated flood records of every accepted source of the landed API pages."""
-    return PanelBuild(spark, root).flood_records
+    """Deduplicated flood records of every accepted source of the landed API pages.
+
+    Also writes the ingest manifest and the rejected sources with their reason.
+    """
+    b = PanelBuild(spark, root)
+    b.flood_manifest, b.flood_rejects
+    return b.flood_records
 
 
 def flood_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted flood source: page size, pages used, records kept, last fetch, columns."""
-    return flood_api.ingest_manifest(PanelBuild(spark, root).flood_pages)
+    return PanelBuild(spark, root).flood_manifest
 
 
 def weather_current_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +45,10 @@ def weather_current_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_daily_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per point and day of the accepted current weather documents."""
-    return PanelBuild(spark, root).weather_daily
+    """One row per point and day of the accepted current weather documents; also writes the rejected ones."""
+    b = PanelBuild(spark, root)
+    b.weather_rejects
+    return b.weather_daily
 
 
 def soil_moisture_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +76,7 @@ def weather_fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
 def rejected_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Every raw item rejected by ingest or cleaning, with a fixed reason."""
     b = PanelBuild(spark, root)
-    return flood_api.rejected_sources(b.flood_pages).unionByName(
-        weather.rejected_daily_docs(b.weather_docs)).unionByName(rollup.rejected_waste_rows(b.waste_records))
+    return b.flood_rejects.unionByName(b.weather_rejects).unionByName(b.waste_rejects)
 
 
 # Clean tables -------------------------------------------------------------

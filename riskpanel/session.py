@@ -27,26 +27,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state.
+    """The shared folder for job state, written stages and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir`` (or a folder already set on the
-    context).  Only a local-mode session without one gets a fresh private folder;
-    a cluster session without the setting is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    This is the session's ``spark.checkpoint.dir`` as configured, so what an
+    application writes there is found again by the next one.  Only a local-mode session
+    without the setting gets a fresh private folder; a cluster session without it is an
+    error, because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
+        return folder
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="riskpanel-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskpanel-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

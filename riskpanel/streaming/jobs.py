@@ -106,7 +106,9 @@ def weather_batch_update(state: VersionedState, batch: DataFrame, batch_id: int)
     batch_cur = batch.join(changed.select("doc_id"), "doc_id", "left_semi")
     new_parts = month_partials(weather.daily_rows(batch_cur)).join(changed, "doc_id").drop("doc_id")
     parts = old_parts.join(changed.select("file_name"), "file_name", "left_anti").unionByName(new_parts)
-    quar = old_quar.unionByName(weather.rejected_daily_docs(batch_cur)).distinct()
+    # A document leaves the quarantine when a later landing of its file replaces it.
+    current = merged.select(F.col("doc_id").cast("string").alias("item"))
+    quar = old_quar.unionByName(weather.rejected_daily_docs(batch_cur)).distinct().join(current, "item", "left_semi").select(*old_quar.columns)
     att = state.begin(batch_id)
     att.write({"current": merged, "partials": parts, "quarantine": quar})
     latest = state.spark.read.parquet(att.path("partials"))

@@ -18,12 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from riskpanel import __version__
 from riskpanel.session import checkpoint_dir
 
 
 def state_root(spark: SparkSession, job: str, source_path: str) -> str:
-    """State folder of a job for one input, under the shared checkpoint folder."""
-    key = hashlib.sha1(source_path.encode()).hexdigest()[:12]
+    """State folder of a job for one landed table, under the shared folder.
+
+    A table that gains files keeps its state over restarts.  One that was replaced
+    under the same path has another earliest file, and so a state of its own.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+    first = files.agg(F.min(F.struct("modificationTime", "path", "length")).alias("first")).first().first
+    key = hashlib.sha1(f"{__version__} {source_path} {first}".encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{key}"
 
 
