@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import offsets, sums, take_runs, text_slices
-from riskpanel.llm.tokens import split_words
+from riskpanel.llm.tokens import WordEncoder
 
 # The published split pattern of the vocabulary.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = regex.compile(PIECE)
 NONE = np.int64(1 << 40)
 MATRIX_BYTES = 256
 MATRIX_CELLS = 1 << 20
@@ -84,6 +85,7 @@ class BytePairs:
         for token, rank in ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.encoder = WordEncoder(self.words)
         self.starts, self.bytes = offsets(self.lengths), np.frombuffer(b"".join(tokens), np.uint8)
 
     def merge_rows(self, tokens: np.ndarray) -> np.ndarray:
@@ -159,16 +161,18 @@ class BytePairs:
         begin[order] = offsets(counts[order])[:-1]
         return take_runs(flat, begin, counts).astype(np.uint32), counts
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end and the bounds of each text in them; null has none."""
-        words, places, bounds = split_words(texts)
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many each has; every match of the split pattern merges by itself."""
         number: dict[str, int] = {}
-        split = [[number.setdefault(p, len(number)) for p in regex.findall(PIECE, w)] for w in words]
+        split = [[number.setdefault(p, len(number)) for p in SPLIT.findall(w)] for w in words]
         ids, counts = self.pieces([p.encode() for p in number])
         parts = np.fromiter(map(len, split), np.int64, len(split))
         flat = np.fromiter((p for w in split for p in w), np.int64, int(parts.sum()))
-        by_word, word_ids = sums(counts[flat], offsets(parts)), take_runs(ids, offsets(counts)[flat], counts[flat])
-        return take_runs(word_ids, offsets(by_word)[places], by_word[places]), offsets(sums(by_word[places], bounds))
+        return take_runs(ids, offsets(counts)[flat], counts[flat]), sums(counts[flat], offsets(parts))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end and the bounds of each text in them; null has none."""
+        return self.encoder.ids(texts)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for."""

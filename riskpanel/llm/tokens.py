@@ -10,6 +10,8 @@ of its own.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -21,11 +23,10 @@ from riskpanel.llm.arrays import offsets, sums, take_runs
 
 SPACE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 SPACE_RUN = f"{SPACE} (?:{SPACE}|$)"
-CACHED_WORDS = 400_000
-CACHED_WORD_CHARS = 40
+KNOWN_WORDS = 1_000_000
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words with their leading space, the word number at each place, and the bounds of each text's places."""
     texts = pc.fill_null(texts, "")
     whole = pc.match_substring_regex(texts, SPACE_RUN)
@@ -33,48 +34,58 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     bounds = offsets(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
     coded = parts.flatten().dictionary_encode()
-    inner = np.ones(len(coded), bool)
-    inner[bounds[:-1]] = False
-    places = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + inner
-    used = np.zeros(2 * len(coded.dictionary), bool)
+    size = len(coded.dictionary)
+    places = coded.indices.to_numpy(zero_copy_only=False) + np.int64(size)
+    places[bounds[:-1]] -= size  # the first word of a text has no space before it
+    used = np.zeros(2 * size, bool)
     used[places] = True
     places = (np.cumsum(used) - 1)[places]
-    plain = coded.dictionary.to_pylist()
-    words = [" " + plain[k >> 1] if k & 1 else plain[k >> 1] for k in np.flatnonzero(used).tolist()]
-    places[bounds[kept]] = len(words) + np.arange(len(kept))
-    return words + texts.take(pa.array(kept)).to_pylist(), places, bounds
+    first, later = (coded.dictionary.filter(pa.array(half)) for half in (used[:size], used[size:]))
+    places[bounds[kept]] = len(first) + len(later) + np.arange(len(kept))
+    words = [first, pc.binary_join_element_wise("", later, " "), texts.take(pa.array(kept))]
+    return pa.concat_arrays(words), places, bounds
 
 
 class WordEncoder:
-    """A tokenizer file of the ``tokenizers`` library with a bounded memory of the words it has encoded."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def words(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [self.known[w] if w in self.known else found[w] for w in words]
-        self.known.update((w, i) for w, i in found.items() if len(w) <= CACHED_WORD_CHARS)
-        return ids
+    """Encodes texts word by word, with a bounded memory of the words encoded before.
+
+    ``encode`` gives the ids of a list of words end to end, and how many each has.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Number of each word in the memory, after encoding those that it lacks."""
+        if len(self.known) > KNOWN_WORDS or len(self.flat) > 8 * KNOWN_WORDS:
+            self.forget()
+        found = pc.index_in(words, self.known)
+        new = words.filter(pc.is_null(found))
+        ids, lengths = self.encode(new.to_pylist())
+        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers[numbers < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.flat = np.concatenate([self.flat, ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
+        return numbers
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text, without added special tokens."""
         words, places, bounds = split_words(texts)
-        return sums(np.fromiter(map(len, self.words(words)), np.int64, len(words))[places], bounds)
+        numbers = self.look_up(words)
+        return sums(np.diff(self.bounds)[numbers][places], bounds)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and the bounds of each text in them, without added special tokens."""
         words, places, bounds = split_words(texts)
-        ids = self.words(words)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
-        return take_runs(flat, offsets(lengths)[places], lengths[places]), offsets(sums(lengths[places], bounds))
+        numbers = self.look_up(words)[places]
+        lengths = self.bounds[numbers + 1] - self.bounds[numbers]
+        return take_runs(self.flat, self.bounds[numbers], lengths), offsets(sums(lengths, bounds))
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +95,15 @@ def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarr
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each worker process and tokenizer file."""
-    import os
-
+    """One encoder for each worker process and tokenizer file of the ``tokenizers`` library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
-    return WordEncoder(path)
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    return WordEncoder(encode)
