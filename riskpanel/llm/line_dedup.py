@@ -15,8 +15,8 @@ LINE_CHARS = 40
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, least: int = LINE_CHARS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Removes lines whose like stands in an earlier document or earlier in the same one.
 
-    Lines are alike if their sets of 8-character shingles, in lower case and with single
-    spaces, have a Jaccard similarity of ``threshold`` or more; of all lines connected so,
+    Lines are alike if their sets of 8-character shingles, in lower case and without
+    spaces around them, have a Jaccard similarity of ``threshold`` or more; of all lines connected so,
     the one of the smallest ``key`` and line number stays.  Lines of fewer than ``least``
     characters always stay, as short lines recur in independent texts.
 
@@ -24,7 +24,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, l
     out.  A document may end up empty but stays a row.  Null texts and rows without a key
     stay as they are; rows of equal key are taken as one document.
     """
-    plain = F.lower(F.trim(F.regexp_replace("line", r"\s+", " ")))
+    plain = F.lower(F.trim("line"))
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where(F.length("text") >= least)
     found = near_texts(lines, character_shingles, threshold, recall).select("id", "component")

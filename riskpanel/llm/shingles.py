@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from riskpanel.llm.arrays import offsets
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+CHUNK = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -22,14 +23,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def windows(symbols: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every ``size`` consecutive symbols within each text; a shorter text has one of all its symbols."""
-    longest, padded = np.zeros(len(symbols), np.uint64), np.concatenate([symbols, np.zeros(size, np.uint64)])
-    text_end = np.repeat(bounds[1:], np.diff(bounds))
+    count, lengths = len(symbols), np.diff(bounds)
+    padded, hashes = np.concatenate([symbols, np.zeros(size, np.uint64)]), np.empty(count, np.uint64)
+    for lo in range(0, count, CHUNK):  # each chunk stays in the processor's cache
+        hi = min(lo + CHUNK, count)
+        part = padded[lo:hi].copy()
+        for i in range(1, size):
+            part *= BASE
+            part += padded[lo + i : hi + i]
+        hashes[lo:hi] = part
+    inside = np.ones(count, bool)
+    for i in range(1, size):
+        inside[bounds[1:][lengths >= i] - i] = False
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    start, whole = bounds[short], np.zeros(len(short), np.uint64)
     for i in range(size):
-        inside = np.arange(len(symbols)) + i < text_end
-        longest = longest * BASE + np.where(inside, padded[i : i + len(symbols)], np.uint64(0))
-    lengths = np.diff(bounds)
-    kept = (np.arange(len(symbols)) + size <= text_end) | (np.repeat(lengths < size, lengths) & np.isin(np.arange(len(symbols)), bounds[:-1]))
-    return mix(longest[kept]), offsets(np.where(lengths == 0, 0, np.maximum(lengths - size + 1, 1)))
+        whole = whole * BASE + np.where(i < lengths[short], padded[start + i], np.uint64(0))
+    inside[start], hashes[start] = True, whole
+    return mix(hashes[inside]), offsets(np.where(lengths == 0, 0, np.maximum(lengths - size + 1, 1)))
 
 
 def sequence_digests(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -69,4 +80,5 @@ def character_shingles(texts: pa.Array, size: int = 8) -> tuple[np.ndarray, np.n
     plain = pc.fill_null(texts, "").to_pylist()
     symbols = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     bounds = offsets(np.fromiter(map(len, plain), np.int64, len(plain)))
-    return *windows(symbols, bounds, size), sequence_digests(symbols, bounds)
+    digests = pd.util.hash_array(np.array(plain, object), categorize=False) if plain else np.zeros(0, np.uint64)
+    return *windows(symbols, bounds, size), digests.view(np.int64)

@@ -19,8 +19,8 @@ STRIPE_BYTES = 64 << 20
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str, key: str = "doc_id", text: str = "text") -> None:
     """Writes each document's ids, ended by ``end_id``, to ORC files in ascending order of ``key``.
 
-    A row is ``key``, ``ids`` (array of int, which ORC stores run-length encoded)
-    and ``part``, the number of its file in the order of keys.  Stripes carry row
+    A row is ``key``, ``ids`` (array of int, which ORC stores run-length encoded),
+    their number ``n_tokens`` and ``part``, the number of its file in the order of keys.  Stripes carry row
     indexes and a Bloom filter on ``key``, so a reader skips the stripes that can't
     hold a document and many tasks can read one file.  Null counts as the empty
     text, which is ``end_id`` alone; rows without a key come first.  ``folder`` must not exist yet.
@@ -30,11 +30,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 ids, bounds = with_end(*word_encoder(tokenizer).ids(rows.column("text")), end_id)
-                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))], [key, "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))), pa.array(np.diff(bounds))], [key, "ids", "n_tokens"])
 
     kind = docs.schema[key].dataType.simpleString()
     ordered = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
-    coded = ordered.mapInArrow(encode, f"`{key}` {kind}, ids array<int>").withColumn("part", F.spark_partition_id())
+    coded = ordered.mapInArrow(encode, f"`{key}` {kind}, ids array<int>, n_tokens long").withColumn("part", F.spark_partition_id())
     coded.write.options(**{"compression": "zstd", "orc.stripe.size": STRIPE_BYTES, "orc.create.index": "true", "orc.bloom.filter.columns": key}).orc(folder)
 
 
@@ -62,7 +62,7 @@ def token_index(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
     kind = tokens.schema[key].dataType.simpleString()
     sizes = tokens.mapInArrow(digest, f"`{key}` {kind}, part int, n_tokens long, ids_crc32 long")
     # One row for each file, and so small enough for one task and for a broadcast.
-    files = tokens.groupBy("part").agg(F.sum(F.size("ids")).alias("size"))
+    files = tokens.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = files.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     up_to = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(F.col(key).asc_nulls_first(), "ids_crc32").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (

@@ -100,4 +100,4 @@ def test_token_files_give_back_the_stream(spark, docs, tokenizer_dir, odd_texts,
         start += len(ids) + 1
     assert sorted(map(tuple, token_index(read_token_files(spark, folder)).collect())) == want
     write_token_files(docs.limit(0), path, 0, str(tmp_path / "empty"))
-    assert token_index(spark.createDataFrame([], "doc_id long, ids array<int>, part int")).count() == 0
+    assert token_index(spark.createDataFrame([], "doc_id long, ids array<int>, n_tokens long, part int")).count() == 0
