@@ -177,6 +177,23 @@ def wettest_days(daily: DataFrame, top: int = 10) -> DataFrame:
         "kode_kemendagri", F.col("rnk").cast("int").alias("rnk"), "tanggal", "point_id", "precipitation_sum")
 
 
+def multiday_rain_maxima(days: DataFrame, widths=(1, 3, 5)) -> DataFrame:
+    """Per region and year, the heaviest rain over consecutive days at any one point.
+
+    ``days`` has one row per ``point_id`` and ``tanggal``.  A window counts only if each of its
+    calendar dates has rain figures, and belongs to the region and year of its last date.
+    """
+    from pyspark.sql import Window
+
+    by_date = Window.partitionBy("point_id").orderBy(F.unix_date("tanggal"))
+    rain, totals = F.col("precipitation_sum"), {}
+    for width in widths:
+        span = by_date.rangeBetween(1 - width, 0)
+        totals[f"max_{width}d_mm"] = F.when(F.count(rain).over(span) == width, F.sum(rain).over(span))
+    return days.withColumns(totals).where(rain.isNotNull()).groupBy(
+        "kode_kemendagri", F.year("tanggal").alias("tahun")).agg(*[F.max(c).alias(c) for c in totals])
+
+
 def daily_rain_quantiles_approx(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of daily precipitation per region and year.
 

@@ -136,6 +136,11 @@ def wettest_days_top10(spark: SparkSession, root: str) -> DataFrame:
     return rollup.wettest_days(PanelBuild(spark, root).weather_daily, 10)
 
 
+def multiday_rain_maxima(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and year, the heaviest rain over one, three and five consecutive days at any grid point."""
+    return rollup.multiday_rain_maxima(weather.rain_by_point_day(PanelBuild(spark, root).weather_docs))
+
+
 def daily_rain_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily precipitation per region and year."""
     return rollup.daily_rain_quantiles_approx(PanelBuild(spark, root).weather_daily)

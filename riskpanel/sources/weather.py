@@ -156,6 +156,24 @@ def daily_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def rain_by_point_day(docs: DataFrame) -> DataFrame:
+    """One row per grid point and date of the accepted current documents, with region and rain.
+
+    Where several documents give a date, that of the latest landing counts (ties: larger
+    ``doc_id``), and within a document the later element.
+    """
+    current = current_doc_ids(docs).select("doc_id")
+    days = docs.where(daily_arrays_equal()).select(
+        "doc_id", "landed_at", F.col("metadata_wilayah.point_id").alias("point_id"),
+        F.col("metadata_wilayah.kode_kemendagri").alias("kode_kemendagri"),
+        F.posexplode(F.arrays_zip(F.col("daily.time").alias("time"), F.col("daily.precipitation_sum").alias("rain"))),
+    ).withColumn("tanggal", F.try_to_date("col.time")).join(current, "doc_id", "left_semi")
+    days = days.where("point_id is not null and kode_kemendagri is not null and tanggal is not null")
+    latest = F.max_by(F.struct("kode_kemendagri", F.col("col.rain").cast("double").alias("precipitation_sum")),
+                      F.struct("landed_at", "doc_id", "pos"))
+    return days.groupBy("point_id", "tanggal").agg(latest.alias("day")).select("point_id", "tanggal", "day.*")
+
+
 def soil_moisture_daily(docs: DataFrame) -> DataFrame:
     """Daily mean topsoil moisture per grid point from the current documents' hourly blocks."""
     per_doc_day = hourly_soil_by_day(docs).groupBy("doc_id", "point_id", "kode_kemendagri", "day").agg(
