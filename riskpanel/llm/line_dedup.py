@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskpanel.llm.frames import free_name
 from riskpanel.llm.near_texts import near_texts
 from riskpanel.llm.shingles import character_shingles
+from riskpanel.session import materialize
 
 LINE_CHARS = 40
 
@@ -27,9 +28,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, l
     plain = F.lower(F.trim("line"))
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where(F.length("text") >= least)
-    found = near_texts(lines, character_shingles, threshold, recall).select("id", "component")
+    found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")
     groups = found.groupBy("component").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     removed = found.join(groups, "component").where("id > first").groupBy("id.doc").agg(F.collect_set("id.place").alias("places"))
+    removed = materialize(removed, "removed-lines")
 
     own, gone = free_name("doc", docs), free_name("places", docs)
     rows = docs.drop("n_removed").join(removed.withColumnsRenamed({"doc": own, "places": gone}), F.col(key) == F.col(own), "left")

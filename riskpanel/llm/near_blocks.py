@@ -78,13 +78,14 @@ def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, al
     """
     clusters = connected_components(links).select(F.col("id").alias("content"), F.col("component").alias("cluster"))
     # One row stands for each content; only those in a cluster are compared.
-    contents = members.groupBy("content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    contents = materialize(contents.join(clusters, "content", "left"), "contents")
-    chosen = contents.where("cluster is not null").withColumnRenamed("first_id", "id")
+    contents = members.groupBy("content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).join(clusters, "content", "left")
+    contents = materialize(contents.where("copies > 1 or cluster is not null"), "contents")
+    chosen = materialize(contents.where("cluster is not null").withColumnRenamed("first_id", "id"), "compared")
     rows = payload.join(chosen, "id").dropDuplicates(["content"]).drop("id").withColumnRenamed("content", "id")
     verified = materialize(count_links(rows, alike), "verified")
     groups = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = verified.groupBy("id").agg(F.sum("n_links").alias("linked"))
     known = contents.join(groups.withColumnRenamed("id", "content"), "content", "left").join(counts.withColumnRenamed("id", "content"), "content", "left")
     n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
-    return members.join(known.select("content", F.coalesce("component", "content").alias("component"), n_links.alias("n_links")), "content")
+    known = materialize(known.select("content", "component", n_links.alias("n_links")), "groups")
+    return members.join(known, "content", "left").select("id", "content", F.coalesce("component", "content").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -108,9 +108,10 @@ def near_texts(rows: DataFrame, shingles: Shingler, threshold: float = 0.8, reca
     kind = rows.schema["id"].dataType.simpleString()
     measured = materialize(rows.select("id", "text").mapInArrow(measure, f"id {kind}, content long, keys array<long>, sketch binary"), "signatures")
     banded = measured.select("content", F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
-    buckets = banded.join(shared, "key").distinct()
-    sketches = measured.select("content", "sketch").dropDuplicates(["content"])
+    # Written tables have a known size, so what is small gets broadcast and the signatures stay where they are.
+    shared = materialize(banded.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key"), "shared-bands")
+    buckets = materialize(banded.join(shared, "key").distinct(), "bucket-rows")
+    sketches = measured.select("content", "sketch").join(buckets.select("content"), "content", "left_semi").dropDuplicates(["content"])
     schema = "content long, other long, key long, sketch binary"
     before = materialize(buckets.join(sketches, "content").select("key", "content", "sketch").sortWithinPartitions("key").mapInArrow(link, schema), "buckets")
     leaders = before.where("other is null").select("key", "content", "sketch")
