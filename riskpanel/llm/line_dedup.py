@@ -33,9 +33,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, l
     removed = found.join(groups, "component").where("id > first").groupBy("id.doc").agg(F.collect_set("id.place").alias("places"))
     removed = materialize(removed, "removed-lines")
 
-    own, gone = free_name("doc", docs), free_name("places", docs)
+    own, gone, parts = free_name("doc", docs), free_name("places", docs), free_name("parts", docs)
     rows = docs.drop("n_removed").join(removed.withColumnsRenamed({"doc": own, "places": gone}), F.col(key) == F.col(own), "left")
-    parts = F.split(F.col(text), "\n")
+    # A column of its own, as an expression within transform() would split the text anew for each line.
+    rows = rows.withColumn(parts, F.when(F.col(gone).isNotNull(), F.split(F.col(text), "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone))
     cleaned = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
-    return rows.withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(cleaned), "n_removed": F.coalesce(F.size(gone), F.lit(0))}).drop(own, gone)
+    return rows.withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(cleaned), "n_removed": F.coalesce(F.size(gone), F.lit(0))}).drop(own, gone, parts)
