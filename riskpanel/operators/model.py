@@ -143,6 +143,30 @@ class TierModel:
                                                             "cluster_color"]
 
 
+def tier_fit(tiers: DataFrame, stats: dict[str, dict[str, float]], features=presets.FEATURE_COLUMNS) -> DataFrame:
+    """The fit as a table, one row per feature: median, mean, deviation and each tier's mean z, lowest tier first."""
+    means = {r["cluster_label"]: r for r in tiers.groupBy("cluster_label").agg(*[F.avg(zcol(f)).alias(f) for f in features]).collect()}
+    rows = [(f, *(stats[f][m] for m in ("median", "mean", "std")), [means[t][f] for t in presets.TIER_LABELS]) for f in features]
+    return tiers.sparkSession.createDataFrame(rows, "feature string, median double, mean double, std double, centers array<double>")
+
+
+def place_in_tiers(frame: DataFrame, fit: DataFrame) -> DataFrame:
+    """Scores rows with a stored fit (see :func:`tier_fit`) and gives each the nearest tier; rows don't affect each other."""
+    stored = {r["feature"]: r for r in fit.collect()}  # one row per feature
+    features = [f for f in presets.FEATURE_COLUMNS if f in stored]
+    distances = []
+    for i in range(len(presets.TIER_LABELS)):
+        squares = sum((F.pow(F.col(zcol(f)) - F.lit(stored[f]["centers"][i]), 2.0) for f in features), F.lit(0.0))
+        distances.append(F.struct(F.sqrt(squares).alias("distance"), F.lit(i + 1).alias("tier")))
+    labels = F.array(*map(F.lit, presets.TIER_LABELS))
+    placed = standardize(frame, stored, features).withColumn("nearest", F.array_min(F.array(*distances)))
+    return placed.select(
+        "kode_kemendagri", "nama_clean", "tahun", sum((F.col(f).isNull().cast("int") for f in features), F.lit(0)).alias("filled_features"),
+        vulnerability_score(features).alias("skor_kerentanan"), F.element_at(labels, F.col("nearest.tier")).alias("cluster_label"), "nearest.distance",
+    ).withColumn("cluster_color", label_lookup("cluster_label", presets.TIER_COLORS)).select(
+        "kode_kemendagri", "nama_clean", "tahun", "filled_features", "skor_kerentanan", "cluster_label", "cluster_color", "distance")
+
+
 def tier_ordinal(label: Column) -> Column:
     return F.array_position(F.array(*[F.lit(t) for t in presets.TIER_LABELS]), label)
 

@@ -76,6 +76,24 @@ def tier_profile(spark: SparkSession, root: str) -> DataFrame:
         "tier_profile", lambda: model.tier_profile(tiers, metrics.silhouette(tiers, zf, ["cluster_id_raw"])[0]))
 
 
+def tier_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fit: median, mean and deviation of each feature, and the tiers' centers."""
+    b = PanelBuild(spark, root)
+    return b.stage("tier_fit", lambda: model.tier_fit(_tier_rows(spark, root)[0], model.feature_stats(_model_rows(b))))
+
+
+def tier_new_years(spark: SparkSession, root: str, fit_dir: str | None = None) -> DataFrame:
+    """Region-years after the modelling window in the tiers of the stored fit, which isn't fitted anew.
+
+    ``fit_dir`` names a folder with an earlier written :func:`tier_fit`, for tables that have changed since.
+    """
+    b = PanelBuild(spark, root)
+    later = model.model_frame(b.feature_panel, years=(presets.MODEL_YEARS[1] + 1, 9999))
+    if fit_dir:
+        return model.place_in_tiers(later, spark.read.parquet(fit_dir))
+    return b.stage("tier_new_years", lambda: model.place_in_tiers(later, tier_fit(spark, root)))
+
+
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
     """The tier fit's centroids in z-space with sizes and within-cluster sums of squares."""
     tiers, _, zf = _tier_rows(spark, root)

@@ -6,15 +6,20 @@ returns a lazy ``DataFrame``.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpanel import presets
-from riskpanel.functions.codes import province_of
+from riskpanel.functions.codes import dotted_code, normalize_code, province_of
 from riskpanel.functions.measures import nonneg_sum
-from riskpanel.operators import profile, quality, rollup
+from riskpanel.operators import coverage, profile, quality, rollup
 from riskpanel.plans.build import PanelBuild
-from riskpanel.sources import flood_api, weather
+from riskpanel.session import checkpoint_dir
+from riskpanel.sources import weather
+from riskpanel.sources.files import write_json_by
 
 
 # Ingest -------------------------------------------------------------------
@@ -146,6 +151,37 @@ def daily_rain_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return rollup.daily_rain_quantiles_approx(PanelBuild(spark, root).weather_daily)
 
 
+def weather_revisions(spark: SparkSession, root: str, freeze: str = presets.WEATHER_FREEZE) -> DataFrame:
+    """Region-months of 2012-2023 whose weather changed through landings from ``freeze`` on."""
+    b = PanelBuild(spark, root)
+    early = b.weather_docs.where(F.col("landed_at").cast("timestamp_ntz") < F.lit(freeze).cast("timestamp_ntz"))
+    return coverage.monthly_revisions(rollup.weather_monthly(weather.daily_rows(early)), b.weather_monthly)
+
+
+def weather_series_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each grid point's daily weather as one series without gaps; also writes one JSON document per point."""
+    b = PanelBuild(spark, root)
+    series = b.stage("weather_series", lambda: weather.point_series(weather.landed_daily_rows(b.weather_docs)), ["weather_docs"])
+    folder = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/weather_series/{uuid.uuid4().hex}"
+    write_json_by(weather.series_documents(series, b.weather_docs), folder, "point_id")
+    return series.drop("doc_id")
+
+
+def panel_gap_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """For every region, year and source: how many figures there are, and why if there are none."""
+    b = PanelBuild(spark, root)
+    days = b.weather_daily.where("kode_kemendagri is not null and nama_clean is not null")
+    impact = b.impact_records.where(F.upper("jenis_bencana") == presets.FLOOD_HAZARD)
+    waste = rollup.waste_rows_with_code(b.waste_records).where("satuan is not null")
+    counts = [
+        coverage.figure_counts("flood", b.flood_records, normalize_code("kode_kabupaten_kota"), "tahun", "jumlah_banjir"),
+        coverage.figure_counts("weather", days, "kode_kemendagri", F.year("tanggal"), "precipitation_sum"),
+        coverage.figure_counts("impact", impact, dotted_code("kode_kabupaten"), "tahun", "jumlah_kejadian"),
+        coverage.figure_counts("waste", waste, "kode_kemendagri", "tahun", "jumlah_sampah"),
+    ]
+    return coverage.gap_reasons(reduce(DataFrame.unionByName, counts), b.regions)
+
+
 # Checks -------------------------------------------------------------------
 def validation_report(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """The panel's data-quality checks, one row each; ``strict`` raises on a failure."""

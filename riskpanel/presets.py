@@ -122,6 +122,10 @@ EXPECTED_REGIONS = 514
 # Modelling window and columns.
 MODEL_YEARS = (2015, 2023)
 CHECK_YEARS = (2012, 2023)
+GAP_YEARS = (2008, 2026)
+PANEL_SOURCES = ["flood", "weather", "impact", "waste"]
+# Weather figures up to 2023 were published from what had landed before this time.
+WEATHER_FREEZE = "2024-02-01 00:00:00"
 IDENTITY_COLUMNS = ["kode_kemendagri", "nama_clean", "tahun", "lat", "lon"]
 FEATURE_COLUMNS = [
     "jumlah_banjir",

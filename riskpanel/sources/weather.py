@@ -10,7 +10,7 @@ any shuffle, so only about one row per document-day ever crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel import presets
@@ -127,35 +127,72 @@ def rejected_daily_docs(docs: DataFrame) -> DataFrame:
         F.lit(REJECT_UNEQUAL_DAILY).alias("reason"))
 
 
-def daily_rows(docs: DataFrame) -> DataFrame:
-    """One row per point and day of each accepted current document.
-
-    The day's soil moisture is the mean of the document's non-null hourly values
-    on that date, null when there are none or the hourly block is unusable.
-    """
+def landed_daily_rows(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_rows` with ``landed_at`` of their document and ``pos``, their place in it."""
     accepted = docs.where(daily_arrays_equal())
     d = F.col("daily")
     zipped = F.arrays_zip(*[d[c].alias(c) for c in ["time"] + presets.DAILY_VARIABLES])
     days = accepted.select(
-        "doc_id",
+        "doc_id", "landed_at",
         F.col("metadata_wilayah.point_id").alias("point_id"),
         F.col("metadata_wilayah.kode_kemendagri").alias("kode_kemendagri"),
         F.col("metadata_wilayah.nama_clean").alias("nama_clean"),
-        F.inline(zipped),
-    )
+        F.posexplode(zipped).alias("pos", "values"),
+    ).select("*", "values.*")
     soil = hourly_soil_by_day(accepted).groupBy("doc_id", "day").agg(
         F.avg("v").alias("soil_moisture_0_to_7cm"))
     current = current_doc_ids(docs).select("doc_id")
     joined = days.join(current, "doc_id", "left_semi").join(
         soil, (days["doc_id"] == soil["doc_id"]) & (days["time"] == soil["day"]), "left")
     return joined.select(
-        days["doc_id"], "point_id", "kode_kemendagri", "nama_clean",
+        days["doc_id"], "landed_at", "pos", "point_id", "kode_kemendagri", "nama_clean",
         F.try_to_date(F.col("time")).alias("tanggal"),
         *[F.col(c).cast("double").alias(c) for c in presets.DAILY_VARIABLES],
         F.col("soil_moisture_0_to_7cm").cast("double").alias("soil_moisture_0_to_7cm"),
     )
 
 
+def daily_rows(docs: DataFrame) -> DataFrame:
+    """One row per point and day of each accepted current document.
+
+    The day's soil moisture is the mean of the document's non-null hourly values
+    on that date, null when there are none or the hourly block is unusable.
+    """
+    return landed_daily_rows(docs).drop("landed_at", "pos")
+
+
+def point_series(days: DataFrame) -> DataFrame:
+    """Each grid point's days as one series of parallel arrays without gaps.
+
+    ``days`` are the rows of :func:`landed_daily_rows`.  Where several give a date, the latest
+    landing counts.  A date without a row is null in every measure and counts in ``missing_days``.
+    ``doc_id`` is the document of the last date.
+    """
+    measures = [*presets.DAILY_VARIABLES, *presets.HOURLY_VARIABLES]
+    latest = F.max_by(F.struct("doc_id", "kode_kemendagri", *measures), F.struct("landed_at", "doc_id", "pos"))
+    dated = days.where("point_id is not null and tanggal is not null").groupBy("point_id", "tanggal").agg(latest.alias("day"))
+    following = F.lead("tanggal").over(Window.partitionBy("point_id").orderBy("tanggal"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("tanggal"))
+    filled = dated.withColumn("until", until).select(
+        "point_id", "tanggal", "day", F.explode(F.sequence("tanggal", "until", F.expr("interval 1 day"))).alias("date"))
+    own = F.when(F.col("date") == F.col("tanggal"), F.col("day"))
+    series = filled.groupBy("point_id").agg(
+        F.array_sort(F.collect_list(F.struct("date", own.alias("day")))).alias("days"),
+        F.count_if(F.col("date") != F.col("tanggal")).alias("missing_days"))
+    last, values = F.element_at("days", -1)["day"], F.col("days")["day"]
+    return series.select(
+        "point_id", last["kode_kemendagri"].alias("kode_kemendagri"), "missing_days",
+        F.transform(F.col("days")["date"], lambda d: F.date_format(d, "yyyy-MM-dd")).alias("time"),
+        *[values[m].alias(m) for m in measures], last["doc_id"].alias("doc_id"))
+
+
+def series_documents(series: DataFrame, docs: DataFrame) -> DataFrame:
+    """One document per point: its series under ``daily``, and the provenance of its last date over the whole period."""
+    period = F.col("metadata_wilayah").withField("periode_start", F.element_at("time", 1)).withField("periode_end", F.element_at("time", -1))
+    daily = F.struct("time", *presets.DAILY_VARIABLES, *presets.HOURLY_VARIABLES)
+    return series.join(docs.select("doc_id", "metadata_wilayah"), "doc_id").select("point_id", daily.alias("daily"), period.alias("metadata_wilayah"))
+
+
 def rain_by_point_day(docs: DataFrame) -> DataFrame:
     """One row per grid point and date of the accepted current documents, with region and rain.
 
