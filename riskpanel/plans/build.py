@@ -63,9 +63,13 @@ class PanelBuild:
         return tables.impact_records(self.spark, self.root)
 
     # Ingest and clean tables -----------------------------------------------
+    @cached_property
+    def flood_summary(self) -> DataFrame:
+        return self.stage("flood_summary", lambda: flood_api.page_summary(self.flood_pages), ["flood_pages"])
+
     @cached_property
     def flood_records(self) -> DataFrame:
-        return self.stage("flood_records", lambda: flood_api.flood_records(self.flood_pages), ["flood_pages"])
+        return self.stage("flood_records", lambda: flood_api.flood_records(self.flood_summary), ["flood_pages"])
 
     @cached_property
     def flood_annual(self) -> DataFrame:
@@ -94,11 +98,11 @@ class PanelBuild:
     # What ingest and cleaning reject, with the reason, and what they used ----
     @cached_property
     def flood_manifest(self) -> DataFrame:
-        return self.stage("flood_manifest", lambda: flood_api.ingest_manifest(self.flood_pages), ["flood_pages"])
+        return self.stage("flood_manifest", lambda: flood_api.ingest_manifest(self.flood_summary), ["flood_pages"])
 
     @cached_property
     def flood_rejects(self) -> DataFrame:
-        return self.stage("flood_rejects", lambda: flood_api.rejected_sources(self.flood_pages), ["flood_pages"])
+        return self.stage("flood_rejects", lambda: flood_api.rejected_sources(self.flood_summary), ["flood_pages"])
 
     @cached_property
     def weather_rejects(self) -> DataFrame:

@@ -8,7 +8,8 @@ records and drops exact duplicates (retried pages repeat records).
 
 The body is parsed once into a variant only to find where the array is; the
 array itself is read with ``from_json`` and string-typed fields so a code
-written as ``3201.0`` keeps its text exactly as written.
+written as ``3201.0`` keeps its text exactly as written.  :func:`page_summary`
+does this; everything else starts from its rows, which jobs write once.
 """
 
 from __future__ import annotations
@@ -49,13 +50,8 @@ def locate_records(pages: DataFrame, body: str = "body") -> DataFrame:
     return with_idx.withColumn("records_json", text)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Listing rows repeat exactly; one row per page_id."""
-    return pages.dropDuplicates(["page_id"])
-
-
 def page_summary(pages: DataFrame) -> DataFrame:
-    """Per landed page: where its array is and how many records it holds.
+    """Per landed page: where its array is, how many records it holds, and their fields as text.
 
     Exact repeats of a listing row are not removed here: they change neither a
     source's short-page cut nor its rejection, and their records are dropped by
@@ -64,8 +60,9 @@ def page_summary(pages: DataFrame) -> DataFrame:
     located = locate_records(pages.select(
         "page_id", "source", "page_offset", "page_limit", "fetched_at", "body"))
     return located.select(
-        "page_id", "source", "page_offset", "page_limit", "fetched_at", "array_path", "records_json",
+        "page_id", "source", "page_offset", "page_limit", "fetched_at", "array_path",
         F.json_array_length("records_json").alias("n_records"),
+        F.from_json("records_json", _RAW_RECORD).alias("records"),
     )
 
 
@@ -83,26 +80,28 @@ def kept_pages(summary: DataFrame) -> DataFrame:
 
     Every landing at a kept offset stays (a retried page repeats records, which the
     record de-duplication removes); stray pages beyond the short page are dropped.
+    The cut is made on offsets alone.  Records then meet it by source and offset, so
+    the pages of one large source never gather in one task.
     """
     sources = source_summary(summary).where(~F.col("has_page_without_array"))
-    return summary.join(sources, "source").where(
-        F.col("last_offset").isNull() | (F.col("page_offset") <= F.col("last_offset"))
-    ).drop("has_page_without_array", "last_offset")
+    offsets = summary.select("source", "page_offset").distinct().join(sources, "source").where(
+        F.col("last_offset").isNull() | (F.col("page_offset") <= F.col("last_offset")))
+    return summary.join(offsets.select("source", "page_offset"), ["source", "page_offset"], "left_semi")
 
 
-def rejected_sources(pages: DataFrame) -> DataFrame:
+def rejected_sources(summary: DataFrame) -> DataFrame:
     """Sources rejected whole because one of their pages has no record array."""
-    return source_summary(page_summary(pages)).where(F.col("has_page_without_array")).select(
+    return source_summary(summary).where(F.col("has_page_without_array")).select(
         F.lit("flood_pages").alias("table_name"), F.col("source").alias("item"),
         F.lit(REJECT_NO_ARRAY).alias("reason"))
 
 
-def typed_records(kept: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
+def typed_records(kept: DataFrame) -> DataFrame:
     """One typed row per record of the kept pages (duplicates not yet removed)."""
-    rec = kept.select(*keep, F.explode(F.from_json("records_json", _RAW_RECORD)).alias("r"))
+    rec = kept.select("source", F.explode("records").alias("r"))
     r = F.col("r")
     return rec.select(
-        *keep,
+        "source",
         whole_number(r["id"]).alias("id"),
         whole_number(r["kode_provinsi"], "int").alias("kode_provinsi"),
         r["nama_provinsi"].alias("nama_provinsi"),
@@ -114,14 +113,14 @@ def typed_records(kept: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataF
     )
 
 
-def flood_records(pages: DataFrame) -> DataFrame:
+def flood_records(summary: DataFrame) -> DataFrame:
     """The ingested flood records: one row per distinct record of each accepted source."""
-    return typed_records(kept_pages(page_summary(pages))).dropDuplicates()
+    return typed_records(kept_pages(summary)).dropDuplicates()
 
 
-def ingest_manifest(pages: DataFrame) -> DataFrame:
+def ingest_manifest(summary: DataFrame) -> DataFrame:
     """Per accepted source: page size, pages used, records kept, last fetch and record columns."""
-    kept = kept_pages(page_summary(pages))
+    kept = kept_pages(summary)
     page_stats = kept.groupBy("source").agg(
         F.max("page_limit").alias("page_limit"),
         F.count_distinct(F.when(F.col("n_records") > 0, F.col("page_offset"))).alias("pages"),

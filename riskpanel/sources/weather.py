@@ -4,8 +4,8 @@ A file name can land more than once; the latest landing (largest ``landed_at``,
 then largest ``doc_id``) is the current document and replaces earlier ones.
 Current documents are unpacked into one row per point and day.  Their parallel
 daily arrays must be equally long, otherwise the document is quarantined.  The
-hourly soil-moisture block is rolled up to a daily mean per document *before*
-any shuffle, so only about one row per document-day ever crosses the network.
+hourly soil-moisture block is rolled up to a daily mean within its document, before
+any shuffle, so hourly readings never cross the network.
 """
 
 from __future__ import annotations
@@ -59,8 +59,12 @@ def merge_current_docs(state: DataFrame, batch_state: DataFrame) -> DataFrame:
     must be merged once; the streaming job guarantees that by merging every batch
     into the state committed before it.
     """
-    both = state.unionByName(batch_state)
-    return both.groupBy("file_name").agg(
+    return merged_docs(state.unionByName(batch_state))
+
+
+def merged_docs(states: DataFrame) -> DataFrame:
+    """One row per file name from the per-file states of any number of batches."""
+    return states.groupBy("file_name").agg(
         _latest(F.struct("doc_id", "landed_at", "kode_kemendagri", "point_id", "periode_start")).alias("cur"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.sum("landings").alias("landings"),
@@ -119,6 +123,23 @@ def hourly_soil_by_day(docs: DataFrame) -> DataFrame:
         "doc_id", "point_id", "kode_kemendagri", F.substring("t", 1, 10).alias("day"), "v")
 
 
+def soil_means(days: str, stamps: str, values: str) -> Column:
+    """Mean of the non-null hourly ``values`` on each of ``days``, as an array; null for a day without any.
+
+    ``stamps`` has each reading's day.  Where every day has its 24 hours in order, as archives
+    give them, a day's readings are a slice; otherwise they are looked up by day.
+    """
+    hours = F.flatten(F.transform(days, lambda day: F.array_repeat(day, 24)))
+    ordered = (F.col(stamps) == hours) & (F.size(F.array_distinct(days)) == F.size(days))
+
+    def mean(readings: Column) -> Column:
+        return F.try_divide(F.aggregate(readings, F.lit(0.0), lambda total, v: total + v), F.size(readings))
+
+    in_order = F.transform(days, lambda day, i: F.when(day.isNotNull(), mean(F.array_compact(F.slice(values, i * 24 + 1, 24)))))
+    by_day = F.transform(days, lambda day: mean(F.array_compact(F.filter(values, lambda v, i: F.get(stamps, i) == day))))
+    return F.when(ordered, in_order).otherwise(by_day)
+
+
 def rejected_daily_docs(docs: DataFrame) -> DataFrame:
     """Current documents quarantined because their daily arrays differ in length."""
     bad = docs.where(~daily_arrays_equal()).select("doc_id")
@@ -129,26 +150,25 @@ def rejected_daily_docs(docs: DataFrame) -> DataFrame:
 
 def landed_daily_rows(docs: DataFrame) -> DataFrame:
     """The rows of :func:`daily_rows` with ``landed_at`` of their document and ``pos``, their place in it."""
-    accepted = docs.where(daily_arrays_equal())
-    d = F.col("daily")
-    zipped = F.arrays_zip(*[d[c].alias(c) for c in ["time"] + presets.DAILY_VARIABLES])
-    days = accepted.select(
+    measures = [*presets.DAILY_VARIABLES, *presets.HOURLY_VARIABLES]
+    hourly = F.when(hourly_usable(), F.col("hourly"))
+    compact = docs.where(daily_arrays_equal()).select(
         "doc_id", "landed_at",
         F.col("metadata_wilayah.point_id").alias("point_id"),
         F.col("metadata_wilayah.kode_kemendagri").alias("kode_kemendagri"),
         F.col("metadata_wilayah.nama_clean").alias("nama_clean"),
-        F.posexplode(zipped).alias("pos", "values"),
-    ).select("*", "values.*")
-    soil = hourly_soil_by_day(accepted).groupBy("doc_id", "day").agg(
-        F.avg("v").alias("soil_moisture_0_to_7cm"))
-    current = current_doc_ids(docs).select("doc_id")
-    joined = days.join(current, "doc_id", "left_semi").join(
-        soil, (days["doc_id"] == soil["doc_id"]) & (days["time"] == soil["day"]), "left")
-    return joined.select(
-        days["doc_id"], "landed_at", "pos", "point_id", "kode_kemendagri", "nama_clean",
-        F.try_to_date(F.col("time")).alias("tanggal"),
-        *[F.col(c).cast("double").alias(c) for c in presets.DAILY_VARIABLES],
-        F.col("soil_moisture_0_to_7cm").cast("double").alias("soil_moisture_0_to_7cm"),
+        *[F.col("daily")[c].alias(c) for c in ["time", *presets.DAILY_VARIABLES]],
+        F.transform(hourly["time"], lambda t: F.substring(t, 1, 10)).alias("stamps"),
+        hourly["soil_moisture_0_to_7cm"].cast("array<double>").alias("readings"),
+    ).withColumn("soil_moisture_0_to_7cm", soil_means("time", "stamps", "readings"))
+    # An inner join, as Spark would move a semi-join below the means, where documents still hold their hours.
+    current = compact.drop("stamps", "readings").join(current_doc_ids(docs).select("doc_id"), "doc_id")
+    zipped = F.arrays_zip(*[F.col(c).alias(c) for c in ["time", *measures]])
+    days = current.select("doc_id", "landed_at", "point_id", "kode_kemendagri", "nama_clean", F.posexplode(zipped).alias("pos", "values"))
+    return days.select(
+        "doc_id", "landed_at", "pos", "point_id", "kode_kemendagri", "nama_clean",
+        F.try_to_date("values.time").alias("tanggal"),
+        *[F.col("values")[c].cast("double").alias(c) for c in measures],
     )
 
 

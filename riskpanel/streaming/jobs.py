@@ -1,17 +1,17 @@
 """Structured Streaming jobs that keep the monthly weather and annual flood tables current.
 
-Both read their landed table as a file stream and upsert in ``foreachBatch``:
+Both read their landed table as a file stream and add to a lasting state in ``foreachBatch``:
 only the new micro-batch is parsed (the expensive part: JSON pages, weather
-arrays); the merged state is versioned per batch id in the shared checkpoint
-folder (see :mod:`riskpanel.streaming.state`).  After the whole input has been
-consumed the published table equals the batch job over the full table.
-
-* Weather: the state keeps the current landing per file name and, per current
-  document, its monthly partial aggregates.  A re-landed file replaces its
-  partials; a document landing months late just adds or replaces its own month.
-* Floods: the state keeps every distinct landed page's summary and typed
-  records.  Kept pages and rejected sources are re-derived from all pages seen,
-  so a later short or error page can shorten a source or reject it.
+arrays), and what it writes follows its own size, not the history's (see
+:mod:`riskpanel.streaming.state`).  Readers merge the state's few parts.  After the
+whole input has been consumed the published table equals the batch job over the full table.
+
+* Weather: the state keeps the current landing per file name and, per
+  document, its monthly partial aggregates.  Partials count while their document is the
+  current one, so a re-landed file replaces its own, however late it lands.
+* Floods: the state keeps every landed page's summary and records.  Kept pages and
+  rejected sources are derived from all pages seen, so a later short or error page
+  can shorten a source or reject it.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 # Weather ------------------------------------------------------------------
 _STATE_SCHEMA = ("file_name string, doc_id bigint, landed_at timestamp_ntz, first_landed_at timestamp_ntz, "
                  "landings bigint, kode_kemendagri string, point_id bigint, periode_start date")
-_PARTIAL_SCHEMA = ("file_name string, kode_kemendagri string, nama_clean string, tahun int, bulan int, "
+_PARTIAL_SCHEMA = ("doc_id bigint, kode_kemendagri string, nama_clean string, tahun int, bulan int, "
                    "p_sum double, r_sum double, h_sum double, rainy bigint, heavy bigint, p_max double, "
                    "g_max double, et0_sum double, et0_n bigint, soil_sum double, soil_n bigint, "
                    "int_sum double, int_n bigint")
@@ -95,98 +95,79 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def weather_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of weather landings into the state and republish the monthly table."""
-    prev = state.latest(before=batch_id)
-    old_cur = state.read("current", prev, _STATE_SCHEMA)
-    old_parts = state.read("partials", prev, _PARTIAL_SCHEMA)
-    old_quar = state.read("quarantine", prev, _QUARANTINE_SCHEMA)
-    merged = weather.merge_current_docs(old_cur, weather.current_docs_state(batch))
-    changed = merged.join(old_cur.select("file_name", F.col("doc_id").alias("old_doc")), "file_name", "left").where(
-        F.col("old_doc").isNull() | (F.col("old_doc") != F.col("doc_id"))).select("file_name", "doc_id")
-    batch_cur = batch.join(changed.select("doc_id"), "doc_id", "left_semi")
-    new_parts = month_partials(weather.daily_rows(batch_cur)).join(changed, "doc_id").drop("doc_id")
-    parts = old_parts.join(changed.select("file_name"), "file_name", "left_anti").unionByName(new_parts)
-    # A document leaves the quarantine when a later landing of its file replaces it.
-    current = merged.select(F.col("doc_id").cast("string").alias("item"))
-    quar = old_quar.unionByName(weather.rejected_daily_docs(batch_cur)).distinct().join(current, "item", "left_semi").select(*old_quar.columns)
+    """Add one micro-batch of weather landings to the state: landings, monthly partials and rejected documents."""
     att = state.begin(batch_id)
-    att.write({"current": merged, "partials": parts, "quarantine": quar})
-    latest = state.spark.read.parquet(att.path("partials"))
-    monthly_from_partials(latest).write.parquet(att.path("monthly_out"))
+    att.write({"current": weather.merge_current_docs(
+        state.taken_over("current", batch_id, _STATE_SCHEMA), weather.current_docs_state(batch))})
+    current = state.spark.read.parquet(att.path("current"))
+    # What a later landing of its file has replaced is left out as parts are merged.
+    partials = state.taken_over("partials", batch_id, _PARTIAL_SCHEMA).unionByName(month_partials(weather.daily_rows(batch)))
+    rejected = state.taken_over("quarantine", batch_id, _QUARANTINE_SCHEMA).unionByName(weather.rejected_daily_docs(batch))
+    att.write({"partials": _of_current(partials, "doc_id", current), "quarantine": _of_current(rejected, "item", current)})
     att.commit()
 
 
+def _of_current(rows: DataFrame, key: str, current: DataFrame) -> DataFrame:
+    """The rows whose document is its file's current landing."""
+    ids = current.select(F.col("doc_id").cast(rows.schema[key].dataType).alias(key))
+    return rows.join(ids, key, "left_semi").select(*rows.columns)
+
+
+def weather_tables(state: VersionedState) -> tuple[DataFrame, DataFrame]:
+    """The monthly weather and the rejected documents of all landings read so far."""
+    latest = state.latest()
+    current = weather.merged_docs(state.read("current", latest, _STATE_SCHEMA))
+    partials, rejected = state.read("partials", latest, _PARTIAL_SCHEMA), state.read("quarantine", latest, _QUARANTINE_SCHEMA)
+    return monthly_from_partials(_of_current(partials, "doc_id", current)), _of_current(rejected, "item", current)
+
+
 def weather_monthly_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Monthly weather kept current by a file stream over the landed weather documents."""
     source = tables.table_path(root, "weather_docs")
     st = VersionedState(spark, state_root(spark, "weather_monthly", source))
     _run(_file_stream(spark, source, max_files),
          lambda df, bid: weather_batch_update(st, df, bid), f"{st.root}/_checkpoint")
-    latest = st.latest()
-    if latest is None:
-        return monthly_from_partials(spark.createDataFrame([], _PARTIAL_SCHEMA))
-    return spark.read.parquet(st.committed_path(latest, "monthly_out"))
+    return weather_tables(st)[0]
 
 
 def current_docs_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch of weather landings into the current-documents table."""
-    prev = state.latest(before=batch_id)
-    old = state.read("current", prev, _STATE_SCHEMA)
+    """Add one micro-batch of weather landings to the current-documents table."""
     att = state.begin(batch_id)
-    att.write({"current": weather.merge_current_docs(old, weather.current_docs_state(batch))})
+    att.write({"current": weather.merge_current_docs(
+        state.taken_over("current", batch_id, _STATE_SCHEMA), weather.current_docs_state(batch))})
     att.commit()
 
 
 def current_docs_table(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The current weather document per file name, kept by upsert as landings arrive.
 
-    Each micro-batch of landings is merged into the table committed before it,
-    so a replayed batch rewrites the same version and changes nothing.
+    A replayed micro-batch rewrites its own part of the state and changes nothing.
     """
     source = tables.table_path(root, "weather_docs")
     st = VersionedState(spark, state_root(spark, "weather_current_docs", source))
     _run(_file_stream(spark, source, max_files),
          lambda df, bid: current_docs_batch_update(st, df, bid), f"{st.root}/_checkpoint")
-    return weather.publish_current_docs(st.read("current", st.latest(), _STATE_SCHEMA))
+    return weather.publish_current_docs(weather.merged_docs(st.read("current", st.latest(), _STATE_SCHEMA)))
 
 
 # Floods -------------------------------------------------------------------
 _PAGE_SCHEMA = ("page_id bigint, source string, page_offset bigint, page_limit int, fetched_at timestamp, "
-                "array_path int, n_records int")
-_RECORD_SCHEMA = ("page_id bigint, source string, id bigint, kode_provinsi int, nama_provinsi string, "
-                  "kode_kabupaten_kota string, nama_kabupaten_kota string, jumlah_banjir bigint, satuan string, "
-                  "tahun int")
-
-
-def flood_batch_update(state: VersionedState, regions: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of landed flood pages into the state and republish annual counts."""
-    prev = state.latest(before=batch_id)
-    old_pages = state.read("pages", prev, _PAGE_SCHEMA)
-    old_records = state.read("records", prev, _RECORD_SCHEMA)
-    fresh = flood_api.distinct_pages(batch).join(old_pages.select("page_id"), "page_id", "left_anti")
-    summary = flood_api.page_summary(fresh)
-    new_records = flood_api.typed_records(summary, keep=("page_id", "source"))
-    pages = old_pages.unionByName(summary.drop("records_json"))
-    records = old_records.unionByName(new_records)
+                "array_path int, n_records int, records array<struct<"
+                + ", ".join(f"{c}: string" for c in presets.FLOOD_RECORD_COLUMNS) + ">>")
+
+
+def flood_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
+    """Parse one micro-batch of landed flood pages and add them to the state."""
     att = state.begin(batch_id)
-    att.write({"pages": pages, "records": records})
-    pages = state.spark.read.parquet(att.path("pages"))
-    records = state.spark.read.parquet(att.path("records"))
-    kept = flood_api.kept_pages(pages).select("page_id")
-    accepted = records.join(kept, "page_id", "left_semi").drop("page_id").dropDuplicates()
-    rollup.flood_annual(accepted, regions).write.parquet(att.path("annual_out"))
+    att.write({"pages": state.taken_over("pages", batch_id, _PAGE_SCHEMA).unionByName(flood_api.page_summary(batch))})
     att.commit()
 
 
 def flood_annual_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Annual flood counts kept current by a file stream over the landed API pages."""
     source = tables.table_path(root, "flood_pages")
-    regions = tables.region_ref(spark, root)
     st = VersionedState(spark, state_root(spark, "flood_annual", source))
     _run(_file_stream(spark, source, max_files),
-         lambda df, bid: flood_batch_update(st, regions, df, bid), f"{st.root}/_checkpoint")
-    latest = st.latest()
-    if latest is None:
-        return rollup.flood_annual(spark.createDataFrame([], _RECORD_SCHEMA).drop("page_id"), regions)
-    return spark.read.parquet(st.committed_path(latest, "annual_out"))
-
+         lambda df, bid: flood_batch_update(st, df, bid), f"{st.root}/_checkpoint")
+    pages = st.read("pages", st.latest(), _PAGE_SCHEMA)
+    return rollup.flood_annual(flood_api.flood_records(pages), tables.region_ref(spark, root))

@@ -1,12 +1,15 @@
 """Versioned state tables for incremental jobs, on the shared checkpoint folder.
 
-Each micro-batch writes its whole new state into a fresh attempt folder
-``v=<batch id>-<attempt>`` and then records ``(batch, attempt)`` in a commit
-log.  Readers take the newest committed batch.  A batch replayed after a failure
-writes a new attempt folder, so nothing already written is ever replaced or
-removed, and the replay starts from the state committed before its batch: it
-can neither lose nor double-count input.  The streaming checkpoint decides
-which batches are replayed.
+The state is a handful of parts.  Each micro-batch writes one part, with its own rows and
+those of the latest parts that it takes over, as a binary counter carries: batch 3 holds
+batches 0 to 3, batch 4 only itself, batch 5 holds 4 and 5.  So after n batches about
+log2(n) parts count, and each row is rewritten about log2(n) times however long the history is.
+
+A part goes to a fresh attempt folder ``v=<batch id>-<attempt>``, which is then recorded
+in a commit log.  A batch replayed after a failure writes a new attempt folder, so nothing
+already written is ever replaced or removed, and the replay starts from the parts
+committed before its batch: it can neither lose nor double-count input.  The
+streaming checkpoint decides which batches are replayed.
 """
 
 from __future__ import annotations
@@ -34,6 +37,15 @@ def state_root(spark: SparkSession, job: str, source_path: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{key}"
 
 
+def parts(version: int | None) -> list[int]:
+    """The batches whose parts make up the state after batch ``version``, latest first."""
+    count, found = 0 if version is None else version + 1, []
+    while count:
+        found.append(count - 1)
+        count &= count - 1
+    return found
+
+
 class Attempt:
     """One attempt at writing the state of a batch; invisible to readers until committed."""
 
@@ -50,8 +62,8 @@ class Attempt:
             df.write.parquet(self.path(name))
 
     def commit(self) -> None:
-        self.state.spark.createDataFrame([(self.version, self.attempt)], "batch long, attempt string") \
-            .write.mode("append").parquet(self.state.commits)
+        self.state.spark.createDataFrame([(self.attempt,)], "attempt string") \
+            .write.mode("append").parquet(f"{self.state.commits}/batch={self.version}")
 
 
 class VersionedState:
@@ -66,25 +78,26 @@ class VersionedState:
         except AnalysisException:
             return None
 
-    def latest(self, before: int | None = None) -> int | None:
-        """Newest committed batch id (optionally strictly before ``before``)."""
+    def latest(self) -> int | None:
+        """Newest committed batch id."""
         log = self._log()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch") < before)
-        row = log.agg(F.max("batch").alias("b")).first()
-        return None if row is None else row["b"]
+        return None if log is None else log.agg(F.max("batch").alias("b")).first().b
 
     def begin(self, version: int) -> Attempt:
         return Attempt(self, version)
 
-    def committed_path(self, version: int, name: str) -> str:
-        """Path of table ``name`` in the committed attempt of batch ``version``."""
-        row = self._log().where(F.col("batch") == version).agg(F.max("attempt").alias("a")).first()
-        return f"{self.root}/v={version:010d}-{row['a']}/{name}"
+    def _read(self, name: str, versions: list[int], schema: str) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        log = self.spark.read.option("basePath", self.commits).parquet(*[f"{self.commits}/batch={v}" for v in versions])
+        attempts = log.groupBy("batch").agg(F.max("attempt").alias("attempt")).collect()
+        return self.spark.read.parquet(*[f"{self.root}/v={a.batch:010d}-{a.attempt}/{name}" for a in attempts])
 
     def read(self, name: str, version: int | None, schema: str) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.committed_path(version, name))
+        """The rows of table ``name`` in all parts of the state after batch ``version``; callers merge them."""
+        return self._read(name, parts(version), schema)
+
+    def taken_over(self, name: str, version: int, schema: str) -> DataFrame:
+        """The rows of earlier parts that the part of batch ``version`` replaces."""
+        kept = parts(version)
+        return self._read(name, [v for v in parts(version - 1) if v not in kept], schema)

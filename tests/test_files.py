@@ -66,7 +66,7 @@ def test_api_page_files_read_into_records(spark, tmp_path):
     (folder / "page_skip_2.json").write_text(json.dumps({"data": [dict(rec, id=3)]}, indent=2))
     pages = files.read_api_pages(spark, str(folder), "floods", 2)
     assert sorted(r["page_offset"] for r in pages.collect()) == [0, 2]
-    recs = flood_api.flood_records(pages).collect()
+    recs = flood_api.flood_records(flood_api.page_summary(pages)).collect()
     assert sorted(r["id"] for r in recs) == [1, 2, 3]
     assert {r["kode_kabupaten_kota"] for r in recs} == {"3201.0"}
 

@@ -44,15 +44,15 @@ def test_short_page_cuts_the_source_and_retries_do_not_double(spark):
         (3, "s", 2, 2, body([_rec(3, "3201.0")])),  # listing row repeated exactly
         (4, "s", 4, 2, body([_rec(5, 3203), _rec(6, 3204)])),  # stray page after the short one
     ]
-    recs = flood_api.flood_records(_pages(spark, rows)).collect()
+    recs = flood_api.flood_records(flood_api.page_summary(_pages(spark, rows))).collect()
     assert sorted(r["id"] for r in recs) == [1, 2, 3]
-    manifest = flood_api.ingest_manifest(_pages(spark, rows)).collect()[0]
+    manifest = flood_api.ingest_manifest(flood_api.page_summary(_pages(spark, rows))).collect()[0]
     assert (manifest["pages"], manifest["records"], manifest["page_limit"]) == (2, 3, 2)
 
 
 def test_code_text_is_kept_as_written_and_years_parsed(spark):
     raw = '{"data": [{"id": 1, "kode_kabupaten_kota": 3201.0, "tahun": "2019", "jumlah_banjir": null}]}'
-    recs = flood_api.flood_records(_pages(spark, [(1, "s", 0, 100, raw)])).collect()
+    recs = flood_api.flood_records(flood_api.page_summary(_pages(spark, [(1, "s", 0, 100, raw)]))).collect()
     assert recs[0]["kode_kabupaten_kota"] == "3201.0"
     assert recs[0]["tahun"] == 2019
     assert recs[0]["jumlah_banjir"] is None
@@ -63,6 +63,6 @@ def test_source_with_an_error_page_is_rejected_whole(spark):
             (2, "bad", 2, 2, json.dumps({"message": "rate limited"})),
             (3, "ok", 0, 2, json.dumps([_rec(1, 3201)]))]
     pages = _pages(spark, rows)
-    assert {r["source"] for r in flood_api.flood_records(pages).collect()} == {"ok"}
-    rej = flood_api.rejected_sources(pages).collect()
+    assert {r["source"] for r in flood_api.flood_records(flood_api.page_summary(pages)).collect()} == {"ok"}
+    rej = flood_api.rejected_sources(flood_api.page_summary(pages)).collect()
     assert [(r["item"], r["reason"]) for r in rej] == [("bad", "no_record_array")]

@@ -11,7 +11,7 @@ from riskpanel.operators.quality import ValidationError
 from riskpanel.plans import bundle, modeling, reports
 from riskpanel.plans.build import PanelBuild
 from riskpanel.streaming import jobs
-from riskpanel.streaming.state import VersionedState, state_root
+from riskpanel.streaming.state import VersionedState, parts, state_root
 
 TABLES = ["region_ref", "grid_points", "weather_docs", "landed_files", "flood_pages", "waste_records", "impact_records"]
 
@@ -87,3 +87,20 @@ def test_monthly_stream_in_several_batches_equals_the_batch_job(spark, tables):
     batch = reports.weather_monthly(spark, tables)
     rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.select(*batch.columns).collect())
     assert [str(r) for r in rounded(streamed)] == [str(r) for r in rounded(batch)]
+
+
+def test_a_batch_takes_over_few_earlier_parts():
+    assert [parts(v) for v in (None, 0, 1, 2, 3, 4, 6)] == [[], [0], [1], [2, 1], [3], [4, 3], [6, 5, 3]]
+    assert max(len(parts(v)) for v in range(1000)) < 10
+
+
+def test_flood_stream_in_several_batches_equals_the_batch_job(spark, tables):
+    path = f"{tables}/flood_pages.parquet"
+    pages = spark.read.parquet(f"{path}/part-0.parquet").withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(5))).cache()
+    pages.count()
+    os.rename(f"{path}/part-0.parquet", f"{tables}/whole-pages")
+    for part in range(5):
+        pages.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(path)
+        streamed = jobs.flood_annual_stream(spark, tables)
+    batch = reports.flood_annual(spark, tables)
+    assert sorted(map(str, streamed.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))

@@ -112,3 +112,38 @@ def test_current_docs_table_survives_a_rerun(spark, tmp_path, docs):
     got = sorted(tuple(r) for r in weather.publish_current_docs(st.read("current", st.latest(), "x int")).collect())
     want = sorted(tuple(r) for r in weather.publish_current_docs(weather.current_docs_state(docs)).collect())
     assert got == want
+
+
+def test_soil_means_with_hours_in_any_order(spark):
+    days = ["2020-01-01", "2020-01-02", None]
+    hours = [f"{day}T{h:02d}:00" for day in days[:2] for h in range(24)]
+    values = [float(h) if h % 5 else None for h in range(48)]
+    want = [sum(v for v in values[i:i + 24] if v is not None) / sum(v is not None for v in values[i:i + 24]) for i in (0, 24)]
+    t0 = datetime.datetime(2020, 2, 1)
+    rows = [
+        _doc(1, "ordered", t0, days[:2], [1.0] * 2, [1.0] * 2, hourly=(hours, values)),
+        _doc(2, "reversed", t0, days, [1.0] * 3, [1.0] * 3, hourly=(hours[::-1], values[::-1])),
+        _doc(3, "day twice", t0, [days[0], days[0]], [1.0] * 2, [1.0] * 2, hourly=([f"{days[0]}T00:00"] * 48, values)),
+        _doc(4, "unequal", t0, days[:1], [1.0], [1.0], hourly=(hours, values[:5])),
+        _doc(5, "no readings", t0, days[:1], [1.0], [1.0], hourly=(hours[:24], [None] * 24)),
+    ]
+    found = weather.landed_daily_rows(spark.createDataFrame(rows, DOC_SCHEMA)).orderBy("doc_id", "pos").collect()
+    whole = sum(v for v in values if v is not None) / sum(v is not None for v in values)
+    got = [r["soil_moisture_0_to_7cm"] for r in found]
+    assert got == pytest.approx([*want, *want, None, whole, whole, None, None])
+
+
+def test_a_good_landing_takes_its_file_out_of_quarantine(spark, tmp_path, docs):
+    from riskpanel.streaming import jobs
+    from riskpanel.streaming.state import VersionedState
+
+    st = VersionedState(spark, str(tmp_path / "state"))
+    good = _doc(9, "f2", datetime.datetime(2020, 3, 1), ["2020-01-03"], [7.0], [1.0])
+    for batch_id, batch in enumerate([docs.where("doc_id = 1"), docs.where("doc_id = 4"), docs.where("doc_id in (2, 3)")]):
+        jobs.weather_batch_update(st, batch, batch_id)
+    assert [r["item"] for r in jobs.weather_tables(st)[1].collect()] == ["3"]
+    for batch_id in (3, 3, 4):  # batch 3 is replayed, and an empty batch follows
+        jobs.weather_batch_update(st, spark.createDataFrame([good], DOC_SCHEMA).where(f"{batch_id} = 3"), batch_id)
+    monthly, rejected = jobs.weather_tables(st)
+    assert rejected.isEmpty()
+    assert {r["bulan"]: r["precipitation_sum_mm"] for r in monthly.collect()} == {1: 67.0, 2: 0.0}
