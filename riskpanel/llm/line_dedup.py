@@ -10,16 +10,14 @@ from riskpanel.llm.near_texts import near_texts
 from riskpanel.llm.shingles import character_shingles
 from riskpanel.session import materialize
 
-LINE_CHARS = 40
 
-
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, least: int = LINE_CHARS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Removes lines whose like stands in an earlier document or earlier in the same one.
 
     Lines are alike if their sets of 8-character shingles, in lower case and without
     spaces around them, have a Jaccard similarity of ``threshold`` or more; of all lines connected so,
-    the one of the smallest ``key`` and line number stays.  Lines of fewer than ``least``
-    characters always stay, as short lines recur in independent texts.
+    the one of the smallest ``key`` and line number stays.  A line of up to 8 characters is one
+    shingle, so it is like equal ones only.  Blank lines always stay.
 
     Returns ``docs`` with ``text`` cleaned and ``n_removed``, the number of lines taken
     out.  A document may end up empty but stays a row.  Null texts and rows without a key
@@ -27,7 +25,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, l
     """
     plain = F.lower(F.trim("line"))
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-    lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where(F.length("text") >= least)
+    lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where("text != ''")
     found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")
     groups = found.groupBy("component").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     removed = found.join(groups, "component").where("id > first").groupBy("id.doc").agg(F.collect_set("id.place").alias("places"))

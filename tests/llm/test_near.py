@@ -74,11 +74,16 @@ def test_lines_alike_stay_once(spark):
     found = dedup_lines(docs)
     assert found.columns == ["doc_id", "text", "places", "id", "n_removed"]
     assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {
-        1: (rows[0][1], 0), 2: ("intro\nshort", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (one, 0), 6: ("", 2),
+        1: (rows[0][1], 0), 2: ("intro", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (one, 0), 6: ("", 2),
     }
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_stay_once(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\nab\n\nabc"), (2, "own\nall rights reserved.\n\nab")], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(docs).collect()} == {1: ("All rights reserved.\nab\n\nabc", 0), 2: ("own\n", 2)}
+
+
 def test_shingles_are_those_of_each_text():
     texts = ["a b c d e f", "", "a b", "A, b! c d e"]
     hashes, bounds, digests = word_shingles(pa.array(texts))
