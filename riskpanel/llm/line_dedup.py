@@ -10,12 +10,15 @@ from riskpanel.llm.near_texts import near_texts
 from riskpanel.llm.shingles import character_shingles
 from riskpanel.session import materialize
 
+# White space other than a single space.
+SPACING = r"[\s\u00A0]{2,}|[\t\x0B\f\r\u00A0]"
+
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Removes lines whose like stands in an earlier document or earlier in the same one.
 
-    Lines are alike if their sets of 8-character shingles, in lower case and without
-    spaces around them, have a Jaccard similarity of ``threshold`` or more; of all lines connected so,
+    Lines are alike if their sets of 8-character shingles, in lower case and with single
+    spaces, have a Jaccard similarity of ``threshold`` or more; of all lines connected so,
     the one of the smallest ``key`` and line number stays.  A line of up to 8 characters is one
     shingle, so it is like equal ones only.  Blank lines always stay.
 
@@ -23,7 +26,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, k
     out.  A document may end up empty but stays a row.  Null texts and rows without a key
     stay as they are; rows of equal key are taken as one document.
     """
-    plain = F.lower(F.trim("line"))
+    plain = F.lower(F.trim(F.regexp_replace("line", SPACING, " ")))
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where("text != ''")
     found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")

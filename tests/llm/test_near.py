@@ -84,6 +84,12 @@ def test_short_lines_stay_once(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(docs).collect()} == {1: ("All rights reserved.\nab\n\nabc", 0), 2: ("own\n", 2)}
 
 
+def test_white_space_within_lines_does_not_count(spark):
+    line = "a line of short words that was made up to be set with odd gaps in it"
+    docs = spark.createDataFrame([(1, line), (2, line.replace(" ", "  ")), (3, line.replace(" ", "\t") + "\r"), (4, line.replace(" ", " \u00a0"))], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(docs).collect()} == {1: (line, 0), 2: ("", 1), 3: ("", 1), 4: ("", 1)}
+
+
 def test_shingles_are_those_of_each_text():
     texts = ["a b c d e f", "", "a b", "A, b! c d e"]
     hashes, bounds, digests = word_shingles(pa.array(texts))
