@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpanel.llm.byte_pairs import encode_round_trip
@@ -119,9 +119,13 @@ def line_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def similarity_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document, that of the smallest id, of each group of near-duplicates."""
-    copies = ngram_join(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document, that of the smallest id, of each group of near-duplicates, also where rows repeat an id."""
+    own, copy = free_name("own", docs), free_name("copy", docs)
+    named = docs.withColumn(own, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")))
+    copies = ngram_join(named, key=own).where(F.col(own) != F.col("class_id")).select(own)
+    rest = named.join(copies, own, "left_anti")
+    # What is left of a group has one id and one text; of rows that repeat both, any one stays.
+    return rest.withColumn(copy, F.row_number().over(Window.partitionBy(own).orderBy(F.lit(0)))).where(F.col(copy) == 1).select(docs.columns)
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

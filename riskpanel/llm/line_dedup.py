@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.llm.frames import free_name
@@ -14,6 +14,11 @@ from riskpanel.session import materialize
 SPACING = r"[\s\u00A0]{2,}|[\t\x0B\f\r\u00A0]"
 
 
+def plain(line: Column) -> Column:
+    """What is compared of a line."""
+    return F.lower(F.trim(F.regexp_replace(line, SPACING, " ")))
+
+
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Removes lines whose like stands in an earlier document or earlier in the same one.
 
@@ -24,20 +29,28 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, k
 
     Returns ``docs`` with ``text`` cleaned and ``n_removed``, the number of lines taken
     out.  A document may end up empty but stays a row.  Null texts and rows without a key
-    stay as they are; rows of equal key are taken as one document.
+    stay as they are.  Rows that repeat a key are documents of their own, in the order of
+    their texts' hashes; of rows that repeat the text too, one keeps its lines.
     """
-    plain = F.lower(F.trim(F.regexp_replace("line", SPACING, " ")))
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-    lines = lines.select(F.struct("doc", "place").alias("id"), plain.alias("text")).where("text != ''")
+    # Key and text hash name a row's text whatever order the rows are read in.
+    digest = F.xxhash64(text)
+    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), digest.alias("digest"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
+    lines = lines.select(F.struct("doc", "digest", "place").alias("id"), plain(F.col("line")).alias("text")).where("text != ''")
     found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")
     groups = found.groupBy("component").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    removed = found.join(groups, "component").where("id > first").groupBy("id.doc").agg(F.collect_set("id.place").alias("places"))
+    removed = found.join(groups, "component").where("id > first").groupBy("id.doc", "id.digest").agg(F.collect_set("id.place").alias("places"))
     removed = materialize(removed, "removed-lines")
 
-    own, gone, parts = free_name("doc", docs), free_name("places", docs), free_name("parts", docs)
-    rows = docs.drop("n_removed").join(removed.withColumnsRenamed({"doc": own, "places": gone}), F.col(key) == F.col(own), "left")
+    own, mark, gone, parts, copy = (free_name(c, docs) for c in ("doc", "digest", "places", "parts", "copy"))
+    rows = docs.drop("n_removed").withColumn(mark, digest)
+    rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key, mark).orderBy(F.lit(0))))
+    again = F.col(key).isNotNull() & (F.col(copy) > 1)
+    removed = removed.select(F.col("doc").alias(own), F.col("digest").alias("_" + mark), F.col("places").alias(gone))
+    rows = rows.join(removed, (F.col(key) == F.col(own)) & (F.col(mark) == F.col("_" + mark)), "left")
     # A column of its own, as an expression within transform() would split the text anew for each line.
-    rows = rows.withColumn(parts, F.when(F.col(gone).isNotNull(), F.split(F.col(text), "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone))
-    cleaned = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
-    return rows.withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(cleaned), "n_removed": F.coalesce(F.size(gone), F.lit(0))}).drop(own, gone, parts)
+    rows = rows.withColumn(parts, F.when(F.col(gone).isNotNull() | again, F.split(F.col(text), "\n")))
+    places = F.sequence(F.lit(0), F.size(parts) - 1)
+    rows = rows.withColumn(gone, F.when(again, F.filter(places, lambda i: plain(F.get(parts, i)) != "")).otherwise(F.col(gone)))
+    cleaned = F.array_join(F.transform(F.array_except(places, F.col(gone)), lambda i: F.get(parts, i)), "\n")
+    rows = rows.withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(cleaned), "n_removed": F.coalesce(F.size(gone), F.lit(0))})
+    return rows.drop(own, mark, "_" + mark, gone, parts, copy)

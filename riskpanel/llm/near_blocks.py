@@ -70,7 +70,7 @@ def count_links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> Dat
 def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Turns candidate links between contents into exact groups and counts.
 
-    ``members`` has each row's ``id`` and ``content`` (a number that equal rows share),
+    ``members`` has each row's ``id`` (the same only for equal rows) and ``content`` (a number that equal rows share),
     ``links`` pairs of contents ``a`` and ``b`` that may be alike, and ``payload`` what
     ``alike`` compares, by ``id``.  All pairs within a connected cluster of candidates are
     compared, so a pair that no candidate link names still counts if its cluster holds both.

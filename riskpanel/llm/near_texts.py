@@ -45,7 +45,7 @@ def jaccard_links(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> n
 
 
 def near_texts(rows: DataFrame, shingles: Shingler, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Groups rows (``id``, ``text``) by the similarity of their texts' shingle sets.
+    """Groups rows (``id``, ``text``) by the similarity of their texts' shingle sets; rows of one ``id`` have one text.
 
     Returns one row for each row given: ``id``, ``content`` (equal for equal texts),
     ``component`` (equal for all texts connected by pairs of ``threshold`` or more) and

@@ -21,7 +21,8 @@ def ngram_join(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall:
     repeat a key are documents of their own in the counts.  Pairs at the threshold are
     found with chance ``recall``, more similar ones with a higher one.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    # The text's hash tells rows apart that repeat a key with another text.
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("id"), F.col(text).alias("text"))
     found = near_texts(rows, partial(word_shingles, size=words), threshold, recall)
-    classes = found.groupBy("component").agg(F.min("id").alias("class_id"))
-    return found.join(classes, "component").select(F.col("id").alias(key), "class_id", "n_links")
+    classes = found.groupBy("component").agg(F.min("id.key").alias("class_id"))
+    return found.join(classes, "component").select(F.col("id.key").alias(key), "class_id", "n_links")

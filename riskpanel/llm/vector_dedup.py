@@ -73,7 +73,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce((F.size("vector") == (longest or 0)) & ~bad & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("usable", usable)
-    sound = rows.where("usable").select("id", "vector", F.xxhash64("vector").alias("content"))
+    content = F.xxhash64("vector")
+    # The content tells rows apart that repeat a key with another vector.
+    sound = rows.where("usable").select(F.struct("id", content.alias("content")).alias("id"), "vector", content.alias("content"))
     passes = pass_count(count, threshold, recall)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     ordered = placed.repartitionByRange("pass", "code", "content").sortWithinPartitions("pass", "code", "content")
     links = materialize(ordered.mapInArrow(compare, "a long, b long"), "vector-links")
     found = verified_groups(sound.select("id", "content"), links, sound.select("id", "vector"), alike)
-    lowest = found.groupBy("component").agg(F.min("id").alias("component_id"))
-    linked = found.join(lowest, "component").select("id", "n_links", "component_id")
+    lowest = found.groupBy("component").agg(F.min("id.id").alias("component_id"))
+    linked = found.join(lowest, "component").select("id.id", "n_links", "component_id")
     rest = rows.where(~F.col("usable")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.unionByName(rest).select(F.col("id").cast(kind).alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

@@ -90,6 +90,18 @@ def test_white_space_within_lines_does_not_count(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(docs).collect()} == {1: (line, 0), 2: ("", 1), 3: ("", 1), 4: ("", 1)}
 
 
+def test_rows_that_repeat_a_key_are_documents_of_their_own(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(12)) for w in ("one", "other", "third"))
+    docs = spark.createDataFrame([(1, f"{one}\n\n{other}")] * 3 + [(2, f"{third}\n{one}"), (2, "quite another text")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text, r.n_removed) for r in dedup_lines(docs).collect())
+    assert found == [(1, "", 2), (1, "", 2), (1, f"{one}\n\n{other}", 0), (2, "quite another text", 0), (2, third, 1)]
+    docs = spark.createDataFrame([(5, one), (5, other), (6, f"{one} more"), (7, f"{other} more")], "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join(docs).collect())) == [(5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1)]
+    vectors = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0])]
+    found = near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
 def test_shingles_are_those_of_each_text():
     texts = ["a b c d e f", "", "a b", "A, b! c d e"]
     hashes, bounds, digests = word_shingles(pa.array(texts))

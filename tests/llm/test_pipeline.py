@@ -21,5 +21,8 @@ def test_stages_take_odd_tables(spark):
     rows = [(1, clean, None, None, 5), (2, clean, "en", "s", None), (3, None, "en", "s", 0), (4, "", None, None, 0), (2, clean, "en", "s", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert {r.doc_id for r in corpus_pipeline.STAGES[2][1](spark, docs, "").collect()} == {1, 3}
+    other = "Something else was written here, and no other row says anything like it at all."
+    docs = spark.createDataFrame([rows[0], rows[0], (2, clean, "en", "s", 1), (2, other, "en", "s", 1)], docs.schema)
+    assert sorted((r.doc_id, r.text) for r in corpus_pipeline.STAGES[2][1](spark, docs, "").collect()) == [(1, clean), (2, other)]
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, docs.limit(0), "").count() == 0
