@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,12 @@ from riskpanel.llm.near_blocks import verified_groups
 from riskpanel.session import materialize
 
 BITS = 48
-WINDOW = 64
+WINDOW = 512
+PROBES = 2_000
 
 
 def pass_count(rows: int, threshold: float, recall: float, window: int = WINDOW) -> int:
-    """Passes after which a pair at the threshold has been in one window with chance ``recall``.
+    """Passes after which a pair at the threshold has been in one window with chance ``recall``, if rows are evenly spread.
 
     Rows that agree in the first log2(rows / window) bits fit a window, and each
     random hyperplane leaves a pair on one side with chance 1 - angle / pi.
@@ -34,19 +35,38 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def window_roots(units: np.ndarray, threshold: float, window: int = WINDOW) -> np.ndarray:
-    """Lowest row that each row is connected to by pairs at most ``window`` rows apart with this cosine."""
-    roots, linked = np.arange(len(units)), []
-    for step in range(1, min(window, len(units) - 1) + 1):
-        pairs = np.flatnonzero(np.einsum("ij,ij->i", units[:-step], units[step:]) >= threshold)
-        if len(pairs):
-            linked.append((pairs, pairs + step))
+def partners(units: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row a vector in a random direction from it, at this cosine."""
+    away = np.random.default_rng(20240302).standard_normal(units.shape)
+    away -= (away * units).sum(axis=1, keepdims=True) * units
+    return threshold * units + sqrt(max(1 - threshold**2, 0)) * away / np.sqrt((away * away).sum(axis=1, keepdims=True))
+
+
+def by_crowding(units: np.ndarray, near: int = 10) -> np.ndarray:
+    """Order of the rows from the loneliest to the most crowded, by the cosine to their tenth nearest."""
+    place = max(len(units) - near, 0)
+    return np.argsort(np.partition(units @ units.T, place, axis=1)[:, place])
+
+
+def window_pairs(units: np.ndarray, threshold: float, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows with this cosine, all of those at most ``window`` rows apart among them."""
+    ones, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lo in range(0, len(units), window):
+        alike = units[lo : lo + 2 * window] @ units[lo : lo + window].T >= threshold
+        later, earlier = np.nonzero(np.tril(alike, -1))
+        ones.append(earlier + lo)
+        others.append(later + lo)
+    return np.concatenate(ones), np.concatenate(others)
+
+
+def lowest_rows(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Lowest row that each of ``count`` rows is connected to by these pairs."""
+    roots = np.arange(count)
     while True:
         before = roots.copy()
-        for one, other in linked:
-            low = np.minimum(roots[one], roots[other])
-            roots[one] = low
-            roots[other] = np.minimum(roots[other], low)
+        low = np.minimum(roots[ones], roots[others])
+        np.minimum.at(roots, ones, low)
+        np.minimum.at(roots, others, low)
         roots = roots[roots]
         if (roots == before).all():
             return roots
@@ -63,8 +83,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     Each pass sorts all vectors by the signs of their products with its own random
     directions, one after the other, and compares each with the next few in that
     order.  The links of all passes are united, and all pairs within a connected group are
-    then compared, so a group of any density is counted in full.  Windows end at the
-    borders of partitions; another pass puts those borders elsewhere.
+    then compared, so a group of any density is counted in full.
+
+    How many passes that takes depends on how crowded the vectors lie.  So two
+    thousand of them get a made-up partner at the threshold, which is sorted with the rest but
+    links with nothing.  Passes are added until the share ``recall`` has met its partner in each
+    quarter of them, from the most crowded to the loneliest.
     """
     kind = vectors.schema[key].dataType.simpleString()
     values = F.col(vector).cast("array<double>")
@@ -78,37 +102,65 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     sound = rows.where("usable").select(F.struct("id", content.alias("content")).alias("id"), "vector", content.alias("content"))
     passes = pass_count(count, threshold, recall)
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = np.random.default_rng(20240301).standard_normal((longest, passes * BITS))
-        weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                signs = (unit_rows(batch.column("vector")) @ directions > 0).reshape(batch.num_rows, passes, BITS)
-                codes = pa.array((signs @ weights).ravel())
-                bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * passes)
-                yield pa.RecordBatch.from_arrays([batch.column("content"), batch.column("vector"), pa.ListArray.from_arrays(bounds, codes)], ["content", "vector", "codes"])
+    def projector(start: int, passes: int):
+        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            directions = np.random.default_rng([20240301, start]).standard_normal((longest, passes * BITS))
+            weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
+            for batch in batches:
+                if batch.num_rows:
+                    signs = (unit_rows(batch.column("vector")) @ directions > 0).reshape(batch.num_rows, passes, BITS)
+                    codes = pa.array((signs @ weights).ravel())
+                    bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * passes)
+                    columns = [*(batch.column(c) for c in ("content", "vector", "probe")), pa.ListArray.from_arrays(bounds, codes)]
+                    yield pa.RecordBatch.from_arrays(columns, ["content", "vector", "probe", "codes"])
+
+        return project
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between contents, and a row without ``b`` for each content that met its made-up partner."""
         held = None
         for batch in batches:
             if batch.num_rows:
-                number, content, units = batch.column("pass").to_numpy(), batch.column("content").to_numpy(), unit_rows(batch.column("vector"))
+                rows = batch.column("content").to_numpy(), batch.column("probe").to_numpy(zero_copy_only=False), unit_rows(batch.column("vector"))
                 if held is not None:
-                    number, content, units = (np.concatenate(both) for both in zip(held, (number, content, units)))
-                roots = window_roots(units, threshold)
+                    rows = tuple(np.concatenate(both) for both in zip(held, rows))
+                content, probe, units = rows
+                held = tuple(column[-WINDOW:] for column in rows)
+                ones, others = window_pairs(units, threshold - 1e-9)
+                met = content[ones[content[ones] == content[others]]]
+                real = ~(probe[ones] | probe[others])
+                roots = lowest_rows(len(units), ones[real], others[real])
                 own = roots != np.arange(len(roots))
-                held = number[-WINDOW:], content[-WINDOW:], units[-WINDOW:]
-                yield pa.RecordBatch.from_arrays([pa.array(content[own]), pa.array(content[roots[own]])], ["a", "b"])
+                ends = pa.concat_arrays([pa.array(content[roots[own]]), pa.nulls(len(met), pa.int64())])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([content[own], met])), ends], ["a", "b"])
 
     def alike(table: pa.Table) -> np.ndarray:
         units = unit_rows(table["vector"].combine_chunks())
         return units @ units.T >= threshold
 
-    projected = sound.dropDuplicates(["content"]).mapInArrow(project, "content long, vector array<double>, codes array<long>")
-    placed = projected.select("content", "vector", F.posexplode("codes").alias("pass", "code"))
-    # The content breaks ties, so that a crowd of almost equal vectors can be split.
-    ordered = placed.repartitionByRange("pass", "code", "content").sortWithinPartitions("pass", "code", "content")
-    links = materialize(ordered.mapInArrow(compare, "a long, b long"), "vector-links")
+    distinct = sound.select("content", "vector").dropDuplicates(["content"])
+    # Contents are hashes, so the lowest are an even sample.
+    sample = distinct.orderBy("content").limit(PROBES if (longest or 0) > 1 else 0).toArrow()
+    entries = distinct.withColumn("probe", F.lit(False))
+    quarters = []
+    if sample.num_rows:
+        units = unit_rows(sample["vector"].combine_chunks())
+        quarters = np.array_split(sample["content"].to_numpy()[by_crowding(units)], 4)
+        made = partners(units, threshold)
+        probes = pa.table({"content": sample["content"], "vector": pa.array(list(made), pa.list_(pa.float64()))})
+        entries = entries.unionByName(vectors.sparkSession.createDataFrame(probes).withColumn("probe", F.lit(True)))
+    links, done = None, 0
+    while True:
+        projected = entries.mapInArrow(projector(done, passes), "content long, vector array<double>, probe boolean, codes array<long>")
+        placed = projected.select("content", "vector", "probe", F.posexplode("codes").alias("pass", "code"))
+        # The content breaks ties, so that a crowd of almost equal vectors can be split.
+        ordered = placed.repartitionByRange("pass", "code", "content").sortWithinPartitions("pass", "code", "content")
+        found = materialize(ordered.mapInArrow(compare, "a long, b long"), "vector-links")
+        links, done = found if links is None else links.unionByName(found), done + passes
+        met = links.where("b is null").select("a").distinct().toArrow()["a"].to_numpy()
+        if all(np.isin(quarter, met).sum() >= int(recall * len(quarter)) for quarter in quarters):
+            break
+        passes = done
     found = verified_groups(sound.select("id", "content"), links, sound.select("id", "vector"), alike)
     lowest = found.groupBy("component").agg(F.min("id.id").alias("component_id"))
     linked = found.join(lowest, "component").select("id.id", "n_links", "component_id")

@@ -133,5 +133,20 @@ def test_vectors_match_a_comparison_of_all_pairs(spark, rows):
     assert all(found[rows + i].n_links == 0 and found[rows + i].kept for i in range(len(odd)))
 
 
+def test_pairs_within_a_crowd_are_found(spark):
+    draw = np.random.default_rng(6)
+    points = draw.standard_normal((12_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[:4_000] = 0.9**0.5 * points[-1] + 0.1**0.5 * points[:4_000]  # a third lies around one centre, at cosine 0.9 to each other
+    base = points[:6_000:5]
+    away = draw.standard_normal(base.shape)
+    away -= (away * base).sum(axis=1, keepdims=True) / (base * base).sum(axis=1, keepdims=True) * base
+    near = 0.955 * base / np.linalg.norm(base, axis=1, keepdims=True) + (1 - 0.955**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+    table = pa.table({"vec_id": np.arange(13_200), "embedding": pa.array(list(np.concatenate([points, near])))})
+    found = {r.vec_id: r.component_id for r in near_vectors(spark.createDataFrame(table)).collect()}
+    assert len(found) == 13_200
+    assert np.mean([found[5 * i] == found[12_000 + i] for i in range(1_200)]) >= 0.98
+
+
 def test_passes_grow_with_the_table():
     assert pass_count(10, 0.95, 0.99) == 1 < pass_count(10_000, 0.95, 0.99) < pass_count(10**9, 0.95, 0.99) < 100
