@@ -19,6 +19,7 @@ from riskpanel.llm.main_text import extract_main_text
 from riskpanel.llm.merkle import fingerprint_edits
 from riskpanel.llm.ngram_join import ngram_join
 from riskpanel.llm.packing import pack_documents
+from riskpanel.llm.pitman_yor import language_model_scores
 from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.token_counts import count_tokens
 from riskpanel.llm.token_files import read_token_files, token_index, write_token_files
@@ -131,3 +132,10 @@ def similarity_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def pack_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Packs the documents into training sequences of 2048 tokens; one row for each piece, with its ids."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = language_model_scores(table(spark, tables, "documents"), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
