@@ -6,4 +6,4 @@ region-by-year panel with derived features, quality reports, profiles and
 k-means vulnerability tiers.  Every operator is a lazy ``DataFrame`` transform.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

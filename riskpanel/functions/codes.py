@@ -14,25 +14,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits with an optional sign, point and exponent.  A cast alone would also take texts such as 3201D.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _numeric_text(c: Column | str) -> Column:
+    """Trimmed text of a number, null for any other text."""
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(NUMBER), text)
+
+
 def _number(c: Column | str) -> Column:
     """Trimmed text or number read as a finite double; null when unreadable."""
-    d = F.trim(_col(c).cast("string")).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < float("inf")), d)
+    d = _numeric_text(c).try_cast("double")
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
     """Text or number as an integer: exact where it is written as one, else cut toward zero; null when unreadable or too large."""
-    return F.coalesce(F.trim(_col(c).cast("string")).try_cast(type_name), _number(c).try_cast(type_name))
+    return F.coalesce(_numeric_text(c).try_cast(type_name), _number(c).try_cast(type_name))
 
 
 def normalize_code(c: Column | str) -> Column:
     """Region code as text: read as a number, truncated toward zero, zero-padded to 4.
 
     ``'3201'``, ``3201``, ``'3201.0'`` and ``' 3201'`` all give ``'3201'``; ``7`` gives
-    ``'0007'``; a longer code is never shortened.  Unreadable or null input gives null.
+    ``'0007'``; a longer code is never shortened, however many digits it has.  Null input and
+    text that isn't a number, such as ``'3201D'``, give null.
     """
     n = whole_number(c)
-    return F.when(n.isNotNull(), F.format_string("%04d", n))
+    long = F.nullif(F.regexp_extract(_numeric_text(c), r"^\+?0*([1-9][0-9]{18,})(\.[0-9]*)?$", 1), F.lit(""))
+    return F.when(n.isNotNull(), F.format_string("%04d", n)).otherwise(long)
 
 
 def dotted_code(c: Column | str) -> Column:

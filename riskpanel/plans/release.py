@@ -24,11 +24,11 @@ CSV_READ = CSV_FORMAT | {"nullValue": "\0", "emptyValue": ""}
 
 
 def write_release_file(df: DataFrame, path: str, order: list) -> DataFrame:
-    """Writes a table of regions and periods as one ordered CSV file and returns it as read back.
+    """Writes a table as CSV files that are in order, one after the other as well as within, and returns it as read back.
 
-    One file is enough, as these tables grow with regions and months, not with the facts.
+    Spark deals ranges of the order columns to the files, so a small table fills one and a large one has many writers.
     """
-    df.repartition(1).sortWithinPartitions(*order).write.options(**CSV_WRITE).csv(path)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**CSV_WRITE).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**CSV_READ).csv(path)
 
 

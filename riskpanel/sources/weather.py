@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from riskpanel import presets
 from riskpanel.functions.codes import slugify
+from riskpanel.session import materialize
+from riskpanel.sources.files import attach_provenance
 
 REJECT_UNEQUAL_DAILY = "unequal_daily_arrays"
 
@@ -30,44 +32,24 @@ def current_doc_ids(docs: DataFrame) -> DataFrame:
         _latest(F.col("doc_id")).alias("doc_id"))
 
 
-def current_docs_state(landings: DataFrame) -> DataFrame:
-    """Mergeable per-file state of a batch of landings: current landing, first landing, count.
-
-    Every part is a partial aggregate (max-by, min, count), so a file landing many
-    times never gathers its landings in one place.
-    """
+def landings(docs: DataFrame) -> DataFrame:
+    """One light row for each landed document."""
     meta = F.col("metadata_wilayah")
-    return landings.select(
-        "file_name", "doc_id", "landed_at",
-        meta["kode_kemendagri"].alias("kode_kemendagri"),
-        meta["point_id"].alias("point_id"),
-        F.try_to_date(meta["periode_start"]).alias("periode_start"),
-    ).groupBy("file_name").agg(
-        _latest(F.struct("doc_id", "landed_at", "kode_kemendagri", "point_id", "periode_start")).alias("cur"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.count(F.lit(1)).alias("landings"),
-    ).select(
-        "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landings",
-        "cur.kode_kemendagri", "cur.point_id", "cur.periode_start",
-    )
+    return docs.select(
+        "file_name", "doc_id", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), meta["kode_kemendagri"].alias("kode_kemendagri"),
+        meta["point_id"].alias("point_id"), F.try_to_date(meta["periode_start"]).alias("periode_start"))
 
 
-def merge_current_docs(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """Upsert of a batch's per-file state into the table by the latest-landing rule.
+def merged_docs(landed: DataFrame) -> DataFrame:
+    """One row per file name: its current landing, when it first landed, and how often.
 
-    The result does not depend on the order or grouping of batches.  Each batch
-    must be merged once; the streaming job guarantees that by merging every batch
-    into the state committed before it.
+    The aggregates are partial ones (max-by, min, count), so a file landing many
+    times never gathers its landings in one place, and their order doesn't matter.
     """
-    return merged_docs(state.unionByName(batch_state))
-
-
-def merged_docs(states: DataFrame) -> DataFrame:
-    """One row per file name from the per-file states of any number of batches."""
-    return states.groupBy("file_name").agg(
+    return landed.groupBy("file_name").agg(
         _latest(F.struct("doc_id", "landed_at", "kode_kemendagri", "point_id", "periode_start")).alias("cur"),
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.sum("landings").alias("landings"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.count(F.lit(1)).alias("landings"),
     ).select(
         "file_name", "cur.doc_id", "cur.landed_at", "first_landed_at", "landings",
         "cur.kode_kemendagri", "cur.point_id", "cur.periode_start",
@@ -85,8 +67,13 @@ def publish_current_docs(state: DataFrame) -> DataFrame:
 
 
 def current_docs(docs: DataFrame) -> DataFrame:
-    """Full current documents (arrays included) by a semi-join on the current doc_ids."""
-    return docs.join(current_doc_ids(docs).select("doc_id"), "doc_id", "left_semi")
+    """Full current documents: all but those that a later landing of their file replaced.
+
+    Few are ever replaced, so their ids, written once and therefore of known size, go to
+    the documents, and the arrays stay where they are read.  Only if the ids outgrow Spark's broadcast limit are documents shuffled.
+    """
+    ids = docs.select("doc_id").join(current_doc_ids(docs).select("doc_id"), "doc_id", "left_anti")
+    return docs.join(materialize(ids, "replaced-documents"), "doc_id", "left_anti")
 
 
 def daily_arrays_equal(docs_daily: str = "daily") -> Column:
@@ -152,7 +139,7 @@ def landed_daily_rows(docs: DataFrame) -> DataFrame:
     """The rows of :func:`daily_rows` with ``landed_at`` of their document and ``pos``, their place in it."""
     measures = [*presets.DAILY_VARIABLES, *presets.HOURLY_VARIABLES]
     hourly = F.when(hourly_usable(), F.col("hourly"))
-    compact = docs.where(daily_arrays_equal()).select(
+    compact = current_docs(docs).where(daily_arrays_equal()).select(
         "doc_id", "landed_at",
         F.col("metadata_wilayah.point_id").alias("point_id"),
         F.col("metadata_wilayah.kode_kemendagri").alias("kode_kemendagri"),
@@ -161,10 +148,8 @@ def landed_daily_rows(docs: DataFrame) -> DataFrame:
         F.transform(hourly["time"], lambda t: F.substring(t, 1, 10)).alias("stamps"),
         hourly["soil_moisture_0_to_7cm"].cast("array<double>").alias("readings"),
     ).withColumn("soil_moisture_0_to_7cm", soil_means("time", "stamps", "readings"))
-    # An inner join, as Spark would move a semi-join below the means, where documents still hold their hours.
-    current = compact.drop("stamps", "readings").join(current_doc_ids(docs).select("doc_id"), "doc_id")
     zipped = F.arrays_zip(*[F.col(c).alias(c) for c in ["time", *measures]])
-    days = current.select("doc_id", "landed_at", "point_id", "kode_kemendagri", "nama_clean", F.posexplode(zipped).alias("pos", "values"))
+    days = compact.select("doc_id", "landed_at", "point_id", "kode_kemendagri", "nama_clean", F.posexplode(zipped).alias("pos", "values"))
     return days.select(
         "doc_id", "landed_at", "pos", "point_id", "kode_kemendagri", "nama_clean",
         F.try_to_date("values.time").alias("tanggal"),
@@ -213,18 +198,33 @@ def series_documents(series: DataFrame, docs: DataFrame) -> DataFrame:
     return series.join(docs.select("doc_id", "metadata_wilayah"), "doc_id").select("point_id", daily.alias("daily"), period.alias("metadata_wilayah"))
 
 
+def rebuild_provenance(docs: DataFrame, points: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with a provenance block built anew from their grid point and its region, and those that can't have one.
+
+    Point and period stay as the document states them.  The second table has ``file_name``, ``doc_id`` and the ``reason``:
+    ``unknown_point`` or ``unknown_region``.
+    """
+    old = F.col("metadata_wilayah").alias("old")
+    payloads = docs.withColumn("point_id", F.col("metadata_wilayah.point_id")).select("*", old)
+    nothing = F.lit(None).cast("date")
+    built = attach_provenance(payloads, points, regions, nothing, nothing)
+    new = F.col("metadata_wilayah").withField("periode_start", F.col("old.periode_start")).withField("periode_end", F.col("old.periode_end"))
+    built = built.withColumn("metadata_wilayah", new)
+    reason = F.when(F.col("metadata_wilayah.kode_kemendagri").isNull(), "unknown_point").when(F.col("metadata_wilayah.nama_clean").isNull(), "unknown_region")
+    return built.where(reason.isNull()).select(docs.columns), built.where(reason.isNotNull()).select("file_name", "doc_id", reason.alias("reason"))
+
+
 def rain_by_point_day(docs: DataFrame) -> DataFrame:
     """One row per grid point and date of the accepted current documents, with region and rain.
 
     Where several documents give a date, that of the latest landing counts (ties: larger
     ``doc_id``), and within a document the later element.
     """
-    current = current_doc_ids(docs).select("doc_id")
-    days = docs.where(daily_arrays_equal()).select(
+    days = current_docs(docs).where(daily_arrays_equal()).select(
         "doc_id", "landed_at", F.col("metadata_wilayah.point_id").alias("point_id"),
         F.col("metadata_wilayah.kode_kemendagri").alias("kode_kemendagri"),
         F.posexplode(F.arrays_zip(F.col("daily.time").alias("time"), F.col("daily.precipitation_sum").alias("rain"))),
-    ).withColumn("tanggal", F.try_to_date("col.time")).join(current, "doc_id", "left_semi")
+    ).withColumn("tanggal", F.try_to_date("col.time"))
     days = days.where("point_id is not null and kode_kemendagri is not null and tanggal is not null")
     latest = F.max_by(F.struct("kode_kemendagri", F.col("col.rain").cast("double").alias("precipitation_sum")),
                       F.struct("landed_at", "doc_id", "pos"))

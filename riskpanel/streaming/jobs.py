@@ -1,29 +1,41 @@
 """Structured Streaming jobs that keep the monthly weather and annual flood tables current.
 
-Both read their landed table as a file stream and add to a lasting state in ``foreachBatch``:
-only the new micro-batch is parsed (the expensive part: JSON pages, weather
-arrays), and what it writes follows its own size, not the history's (see
-:mod:`riskpanel.streaming.state`).  Readers merge the state's few parts.  After the
+Both read their landed table as a file stream.  ``foreachBatch`` parses only the new rows (the expensive
+part: JSON pages, weather arrays) and appends what it found to plain Parquet tables, one row for each landed
+document, document and month, or page.  A batch that is replayed after a failure appends the same rows again, and
+readers take one of equal keys, so a replay changes nothing.  Readers merge the rows by grouping; after the
 whole input has been consumed the published table equals the batch job over the full table.
 
-* Weather: the state keeps the current landing per file name and, per
-  document, its monthly partial aggregates.  Partials count while their document is the
-  current one, so a re-landed file replaces its own, however late it lands.
-* Floods: the state keeps every landed page's summary and records.  Kept pages and
-  rejected sources are derived from all pages seen, so a later short or error page
+* Weather: a document's monthly partial aggregates count while it is the current landing of its file, so a
+  re-landed file replaces its own, however late it lands.
+* Floods: kept pages and rejected sources are derived from all pages seen, so a later short or error page
   can shorten a source or reject it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel import presets
+from riskpanel import __version__, presets
 from riskpanel.functions.measures import nonneg_sum, rate_null_if_zero
 from riskpanel.operators import rollup
+from riskpanel.session import checkpoint_dir
 from riskpanel.sources import flood_api, tables, weather
-from riskpanel.streaming.state import VersionedState, state_root
+
+
+def job_folder(spark: SparkSession, job: str, source_path: str) -> str:
+    """Folder for what a job has read of one landed table, under the shared folder.
+
+    A table that gains files keeps its folder over restarts.  One that was replaced
+    under the same path has another earliest file, and so a folder of its own.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+    first = files.agg(F.min(F.struct("modificationTime", "path", "length")).alias("first")).first().first
+    key = hashlib.sha1(f"{__version__} {source_path} {first}".encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{key}"
 
 
 def _file_stream(spark: SparkSession, path: str, max_files: int | None):
@@ -40,15 +52,26 @@ def _file_stream(spark: SparkSession, path: str, max_files: int | None):
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def follow(spark: SparkSession, job: str, path: str, found, schemas: dict[str, str], max_files: int | None) -> dict[str, DataFrame]:
+    """Reads what has landed since the last run and returns all rows found so far, by table.
+
+    ``found`` turns a batch of landed rows into the new rows of each table in ``schemas``.
+    """
+    folder = job_folder(spark, job, path)
+    for name, schema in schemas.items():  # so that there is a table before anything has landed
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/{name}")
+
+    def append(batch: DataFrame, _: int) -> None:
+        for name, rows in found(batch).items():
+            rows.write.mode("append").parquet(f"{folder}/{name}")
+
+    stream = _file_stream(spark, path, max_files).writeStream.foreachBatch(append)
+    stream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
 
 
 # Weather ------------------------------------------------------------------
-_STATE_SCHEMA = ("file_name string, doc_id bigint, landed_at timestamp_ntz, first_landed_at timestamp_ntz, "
-                 "landings bigint, kode_kemendagri string, point_id bigint, periode_start date")
+_LANDING_SCHEMA = "file_name string, doc_id bigint, landed_at timestamp_ntz, kode_kemendagri string, point_id bigint, periode_start date"
 _PARTIAL_SCHEMA = ("doc_id bigint, kode_kemendagri string, nama_clean string, tahun int, bulan int, "
                    "p_sum double, r_sum double, h_sum double, rainy bigint, heavy bigint, p_max double, "
                    "g_max double, et0_sum double, et0_n bigint, soil_sum double, soil_n bigint, "
@@ -94,60 +117,37 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
              *presets.WEATHER_MEASURES)
 
 
-def weather_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of weather landings to the state: landings, monthly partials and rejected documents."""
-    att = state.begin(batch_id)
-    att.write({"current": weather.merge_current_docs(
-        state.taken_over("current", batch_id, _STATE_SCHEMA), weather.current_docs_state(batch))})
-    current = state.spark.read.parquet(att.path("current"))
-    # What a later landing of its file has replaced is left out as parts are merged.
-    partials = state.taken_over("partials", batch_id, _PARTIAL_SCHEMA).unionByName(month_partials(weather.daily_rows(batch)))
-    rejected = state.taken_over("quarantine", batch_id, _QUARANTINE_SCHEMA).unionByName(weather.rejected_daily_docs(batch))
-    att.write({"partials": _of_current(partials, "doc_id", current), "quarantine": _of_current(rejected, "item", current)})
-    att.commit()
+def weather_found(batch: DataFrame) -> dict[str, DataFrame]:
+    """Landings, monthly partials and rejected documents of a batch, replaced documents included."""
+    days = weather.daily_rows(batch)
+    return {"landings": weather.landings(batch), "partials": month_partials(days), "quarantine": weather.rejected_daily_docs(batch)}
 
 
-def _of_current(rows: DataFrame, key: str, current: DataFrame) -> DataFrame:
-    """The rows whose document is its file's current landing."""
-    ids = current.select(F.col("doc_id").cast(rows.schema[key].dataType).alias(key))
-    return rows.join(ids, key, "left_semi").select(*rows.columns)
+def _of_current(rows: DataFrame, keys: list[str], current: DataFrame) -> DataFrame:
+    """One row for each key whose document, named by the first one, is its file's current landing."""
+    ids = current.select(F.col("doc_id").cast(rows.schema[keys[0]].dataType).alias(keys[0]))
+    return rows.dropDuplicates(keys).join(ids, keys[0], "left_semi").select(*rows.columns)
 
 
-def weather_tables(state: VersionedState) -> tuple[DataFrame, DataFrame]:
+def weather_tables(spark: SparkSession, root: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The monthly weather and the rejected documents of all landings read so far."""
-    latest = state.latest()
-    current = weather.merged_docs(state.read("current", latest, _STATE_SCHEMA))
-    partials, rejected = state.read("partials", latest, _PARTIAL_SCHEMA), state.read("quarantine", latest, _QUARANTINE_SCHEMA)
-    return monthly_from_partials(_of_current(partials, "doc_id", current)), _of_current(rejected, "item", current)
+    schemas = {"landings": _LANDING_SCHEMA, "partials": _PARTIAL_SCHEMA, "quarantine": _QUARANTINE_SCHEMA}
+    read = follow(spark, "weather_monthly", tables.table_path(root, "weather_docs"), weather_found, schemas, max_files)
+    current = weather.merged_docs(read["landings"].dropDuplicates(["doc_id"]))
+    partials = _of_current(read["partials"], ["doc_id", "kode_kemendagri", "nama_clean", "tahun", "bulan"], current)
+    return monthly_from_partials(partials), _of_current(read["quarantine"], ["item"], current)
 
 
 def weather_monthly_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Monthly weather kept current by a file stream over the landed weather documents."""
-    source = tables.table_path(root, "weather_docs")
-    st = VersionedState(spark, state_root(spark, "weather_monthly", source))
-    _run(_file_stream(spark, source, max_files),
-         lambda df, bid: weather_batch_update(st, df, bid), f"{st.root}/_checkpoint")
-    return weather_tables(st)[0]
-
-
-def current_docs_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of weather landings to the current-documents table."""
-    att = state.begin(batch_id)
-    att.write({"current": weather.merge_current_docs(
-        state.taken_over("current", batch_id, _STATE_SCHEMA), weather.current_docs_state(batch))})
-    att.commit()
+    return weather_tables(spark, root, max_files)[0]
 
 
 def current_docs_table(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """The current weather document per file name, kept by upsert as landings arrive.
-
-    A replayed micro-batch rewrites its own part of the state and changes nothing.
-    """
+    """The current weather document per file name, kept by upsert as landings arrive."""
     source = tables.table_path(root, "weather_docs")
-    st = VersionedState(spark, state_root(spark, "weather_current_docs", source))
-    _run(_file_stream(spark, source, max_files),
-         lambda df, bid: current_docs_batch_update(st, df, bid), f"{st.root}/_checkpoint")
-    return weather.publish_current_docs(weather.merged_docs(st.read("current", st.latest(), _STATE_SCHEMA)))
+    read = follow(spark, "weather_current_docs", source, lambda batch: {"landings": weather.landings(batch)}, {"landings": _LANDING_SCHEMA}, max_files)
+    return weather.publish_current_docs(weather.merged_docs(read["landings"].dropDuplicates(["doc_id"])))
 
 
 # Floods -------------------------------------------------------------------
@@ -156,18 +156,11 @@ _PAGE_SCHEMA = ("page_id bigint, source string, page_offset bigint, page_limit i
                 + ", ".join(f"{c}: string" for c in presets.FLOOD_RECORD_COLUMNS) + ">>")
 
 
-def flood_batch_update(state: VersionedState, batch: DataFrame, batch_id: int) -> None:
-    """Parse one micro-batch of landed flood pages and add them to the state."""
-    att = state.begin(batch_id)
-    att.write({"pages": state.taken_over("pages", batch_id, _PAGE_SCHEMA).unionByName(flood_api.page_summary(batch))})
-    att.commit()
-
-
 def flood_annual_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Annual flood counts kept current by a file stream over the landed API pages."""
+    """Annual flood counts kept current by a file stream over the landed API pages.
+
+    Repeated pages change nothing, as their records are told apart from copies anyway.
+    """
     source = tables.table_path(root, "flood_pages")
-    st = VersionedState(spark, state_root(spark, "flood_annual", source))
-    _run(_file_stream(spark, source, max_files),
-         lambda df, bid: flood_batch_update(st, df, bid), f"{st.root}/_checkpoint")
-    pages = st.read("pages", st.latest(), _PAGE_SCHEMA)
-    return rollup.flood_annual(flood_api.flood_records(pages), tables.region_ref(spark, root))
+    read = follow(spark, "flood_annual", source, lambda batch: {"pages": flood_api.page_summary(batch)}, {"pages": _PAGE_SCHEMA}, max_files)
+    return rollup.flood_annual(flood_api.flood_records(read["pages"]), tables.region_ref(spark, root))

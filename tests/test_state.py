@@ -11,7 +11,6 @@ from riskpanel.operators.quality import ValidationError
 from riskpanel.plans import bundle, modeling, reports
 from riskpanel.plans.build import PanelBuild
 from riskpanel.streaming import jobs
-from riskpanel.streaming.state import VersionedState, parts, state_root
 
 TABLES = ["region_ref", "grid_points", "weather_docs", "landed_files", "flood_pages", "waste_records", "impact_records"]
 
@@ -50,7 +49,7 @@ def test_large_numbers_stay_exact(spark):
     rows = spark.createDataFrame([("9007199254740993",), (" 3201.0",), ("1e18",), ("x",), ("99999999999999999999",), (None,)], "t string")
     got = rows.select(whole_number("t").alias("n"), normalize_code("t").alias("c"), finite_or_null("t").alias("d")).collect()
     assert [r.n for r in got] == [9007199254740993, 3201, 10**18, None, None, None]
-    assert got[0].c == "9007199254740993" and got[1].c == "3201" and got[3].d is None
+    assert [r.c for r in got] == ["9007199254740993", "3201", "1000000000000000000", None, "99999999999999999999", None] and got[3].d is None
 
 
 def test_a_new_file_renews_only_the_stages_that_rest_on_it(spark, tables):
@@ -77,28 +76,34 @@ def test_nothing_is_published_from_missing_inputs_or_failed_checks(spark, tables
 
 def test_monthly_stream_in_several_batches_equals_the_batch_job(spark, tables):
     path = f"{tables}/weather_docs.parquet"
-    docs = spark.read.parquet(f"{path}/part-0.parquet").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(3))).cache()
-    docs.count()
     os.rename(f"{path}/part-0.parquet", f"{tables}/whole")
+    docs = spark.read.parquet(f"{tables}/whole").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(3)))
     for part in range(3):
         docs.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(path)
         streamed = jobs.weather_monthly_stream(spark, tables)
-        assert VersionedState(spark, state_root(spark, "weather_monthly", path)).latest() == part  # only the new file was read
+        landed = spark.read.parquet(f"{jobs.job_folder(spark, 'weather_monthly', path)}/landings")
+        assert landed.count() == docs.where(F.col("part") <= part).count()  # only the new file was read
     batch = reports.weather_monthly(spark, tables)
     rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.select(*batch.columns).collect())
     assert [str(r) for r in rounded(streamed)] == [str(r) for r in rounded(batch)]
 
 
-def test_a_batch_takes_over_few_earlier_parts():
-    assert [parts(v) for v in (None, 0, 1, 2, 3, 4, 6)] == [[], [0], [1], [2, 1], [3], [4, 3], [6, 5, 3]]
-    assert max(len(parts(v)) for v in range(1000)) < 10
+def test_a_replayed_batch_changes_nothing(spark, tables):
+    before = [sorted(map(str, f(spark, tables).collect())) for f in (jobs.weather_monthly_stream, jobs.current_docs_table, jobs.flood_annual_stream)]
+    for job, table in (("weather_monthly", "weather_docs"), ("weather_current_docs", "weather_docs"), ("flood_annual", "flood_pages")):
+        folder = jobs.job_folder(spark, job, f"{tables}/{table}.parquet")
+        for name in os.listdir(folder):
+            if not name.startswith("_"):  # as if the batch had failed after it was written
+                spark.read.parquet(f"{folder}/{name}").write.parquet(f"{tables}/again/{job}/{name}")
+                spark.read.parquet(f"{tables}/again/{job}/{name}").write.mode("append").parquet(f"{folder}/{name}")
+    after = [sorted(map(str, f(spark, tables).collect())) for f in (jobs.weather_monthly_stream, jobs.current_docs_table, jobs.flood_annual_stream)]
+    assert after == before and all(before)
 
 
 def test_flood_stream_in_several_batches_equals_the_batch_job(spark, tables):
     path = f"{tables}/flood_pages.parquet"
-    pages = spark.read.parquet(f"{path}/part-0.parquet").withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(5))).cache()
-    pages.count()
     os.rename(f"{path}/part-0.parquet", f"{tables}/whole-pages")
+    pages = spark.read.parquet(f"{tables}/whole-pages").withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(5)))
     for part in range(5):
         pages.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(path)
         streamed = jobs.flood_annual_stream(spark, tables)

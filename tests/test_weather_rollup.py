@@ -43,7 +43,7 @@ def docs(spark):
 
 
 def test_current_documents_and_quarantine(spark, docs):
-    state = weather.publish_current_docs(weather.current_docs_state(docs)).collect()
+    state = weather.publish_current_docs(weather.merged_docs(weather.landings(docs))).collect()
     cur = {r["file_name"]: (r["doc_id"], r["landings"]) for r in state}
     assert cur == {"f1": (2, 2), "f2": (3, 1), "f3": (4, 1)}
     rej = [(r["item"], r["reason"]) for r in weather.rejected_daily_docs(docs).collect()]
@@ -90,30 +90,12 @@ def test_wettest_days_keeps_ten_per_region_in_order(spark):
     assert [r["rnk"] for r in got if r["kode_kemendagri"] == "3202"] == [1]
 
 
-def test_merging_batches_in_any_order_gives_the_same_table(spark, docs):
-    a = docs.where("doc_id in (1, 3)")
-    b = docs.where("doc_id in (2, 4)")
-    one = weather.current_docs_state(docs)
-    ab = weather.merge_current_docs(weather.current_docs_state(a), weather.current_docs_state(b))
-    ba = weather.merge_current_docs(weather.current_docs_state(b), weather.current_docs_state(a))
-    rows = [sorted(tuple(r) for r in weather.publish_current_docs(x).collect()) for x in (one, ab, ba)]
+def test_landings_in_any_order_give_the_same_table(spark, docs):
+    a, b = (weather.landings(docs.where(f"doc_id in {ids}")) for ids in ("(1, 3)", "(2, 4)"))
+    rows = [sorted(tuple(r) for r in weather.publish_current_docs(weather.merged_docs(x)).collect()) for x in (weather.landings(docs), a.unionByName(b), b.unionByName(a))]
     assert rows[0] == rows[1] == rows[2]
 
 
-def test_current_docs_table_survives_a_rerun(spark, tmp_path, docs):
-    from riskpanel.streaming import jobs
-    from riskpanel.streaming.state import VersionedState
-
-    st = VersionedState(spark, str(tmp_path / "state"))
-    jobs.current_docs_batch_update(st, docs.where("doc_id in (1, 3)"), 0)
-    jobs.current_docs_batch_update(st, docs.where("doc_id in (2, 4)"), 1)
-    # Batch 1 replayed after a stop: merged into the state committed before it again.
-    jobs.current_docs_batch_update(st, docs.where("doc_id in (2, 4)"), 1)
-    got = sorted(tuple(r) for r in weather.publish_current_docs(st.read("current", st.latest(), "x int")).collect())
-    want = sorted(tuple(r) for r in weather.publish_current_docs(weather.current_docs_state(docs)).collect())
-    assert got == want
-
-
 def test_soil_means_with_hours_in_any_order(spark):
     days = ["2020-01-01", "2020-01-02", None]
     hours = [f"{day}T{h:02d}:00" for day in days[:2] for h in range(24)]
@@ -135,15 +117,14 @@ def test_soil_means_with_hours_in_any_order(spark):
 
 def test_a_good_landing_takes_its_file_out_of_quarantine(spark, tmp_path, docs):
     from riskpanel.streaming import jobs
-    from riskpanel.streaming.state import VersionedState
 
-    st = VersionedState(spark, str(tmp_path / "state"))
+    def land(batch):
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "weather_docs.parquet"))
+        return jobs.weather_tables(spark, str(tmp_path))
+
+    land(docs.where("doc_id in (1, 4)"))
+    assert [r["item"] for r in land(docs.where("doc_id in (2, 3)"))[1].collect()] == ["3"]
     good = _doc(9, "f2", datetime.datetime(2020, 3, 1), ["2020-01-03"], [7.0], [1.0])
-    for batch_id, batch in enumerate([docs.where("doc_id = 1"), docs.where("doc_id = 4"), docs.where("doc_id in (2, 3)")]):
-        jobs.weather_batch_update(st, batch, batch_id)
-    assert [r["item"] for r in jobs.weather_tables(st)[1].collect()] == ["3"]
-    for batch_id in (3, 3, 4):  # batch 3 is replayed, and an empty batch follows
-        jobs.weather_batch_update(st, spark.createDataFrame([good], DOC_SCHEMA).where(f"{batch_id} = 3"), batch_id)
-    monthly, rejected = jobs.weather_tables(st)
+    monthly, rejected = land(spark.createDataFrame([good], DOC_SCHEMA))
     assert rejected.isEmpty()
     assert {r["bulan"]: r["precipitation_sum_mm"] for r in monthly.collect()} == {1: 67.0, 2: 0.0}
