@@ -83,6 +83,22 @@ def with_row_id(frame: DataFrame) -> DataFrame:
     return frame.withColumn("row_id", F.xxhash64(*keys, number))
 
 
+def gap_sensitivity(frame: DataFrame, feature: str = "jumlah_kejadian_bnpb") -> DataFrame:
+    """Each region's mean score and rank with the gaps of ``feature`` filled by its median, and with gaps taken as 0.
+
+    Ranks count the regions whose score is higher by more than 1e-9.  There are as many rows as region codes, so
+    ranking them takes one small window.
+    """
+    by_median = standardize(frame, feature_stats(frame)).withColumn("median", vulnerability_score())
+    zero = feature_stats(frame.fillna(0.0, [feature]), [feature])[feature]
+    other_z = (F.coalesce(feature, F.lit(0.0)) - zero["mean"]) / zero["std"] if zero["std"] else F.lit(0.0)
+    change = (other_z - F.col(zcol(feature))) * float(presets.RISK_DIRECTIONS[feature]) / len(presets.FEATURE_COLUMNS)
+    means = by_median.withColumn("zero", F.col("median") + change).groupBy("kode_kemendagri").agg(
+        F.count("*").alias("years"), F.count_if(F.col(feature).isNull()).alias("gap_years"), F.avg("median").alias("score_median"), F.avg("zero").alias("score_zero"))
+    ranks = [F.expr(f"1 + count(*) over (order by score_{kind} range between 1e-9D following and unbounded following)").alias(f"rank_{kind}") for kind in ("median", "zero")]
+    return means.select("*", *ranks)
+
+
 def stable_points(df: DataFrame) -> DataFrame:
     """The frame with its ``row_id``, written once to the shared folder so that every later pass sees the same rows."""
     return materialize(with_row_id(df), "model-rows")

@@ -22,11 +22,19 @@ def enrich_dimension(facts: DataFrame, regions: DataFrame, columns=("nama_clean"
     return facts.join(F.broadcast(dim), "kode_kemendagri", "left")
 
 
+def flood_rows_with_code(records: DataFrame) -> DataFrame:
+    return records.withColumn("kode_kemendagri", normalize_code("kode_kabupaten_kota"))
+
+
+def unreadable_flood_records(records: DataFrame) -> DataFrame:
+    """Per source: the ``distinct`` records, and those ``unreadable`` for their code or year."""
+    unreadable = F.col("kode_kemendagri").isNull() | F.col("tahun").isNull()
+    return flood_rows_with_code(records).groupBy("source").agg(F.count("*").alias("distinct"), F.count_if(unreadable).alias("unreadable"))
+
+
 def flood_annual(records: DataFrame, regions: DataFrame) -> DataFrame:
     """Flood events per region and year from ingested flood records."""
-    keyed = records.select(
-        normalize_code("kode_kabupaten_kota").alias("kode_kemendagri"), "tahun", "jumlah_banjir",
-    ).where(F.col("kode_kemendagri").isNotNull() & F.col("tahun").isNotNull())
+    keyed = flood_rows_with_code(records).where(F.col("kode_kemendagri").isNotNull() & F.col("tahun").isNotNull())
     annual = keyed.groupBy("kode_kemendagri", "tahun").agg(
         nonneg_sum("jumlah_banjir").cast("long").alias("jumlah_banjir"))
     return enrich_dimension(annual, regions).select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel import presets
-from riskpanel.operators import kmeans, metrics, model
+from riskpanel.operators import hazard, kmeans, metrics, model
+from riskpanel.operators.profile import preview_rows
 from riskpanel.plans.build import PanelBuild
 
 
@@ -63,6 +64,21 @@ def vulnerability_tiers(spark: SparkSession, root: str) -> DataFrame:
     return tiers.select(*[F.col(c) for c in cols])
 
 
+def tier_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of the yearly tier table, by region and year."""
+    return preview_rows(vulnerability_tiers(spark, root), ["kode_kemendagri", "tahun", "jumlah_sampah_ton_per_tahun"])
+
+
+def vulnerability_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of neighbouring regions with high or low vulnerability, and regions unlike their neighbours."""
+    return hazard.hotspots(tier_region_summary(spark, root))
+
+
+def impact_gap_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How far a region's score and rank depend on reading missing disaster impact as typical or as none."""
+    return model.gap_sensitivity(_model_rows(PanelBuild(spark, root)))
+
+
 def tier_region_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per region over its tiered years: mean score, raw means and dominant tier."""
     tiers, _, _ = _tier_rows(spark, root)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from riskpanel import presets
 from riskpanel.functions.codes import dotted_code, normalize_code, province_of
 from riskpanel.functions.measures import nonneg_sum
-from riskpanel.operators import coverage, profile, quality, rollup
+from riskpanel.operators import coverage, hazard, profile, quality, rollup
 from riskpanel.plans.build import PanelBuild
 from riskpanel.session import checkpoint_dir
-from riskpanel.sources import weather
-from riskpanel.sources.files import write_json_by
+from riskpanel.sources import flood_api, weather
+from riskpanel.sources.files import read_weather_documents, write_json_by, write_weather_documents
 
 
 # Ingest -------------------------------------------------------------------
@@ -38,6 +38,12 @@ def flood_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
     return PanelBuild(spark, root).flood_manifest
 
 
+def flood_record_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per flood source: where every landed record went, from rejected and stray ones to those in the annual counts."""
+    b = PanelBuild(spark, root)
+    return flood_api.record_balance(b.flood_summary, rollup.unreadable_flood_records(b.flood_records))
+
+
 def weather_current_docs(spark: SparkSession, root: str) -> DataFrame:
     """Current weather documents by file name: latest landing, landing count, first landing.
 
@@ -146,6 +152,24 @@ def multiday_rain_maxima(spark: SparkSession, root: str) -> DataFrame:
     return rollup.multiday_rain_maxima(weather.rain_by_point_day(PanelBuild(spark, root).weather_docs))
 
 
+def rain_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Rain within one, three and five days that a region sees once in 2 to 100 years."""
+    return hazard.return_levels(multiday_rain_maxima(spark, root))
+
+
+def region_rain_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rain of every region, estimated from the nearest grid points where it has none of its own."""
+    b = PanelBuild(spark, root)
+    return hazard.complete_rain(weather.rain_by_point_day(b.weather_docs), b.grid_points, b.regions)
+
+
+def flood_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Whether yearly floods rise or fall in each region, and by how many a year."""
+    b = PanelBuild(spark, root)
+    known = rollup.flood_rows_with_code(b.flood_records).where("jumlah_banjir is not null").select("kode_kemendagri", F.col("tahun").cast("int").alias("tahun")).distinct()
+    return hazard.count_trends(b.flood_annual.join(known, ["kode_kemendagri", "tahun"], "left_semi"))
+
+
 def daily_rain_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily precipitation per region and year."""
     return rollup.daily_rain_quantiles_approx(PanelBuild(spark, root).weather_daily)
@@ -167,6 +191,23 @@ def weather_series_archive(spark: SparkSession, root: str, out_dir: str | None =
     return series.drop("doc_id")
 
 
+def weather_folder_rebuild(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the current weather documents as JSON with provenance built anew, and lists them as read back.
+
+    Documents of an unknown point or region lie beside them, under ``quarantine``, with the reason.
+    """
+    b = PanelBuild(spark, root)
+    folder = (out_dir or f"{checkpoint_dir(spark).rstrip('/')}/weather_documents/{uuid.uuid4().hex}").rstrip("/")
+    rebuilt, unknown = weather.rebuild_provenance(weather.current_docs(b.weather_docs), b.grid_points, b.regions)
+    write_weather_documents(rebuilt, f"{folder}/documents")
+    unknown.write.parquet(f"{folder}/quarantine")
+    rain = F.array_compact("daily.precipitation_sum")
+    return read_weather_documents(spark, f"{folder}/documents", lines=True).select(
+        "file_name", "metadata_wilayah.point_id", "metadata_wilayah.kode_kemendagri", "metadata_wilayah.nama_clean",
+        F.coalesce(F.size("daily.time"), F.lit(0)).alias("days"),
+        F.when(F.size(rain) > 0, F.aggregate(rain, F.lit(0.0), lambda total, mm: total + mm)).alias("precipitation_mm"))
+
+
 def panel_gap_reasons(spark: SparkSession, root: str) -> DataFrame:
     """For every region, year and source: how many figures there are, and why if there are none."""
     b = PanelBuild(spark, root)

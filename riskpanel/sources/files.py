@@ -57,19 +57,21 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of landed weather documents (one multi-line JSON object per file).
+def read_weather_documents(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """A folder of landed weather documents (one multi-line JSON object per file, or one per line with its own ``file_name``).
 
     The declared schema keeps the scan from inferring types over every file and
     gives nulls for an absent hourly block.  ``file_name`` and ``landed_at`` come
     from the file's own metadata, and ``doc_id`` is a stable hash of name and
     landing time, so the result has the shape of the ``weather_docs`` table.
     """
-    docs = spark.read.schema(WEATHER_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+    schema = T.StructType([*WEATHER_DOCUMENT_SCHEMA.fields, *([T.StructField("file_name", T.StringType())] if lines else [])])
+    docs = spark.read.schema(schema).option("multiLine", not lines).json(path)
     meta = F.col("_metadata")
+    name = F.col("file_name") if lines else meta["file_name"]
     return docs.select(
-        F.xxhash64(meta["file_path"], meta["file_modification_time"]).alias("doc_id"),
-        meta["file_name"].alias("file_name"),
+        F.xxhash64(meta["file_path"] if not lines else name, meta["file_modification_time"]).alias("doc_id"),
+        name.alias("file_name"),
         meta["file_modification_time"].cast("timestamp_ntz").alias("landed_at"),
         *[F.col(c) for c in WEATHER_DOCUMENT_SCHEMA.fieldNames()],
     )
@@ -117,6 +119,14 @@ def attach_provenance(payloads: DataFrame, points: DataFrame, regions: DataFrame
     return joined.withColumn("metadata_wilayah", block).drop("_lat", "_lon", "nama_clean", "nama_singkat", "tipe")
 
 
+def write_weather_documents(docs: DataFrame, path: str) -> None:
+    """Writes one JSON document per line, with its ``file_name``; an existing ``path`` is an error.
+
+    Null fields, such as an absent hourly block, are left out; nulls within arrays keep their place.
+    """
+    docs.select("file_name", *WEATHER_DOCUMENT_SCHEMA.fieldNames()).write.json(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes the table as header CSV files; by default an existing ``path`` is an error."""
     df.write.mode(mode).option("header", True).csv(path)

@@ -118,6 +118,23 @@ def flood_records(summary: DataFrame) -> DataFrame:
     return typed_records(kept_pages(summary)).dropDuplicates()
 
 
+def record_balance(summary: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Accounts for every landed record of each source.
+
+    A record is rejected with its source, stray on a page beyond the last short one, a duplicate of one
+    that counts already, ``unreadable`` (per source, as given, with how many are ``distinct``) or counted.  Listing rows that repeat a page count once.
+    """
+    pages = summary.select("page_id", "source", "page_offset", "page_limit", "array_path", "n_records").dropDuplicates(["page_id"])
+    records = F.coalesce(F.sum("n_records"), F.lit(0))
+    landed = pages.groupBy("source").agg(records.alias("landed"), F.max(F.col("array_path").isNull()).alias("out"))
+    kept = kept_pages(pages).groupBy("source").agg(records.alias("kept"))
+    all_of = landed.join(kept, "source", "left").join(unreadable, "source", "left").fillna(0, ["kept", "distinct", "unreadable"])
+    counts = {"stray": F.col("landed") - F.col("kept"), "duplicates": F.col("kept") - F.col("distinct"), "unreadable": F.col("unreadable"), "counted": F.col("distinct") - F.col("unreadable")}
+    zero = F.lit(0).cast("long")
+    return all_of.select("source", "landed", F.when(F.col("out"), F.col("landed")).otherwise(zero).alias("rejected"),
+                         *(F.when(F.col("out"), zero).otherwise(n).alias(name) for name, n in counts.items()))
+
+
 def ingest_manifest(summary: DataFrame) -> DataFrame:
     """Per accepted source: page size, pages used, records kept, last fetch and record columns."""
     kept = kept_pages(summary)
