@@ -14,6 +14,8 @@ from riskpanel.llm.boosted_trees import Trees, fit_trees
 from riskpanel.llm.frames import free_name
 
 TRAINING_ROWS = 20_000
+# Each byte of a slice takes some forty in arrays.
+SLICE_BYTES = 1 << 20
 
 
 def byte_classes() -> dict[str, np.ndarray]:
@@ -75,7 +77,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str, rows: int = TRAI
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 values = text_statistics(part.column("text"))
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column("key"), part.column("label"), lists], ["key", "label", "values"])
@@ -102,7 +104,7 @@ def score_quality(docs: DataFrame, model: Trees, score: str = "score", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, body):
+            for rows in text_slices(batch, body, SLICE_BYTES):
                 scores = pa.array(model.probability(text_statistics(rows.column(body))))
                 names = [n for n in rows.schema.names if n != body]
                 yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), scores], [*names, score])
