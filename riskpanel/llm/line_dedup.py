@@ -36,6 +36,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, k
     digest = F.xxhash64(text)
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), digest.alias("digest"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     lines = lines.select(F.struct("doc", "digest", "place").alias("id"), plain(F.col("line")).alias("text")).where("text != ''")
+    lines = materialize(lines, "lines")
     found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")
     groups = found.groupBy("component").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     removed = found.join(groups, "component").where("id > first").groupBy("id.doc", "id.digest").agg(F.collect_set("id.place").alias("places"))

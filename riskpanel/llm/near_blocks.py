@@ -14,6 +14,7 @@ from riskpanel.llm.frames import whole_groups
 from riskpanel.session import materialize
 
 BLOCK_ROWS = 1_000
+FILTER_BITS, PIECE_BITS = 1 << 26, 1 << 15
 
 
 def local_components(alike: np.ndarray) -> np.ndarray:
@@ -67,13 +68,28 @@ def count_links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> Dat
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, root long, n_links long")
 
 
-def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def probably_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``chosen``, and a few others.
+
+    The keys' hashes fill a bitmap of 8 MB at most, whatever the number of keys, so every task can have it.  With a
+    million keys about one other row in 60 passes; with hundreds of millions, all may.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = chosen.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("spot") % PIECE_BITS).alias("bits"))
+    place = spot % PIECE_BITS
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.floor(spot / PIECE_BITS) == F.col("piece")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bits), found, "left_semi")
+
+
+def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], np.ndarray], bulky: bool = False) -> DataFrame:
     """Turns candidate links between contents into exact groups and counts.
 
     ``members`` has each row's ``id`` (the same only for equal rows) and ``content`` (a number that equal rows share),
     ``links`` pairs of contents ``a`` and ``b`` that may be alike, and ``payload`` what
     ``alike`` compares, by ``id``.  All pairs within a connected cluster of candidates are
     compared, so a pair that no candidate link names still counts if its cluster holds both.
+    If most of the payload is ``bulky`` and in no cluster, it is left out before rows are shuffled.
     Returns ``id``, ``content``, ``component`` and ``n_links`` for each row of ``members``.
     """
     clusters = connected_components(links).select(F.col("id").alias("content"), F.col("component").alias("cluster"))
@@ -81,7 +97,7 @@ def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, al
     contents = members.groupBy("content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).join(clusters, "content", "left")
     contents = materialize(contents.where("copies > 1 or cluster is not null"), "contents")
     chosen = materialize(contents.where("cluster is not null").withColumnRenamed("first_id", "id"), "compared")
-    rows = payload.join(chosen, "id").dropDuplicates(["content"]).drop("id").withColumnRenamed("content", "id")
+    rows = (probably_in(payload, chosen, "id") if bulky else payload).join(chosen, "id").dropDuplicates(["content"]).drop("id").withColumnRenamed("content", "id")
     verified = materialize(count_links(rows, alike), "verified")
     groups = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = verified.groupBy("id").agg(F.sum("n_links").alias("linked"))

@@ -117,4 +117,4 @@ def near_texts(rows: DataFrame, shingles: Shingler, threshold: float = 0.8, reca
     leaders = before.where("other is null").select("key", "content", "sketch")
     after = leaders.repartition("key").sortWithinPartitions("key").mapInArrow(link, schema)
     links = before.unionByName(after).where("other is not null").select(F.col("content").alias("a"), F.col("other").alias("b"))
-    return verified_groups(measured.select("id", "content"), links, rows.select("id", "text"), alike)
+    return verified_groups(measured.select("id", "content"), links, rows.select("id", "text"), alike, bulky=True)

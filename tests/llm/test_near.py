@@ -4,10 +4,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskpanel.llm.components import connected_components
 from riskpanel.llm.line_dedup import dedup_lines
-from riskpanel.llm.near_blocks import BLOCK_ROWS
+from riskpanel.llm.near_blocks import BLOCK_ROWS, probably_in
 from riskpanel.llm.ngram_join import ngram_join
 from riskpanel.llm.shingles import character_shingles, word_shingles
 from riskpanel.llm.vector_dedup import near_vectors, pass_count
@@ -150,3 +151,11 @@ def test_pairs_within_a_crowd_are_found(spark):
 
 def test_passes_grow_with_the_table():
     assert pass_count(10, 0.95, 0.99) == 1 < pass_count(10_000, 0.95, 0.99) < pass_count(10**9, 0.95, 0.99) < 100
+
+
+def test_filter_passes_all_chosen_rows_and_few_others(spark):
+    rows = spark.range(-30_000, 30_000).select(F.struct("id").alias("key"))
+    chosen = rows.where("key.id % 7 = 0")
+    found = {r.key.id for r in probably_in(rows, chosen, "key").collect()}
+    assert {r.key.id for r in chosen.collect()} <= found and len(found) < 8_700
+    assert probably_in(rows, chosen.limit(0), "key").isEmpty()
