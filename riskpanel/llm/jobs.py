@@ -16,7 +16,7 @@ from riskpanel.llm.byte_pairs import encode_round_trip
 from riskpanel.llm.frames import free_name
 from riskpanel.llm.line_dedup import dedup_lines
 from riskpanel.llm.main_text import extract_main_text
-from riskpanel.llm.merkle import fingerprint_edits
+from riskpanel.llm.merkle import fingerprint_edits, part_count
 from riskpanel.llm.ngram_join import ngram_join
 from riskpanel.llm.packing import pack_documents
 from riskpanel.llm.pitman_yor import language_model_scores
@@ -84,8 +84,8 @@ def document_quality(spark: SparkSession, tables: str, least: float = 0.3) -> Da
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited copy, with their likeness."""
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fingerprint_edits(table(spark, tables, "documents"), parts)
+    docs = table(spark, tables, "documents")
+    return fingerprint_edits(docs, part_count(docs, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def page_main_text(spark: SparkSession, tables: str) -> DataFrame:

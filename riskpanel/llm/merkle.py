@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 LEAF_CHARS = 32
 SECTION_PARAGRAPHS = 8
+PART_BYTES = 64 << 20
 
 
 def merkle_tree(text: Column) -> Column:
@@ -42,6 +43,11 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(ours, theirs)) / total)
 
 
+def part_count(docs: DataFrame, least: int, text: str = "text") -> int:
+    """How many parts of some 64 MB the texts fill, and ``least`` or more."""
+    return max(least, (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES + 1)
+
+
 def key_parts(docs: DataFrame, key: str, parts: int) -> list[int]:
     """Ascending values of ``key``, the largest included, that cut the rows into about ``parts`` parts of equal size."""
     cuts = docs.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)] or [0.5], F.lit(20 * parts)).alias("cuts"), F.max(key).alias("top")).first()
@@ -74,9 +80,10 @@ def fingerprint_edits(docs: DataFrame, parts: int, key: str = "doc_id", text: st
     """
     bounds = key_parts(docs, key, parts)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), part_of(F.col(key), bounds).alias("home"))
-    is_top = part_of(F.col("key") + 1, bounds) > F.col("home")
+    is_top = F.col("key").isin(bounds)
     both = F.array(F.struct(F.col("home").alias("part"), F.lit(0).alias("guest")), F.struct(((F.col("home") + 1) % len(bounds)).alias("part"), F.lit(1).alias("guest")))
     placed = rows.select("key", "text", F.inline(F.when(is_top, both).otherwise(F.slice(both, 1, 1))))
+    placed = placed.repartition(len(bounds), "part")  # as many tasks as parts, so that they don't grow with the table
 
     order = Window.partitionBy("part").orderBy("guest", F.col("key").desc_nulls_last(), "text")
     half = F.floor(F.col("n_chars") / 2).cast("int")

@@ -3,7 +3,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from riskpanel.llm.merkle import fingerprint_edits, merkle_tree, section_digests
+from riskpanel.llm.merkle import fingerprint_edits, merkle_tree, part_count, section_digests
 
 DOCS = "doc_id long, text string, part int, tree string"
 
@@ -42,4 +42,7 @@ def test_odd_tables(spark):
     assert fingerprint_edits(spark.createDataFrame([], DOCS), 8).count() == 0
     alone = fingerprint_edits(spark.createDataFrame([(7, "abcd", 0, None)], DOCS), 8).first()
     assert alone.edited_sha256 == sha256(b"abab").hexdigest()
+    ends = [(2**63 - 1, "last", 0, None), (-(2**63), "first", 0, None)]
+    assert {r.edited_sha256 for r in fingerprint_edits(spark.createDataFrame(ends, DOCS), 8).collect()} == {sha256(t).hexdigest() for t in (b"lafi", b"firla")}
+    assert part_count(spark.createDataFrame([], DOCS), 3) == part_count(spark.createDataFrame(ends, DOCS), 3) == 3
     assert fingerprint_edits(spark.createDataFrame([(7, "a", 0, None), (7, "a", 0, None), (None, "b", 0, None)], DOCS), 8).count() == 3
