@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,20 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def length_runs(vectors: pa.Array) -> Iterator[tuple[int, int, int]]:
+    """Length, start and end of each run of vectors of one length."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(lengths, prepend=-1)).tolist()
+    for lo, hi in zip(starts, [*starts[1:], len(lengths)]):
+        yield int(lengths[lo]), lo, hi
+
+
+@lru_cache(maxsize=4)
+def directions(length: int, start: int, passes: int) -> np.ndarray:
+    """Random directions for vectors of this length, the same in every task."""
+    return np.random.default_rng([20240301, start]).standard_normal((length, passes * BITS))
+
+
 def partners(units: np.ndarray, threshold: float) -> np.ndarray:
     """For each row a vector in a random direction from it, at this cosine."""
     away = np.random.default_rng(20240302).standard_normal(units.shape)
@@ -77,8 +93,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
 
     Returns one row for each row of ``vectors``: ``key``, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest key reachable by links, itself included) and
-    ``kept`` (whether that is its own).  Vectors that are null, zero, of another length
-    than the longest, or hold null or non-finite components link with nothing.
+    ``kept`` (whether that is its own).  Vectors that are null, empty, zero or hold null or
+    non-finite components link with nothing, and vectors of different length not with each other.
 
     Each pass sorts all vectors by the signs of their products with its own random
     directions, one after the other, and compares each with the next few in that
@@ -93,23 +109,22 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     kind = vectors.schema[key].dataType.simpleString()
     values = F.col(vector).cast("array<double>")
     rows = vectors.select(F.col(key).alias("id"), values.alias("vector"))
-    longest, count = rows.agg(F.max(F.size("vector")), F.count("*")).first()
+    count = rows.count()
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = F.coalesce((F.size("vector") == (longest or 0)) & ~bad & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = F.coalesce(~bad & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("usable", usable)
-    content = F.xxhash64("vector")
+    content = F.xxhash64("vector", F.size("vector"))
     # The content tells rows apart that repeat a key with another vector.
     sound = rows.where("usable").select(F.struct("id", content.alias("content")).alias("id"), "vector", content.alias("content"))
     passes = pass_count(count, threshold, recall)
 
     def projector(start: int, passes: int):
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            directions = np.random.default_rng([20240301, start]).standard_normal((longest, passes * BITS))
             weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
             for batch in batches:
                 if batch.num_rows:
-                    signs = (unit_rows(batch.column("vector")) @ directions > 0).reshape(batch.num_rows, passes, BITS)
-                    codes = pa.array((signs @ weights).ravel())
+                    signs = [unit_rows(batch.column("vector")[lo:hi]) @ directions(length, start, passes) > 0 for length, lo, hi in length_runs(batch.column("vector"))]
+                    codes = pa.array((np.concatenate(signs).reshape(batch.num_rows, passes, BITS) @ weights).ravel())
                     bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * passes)
                     columns = [*(batch.column(c) for c in ("content", "vector", "probe")), pa.ListArray.from_arrays(bounds, codes)]
                     yield pa.RecordBatch.from_arrays(columns, ["content", "vector", "probe", "codes"])
@@ -120,9 +135,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
         """Links between contents, and a row without ``b`` for each content that met its made-up partner."""
         held = None
         for batch in batches:
-            if batch.num_rows:
-                rows = batch.column("content").to_numpy(), batch.column("probe").to_numpy(zero_copy_only=False), unit_rows(batch.column("vector"))
-                if held is not None:
+            for length, lo, hi in length_runs(batch.column("vector")):
+                part = batch.slice(lo, hi - lo)
+                rows = part.column("content").to_numpy(), part.column("probe").to_numpy(zero_copy_only=False), unit_rows(part.column("vector"))
+                if held is not None and held[2].shape[1] == length:
                     rows = tuple(np.concatenate(both) for both in zip(held, rows))
                 content, probe, units = rows
                 held = tuple(column[-WINDOW:] for column in rows)
@@ -140,21 +156,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
 
     distinct = sound.select("content", "vector").dropDuplicates(["content"])
     # Contents are hashes, so the lowest are an even sample.
-    sample = distinct.orderBy("content").limit(PROBES if (longest or 0) > 1 else 0).toArrow()
+    sample = distinct.where(F.size("vector") > 1).orderBy("content").limit(PROBES).orderBy(F.size("vector")).toArrow()
     entries = distinct.withColumn("probe", F.lit(False))
     quarters = []
     if sample.num_rows:
-        units = unit_rows(sample["vector"].combine_chunks())
-        quarters = np.array_split(sample["content"].to_numpy()[by_crowding(units)], 4)
-        made = partners(units, threshold)
-        probes = pa.table({"content": sample["content"], "vector": pa.array(list(made), pa.list_(pa.float64()))})
+        sampled, made = sample["vector"].combine_chunks(), []
+        for _, lo, hi in length_runs(sampled):
+            units = unit_rows(sampled[lo:hi])
+            quarters += np.array_split(sample["content"].to_numpy()[lo:hi][by_crowding(units)], 4)
+            made += list(partners(units, threshold))
+        probes = pa.table({"content": sample["content"], "vector": pa.array(made, pa.list_(pa.float64()))})
         entries = entries.unionByName(vectors.sparkSession.createDataFrame(probes).withColumn("probe", F.lit(True)))
     links, done = None, 0
     while True:
         projected = entries.mapInArrow(projector(done, passes), "content long, vector array<double>, probe boolean, codes array<long>")
-        placed = projected.select("content", "vector", "probe", F.posexplode("codes").alias("pass", "code"))
+        placed = projected.select("content", "vector", "probe", F.size("vector").alias("length"), F.posexplode("codes").alias("pass", "code"))
         # The content breaks ties, so that a crowd of almost equal vectors can be split.
-        ordered = placed.repartitionByRange("pass", "code", "content").sortWithinPartitions("pass", "code", "content")
+        order = ["pass", "length", "code", "content"]
+        ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("length")
         found = materialize(ordered.mapInArrow(compare, "a long, b long"), "vector-links")
         links, done = found if links is None else links.unionByName(found), done + passes
         met = links.where("b is null").select("a").distinct().toArrow()["a"].to_numpy()

@@ -134,6 +134,12 @@ def test_vectors_match_a_comparison_of_all_pairs(spark, rows):
     assert all(found[rows + i].n_links == 0 and found[rows + i].kept for i in range(len(odd)))
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [3.0, -1.0, 0.0]), (4, [1.0, 2.0, 3.0, 0.0]), (5, [2.0, 4.0, 6.0, 0.0]), (6, [1.0]), (7, [5.0]), (8, [1.0, 2.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
 def test_pairs_within_a_crowd_are_found(spark):
     draw = np.random.default_rng(6)
     points = draw.standard_normal((12_000, 64))
