@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 # Elements that start and end a block of text.
@@ -11,16 +12,22 @@ BLOCKS = frozenset(
     " header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never hold a page's main text.
-OUTSIDE = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg".split())
+OUTSIDE = frozenset("aside button dialog footer head iframe menu nav noscript object select svg".split())
 # Elements that a page marks as its main text.
 INSIDE = frozenset(["article", "main"])
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class or id that name parts other than the main text.
+# Classes, ids and roles that name parts other than the main text.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header masthead menu"
     " nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, what readers wrote; an article in there is a comment.
+READERS = frozenset(["comment", "comments", "replies"])
+# Words that only say where or what kind of box, so that "site-footer" is a footer, but "has-sidebar" no sidebar.
+BOX_WORDS = frozenset(
+    "area article bar block bottom box container content global inner left list main outer page post primary reader readers right secondary section site text top user wrap wrapper".split()
+)
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<data>.*?)(?:\]\]>|\Z)|<(?P<raw>script|style|textarea|template|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"""
@@ -30,18 +37,31 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
-MAIN, OPEN, CHROME = 2, 1, 0
+# In the main text; in an article within a wrapper; not said; in a wrapper that seems to be outside; surely outside.
+MAIN, WRAPPED, OPEN, WRAPPER, CHROME = 4, 3, 2, 1, 0
+
+
+@lru_cache(maxsize=10_000)
+def outside_names(attributes: str) -> frozenset[str]:
+    """The words by which an element's classes, id or role name a part outside the main text."""
+    found: set[str] = set()
+    for name in " ".join("".join(values) for values in NAMES.findall(attributes)).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+        if words <= OUTSIDE_NAMES | BOX_WORDS:
+            found |= words & OUTSIDE_NAMES
+    return frozenset(found)
 
 
 def place(name: str, attributes: str, around: int) -> int:
-    """Where an element stands: in the main text, outside it, or not said; ``around`` is the place of its parent."""
-    if around == CHROME or name in OUTSIDE or (name == "header" and around != MAIN):
+    """Where an element stands; ``around`` is the place of its parent."""
+    if around == CHROME or name in OUTSIDE or (name == "header" and around not in (MAIN, WRAPPED)):
+        return CHROME
+    named = outside_names(attributes) if attributes and name not in ("html", "body") else frozenset()
+    if named & READERS or (attributes and name not in ("html", "body") and HIDDEN.search(attributes)):
         return CHROME
-    if attributes and name not in ("html", "body"):
-        words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        if words & OUTSIDE_NAMES and name not in INSIDE or HIDDEN.search(attributes):
-            return CHROME
-    return MAIN if name in INSIDE else around
+    if name in INSIDE:
+        return WRAPPED if around in (WRAPPER, WRAPPED) else MAIN
+    return WRAPPER if named or name == "form" else around
 
 
 def page_blocks(html: str) -> list[tuple[str, int]]:
