@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +13,14 @@ from riskpanel.llm.near_texts import near_texts
 from riskpanel.llm.shingles import character_shingles
 from riskpanel.session import materialize
 
-# White space other than a single space.
-SPACING = r"[\s\u00A0]{2,}|[\t\x0B\f\r\u00A0]"
+# White space within a line other than a space.
+ODD_SPACES = "\t\x0b\f\r\u00a0"
 
 
-def plain(line: Column) -> Column:
-    """What is compared of a line."""
-    return F.lower(F.trim(F.regexp_replace(line, SPACING, " ")))
+def plain(text: Column) -> Column:
+    """What is compared of a text's lines, but for spaces at their ends: lower case and single spaces."""
+    spaced = reduce(or_, (F.contains(text, F.lit(space)) for space in ["  ", *ODD_SPACES]))
+    return F.lower(F.when(spaced, F.regexp_replace(text, f"[ {ODD_SPACES}]+", " ")).otherwise(text))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -34,8 +38,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, k
     """
     # Key and text hash name a row's text whatever order the rows are read in.
     digest = F.xxhash64(text)
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), digest.alias("digest"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-    lines = lines.select(F.struct("doc", "digest", "place").alias("id"), plain(F.col("line")).alias("text")).where("text != ''")
+    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), digest.alias("digest"), F.posexplode(F.split(plain(F.col(text)), "\n")).alias("place", "line"))
+    lines = lines.select(F.struct("doc", "digest", "place").alias("id"), F.trim("line").alias("text")).where("text != ''")
     lines = materialize(lines, "lines")
     found = near_texts(lines, character_shingles, threshold, recall).where("n_links > 0").select("id", "component")
     groups = found.groupBy("component").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
@@ -51,7 +55,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, k
     # A column of its own, as an expression within transform() would split the text anew for each line.
     rows = rows.withColumn(parts, F.when(F.col(gone).isNotNull() | again, F.split(F.col(text), "\n")))
     places = F.sequence(F.lit(0), F.size(parts) - 1)
-    rows = rows.withColumn(gone, F.when(again, F.filter(places, lambda i: plain(F.get(parts, i)) != "")).otherwise(F.col(gone)))
+    rows = rows.withColumn(gone, F.when(again, F.filter(places, lambda i: F.trim(plain(F.get(parts, i))) != "")).otherwise(F.col(gone)))
     cleaned = F.array_join(F.transform(F.array_except(places, F.col(gone)), lambda i: F.get(parts, i)), "\n")
     rows = rows.withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(cleaned), "n_removed": F.coalesce(F.size(gone), F.lit(0))})
     return rows.drop(own, mark, "_" + mark, gone, parts, copy)
