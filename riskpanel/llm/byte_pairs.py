@@ -2,7 +2,8 @@
 
 Distinct pieces of a batch are put into padded matrices by length.  Each round
 merges the leftmost pair of lowest rank in every row at once, closes the gap and
-looks up only the two pairs next to each merge, until no row has a pair left.
+looks up only the two pairs next to each merge, until no row has a pair left.  A
+piece too long for that, such as a megabyte without a space, is a matrix of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -115,22 +117,46 @@ class BytePairs:
         return done
 
     def merge_long(self, tokens: np.ndarray) -> np.ndarray:
-        """Merges one long run of tokens; equal pairs go in one round where that can't change the result."""
-        while len(tokens) > 1:
-            ranks = self.pairs.find(tokens[:-1], tokens[1:])
-            best = ranks.min()
-            if best == NONE:
-                break
-            at = np.flatnonzero(ranks == best)
+        """Merges one long row of tokens, laid out as a matrix of blocks whose lowest ranks are kept.
+
+        A round touches only the blocks that hold the lowest rank.  All pairs of that rank merge in it, from the
+        left, up to the first merge that opens a pair of lower rank, which then comes first.
+        """
+        width = isqrt(len(tokens)) + 1
+        size = width * (len(tokens) // width + 1)
+        tokens = np.concatenate([tokens, np.full(size - len(tokens), -1)])
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        after[-1] = before[0] = size - 1  # always padding
+        ranks = np.full(size, NONE)
+        ranks[:-1] = self.pairs.find(tokens[:-1], tokens[1:])
+        blocks = ranks.reshape(-1, width)
+        lowest = blocks.min(axis=1)
+        reach = 1
+        while (best := lowest.min()) != NONE:
+            rows = np.flatnonzero(lowest == best)
+            if self.opens_lower[best]:
+                rows = rows[:reach]
+            row, column = np.nonzero(blocks[rows] == best)
+            at = rows[row] * width + column
+            # Of pairs that overlap, as in "aaaa", every second one merges.
+            number = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), number, 0))
+            at = at[(number - run) % 2 == 0]
             if self.opens_lower[best]:
-                at = at[:1]
-            else:  # of pairs that overlap, as in "aaaa", every second one merges
-                run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-                at = at[(np.arange(len(at)) - run) % 2 == 0]
-            tokens = tokens.copy()
-            tokens[at] = best
-            tokens = np.delete(tokens, at + 1)
-        return tokens
+                merged, left = np.full(len(at), best), tokens[before[at]]
+                left[1:][after[after[at[:-1]]] == at[1:]] = best
+                opened = np.minimum(self.pairs.find(left, merged), self.pairs.find(merged, tokens[after[after[at]]])) < best
+                reach = 1 if opened.any() else 2 * reach
+                at = at[: opened.argmax() + 1] if opened.any() else at
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[gone] = best, -1, NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            touched = np.concatenate([at, before[at]])
+            ranks[touched] = self.pairs.find(tokens[touched], tokens[after[touched]])
+            changed = np.unique(np.concatenate([touched, gone]) // width)
+            lowest[changed] = blocks[changed].min(axis=1)
+        return tokens[tokens >= 0]
 
     def pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces end to end, and how many each has."""

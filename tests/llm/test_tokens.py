@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskpanel.llm.byte_pairs import PIECE, encode_round_trip
+from riskpanel.llm.byte_pairs import PIECE, byte_pairs, encode_round_trip
 from riskpanel.llm.packing import balanced_pack, capacities, pack_documents
 from riskpanel.llm.token_counts import count_tokens, read_cache
 from riskpanel.llm.token_files import read_token_files, token_index, write_token_files
@@ -50,6 +50,19 @@ def test_counts_come_from_the_cache_once_stored(spark, docs, tokenizer_dir, odd_
     assert count_tokens(docs.limit(0), path, str(tmp_path / "none")).count() == 0
 
 
+def test_long_pieces_match_the_library(tokenizer_dir):
+    import tiktoken
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    vocabulary, draw = byte_pairs(path), np.random.default_rng(3)
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    library = tiktoken.Encoding("own", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
+    letters = ["".join(draw.choice(list("etaoinshrdlucm")[:kinds], size)) for kinds, size in [(1, 999), (2, 3_000), (3, 257), (14, 5_000), (14, 1_000_000)]]
+    for text in [*letters, "-" * 1_025, "ab" * 700, "the" * 40_000]:
+        assert vocabulary.pieces([text.encode()])[0].tolist() == library.encode_ordinary(text)
+
+
 def test_byte_pairs_match_the_library_and_decode_to_the_text(docs, tokenizer_dir, odd_texts):
     import tiktoken
 
