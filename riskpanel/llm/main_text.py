@@ -2,14 +2,16 @@
 
 The blocks of many pages of a host are laid end to end as one stream of words.
 A suffix array of the stream brings equal runs together, so runs that recur on
-several pages (menus, notices, footers) are found whatever their markup.
+several pages (menus, notices, footers) are found whatever their markup.  Runs of
+hosts too large for one stream are counted over all streams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,10 +20,38 @@ from pyspark.sql import functions as F
 from riskpanel.llm.arrays import offsets, sums
 from riskpanel.llm.html_blocks import MAIN, OPEN, WRAPPED, page_blocks
 
-CHUNK_BYTES = 8 << 20
-LARGE_HOSTS = 1000
+SLICE_CHARS = 8 << 20
 RUN_WORDS = 8
 RUN_PAGES = 3
+ANCHOR_WORDS = 4
+KEYS = "slice long, bucket long, keys binary"
+
+
+@dataclass
+class WordStream:
+    """The blocks of many pages, and their words end to end."""
+
+    texts: list[str]
+    places: np.ndarray  # where in its page each block stands
+    pages: np.ndarray  # of each block
+    bounds: np.ndarray  # of each block's words
+    words: np.ndarray  # numbers; the same word on two hosts is two words, so that runs only match within a host
+    word_pages: np.ndarray
+    hashes: np.ndarray  # of each word and its host, the same in every stream
+
+
+def read_pages(htmls: list[str], hosts: list[str]) -> WordStream:
+    blocks = [(text, place, page) for page, html in enumerate(htmls) for text, place in page_blocks(html)]
+    texts = [b[0] for b in blocks]
+    places, pages = (np.array([b[i] for b in blocks], np.int64) for i in (1, 2))
+    words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    bounds = offsets(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    coded = words.flatten().dictionary_encode()
+    numbers, word_pages = coded.indices.to_numpy(zero_copy_only=False), np.repeat(pages, np.diff(bounds))
+    names, host = np.unique(np.array(hosts, object), return_inverse=True)
+    host_hashes, word_hashes = (pd.util.hash_array(np.array(v, object), categorize=False) for v in (names, coded.dictionary.to_pylist()))
+    hashes = word_hashes[numbers] + host_hashes[host[word_pages]] * np.uint64(3)
+    return WordStream(texts, places, pages, bounds, numbers + host[word_pages] * np.int64(len(coded.dictionary)), word_pages, hashes)
 
 
 def order_suffixes(words: np.ndarray, depth: int) -> np.ndarray:
@@ -76,46 +106,119 @@ def pick_blocks(places: np.ndarray, pages: np.ndarray, sizes: np.ndarray, repeat
     return np.where(marked[pages], places == MAIN, np.where(wrapped[pages], places == WRAPPED, free))
 
 
-def main_texts(htmls: list[str], hosts: list[str]) -> tuple[list[str], np.ndarray]:
-    """Main text of each page, and how many of its words lie in runs that recur on its host."""
-    blocks = [(text, place, page) for page, html in enumerate(htmls) for text, place in page_blocks(html)]
-    if not blocks:
-        return [""] * len(htmls), np.zeros(len(htmls), np.int64)
-    texts, places, pages = zip(*blocks)
-    places, pages = np.array(places), np.array(pages)
-    words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-    bounds = offsets(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-    coded = words.flatten().dictionary_encode()
-    word_page = np.repeat(pages, np.diff(bounds))
-    # The same word on two hosts is two words, so that runs only match within a host.
-    host = np.unique(np.array(hosts, object), return_inverse=True)[1]
-    stream = coded.indices.to_numpy(zero_copy_only=False) + host[word_page] * np.int64(len(coded.dictionary))
-    repeated = sums(repeated_places(stream, word_page), bounds)
-    kept = np.flatnonzero(pick_blocks(places, pages, np.diff(bounds), repeated))
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each place on; the last places have none."""
+    count = max(len(hashes) - width + 1, 0)
+    found = np.zeros(count, np.uint64)
+    for i in range(width if count else 0):
+        found = (found ^ hashes[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found
+
+
+def run_anchors(hashes: np.ndarray) -> np.ndarray:
+    """For the run from each place on, the least hash of the shorter runs within it.
+
+    Neighbouring runs mostly share it, and equal runs always do, so a run can only recur where its anchor does.
+    """
+    short, count = run_hashes(hashes, ANCHOR_WORDS), max(len(hashes) - RUN_WORDS + 1, 0)
+    return np.minimum.reduce([short[i : i + count] for i in range(RUN_WORDS - ANCHOR_WORDS + 1)])
+
+
+def whole_runs(stream: WordStream) -> np.ndarray:
+    """Which runs lie within one page."""
+    return stream.word_pages[: max(len(stream.words) - RUN_WORDS + 1, 0)] == stream.word_pages[RUN_WORDS - 1 :]
+
+
+def page_keys(keys: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """The keys in order, each once for every page that has it; ``RUN_PAGES`` times are enough to tell that it recurs."""
+    order = np.lexsort((pages, keys))
+    keys, pages = keys[order], pages[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (pages[1:] != pages[:-1])
+    keys = keys[new]
+    return keys[np.arange(len(keys)) - np.searchsorted(keys, keys) < RUN_PAGES]
+
+
+@dataclass
+class KeyFormat:
+    """How keys travel: dealt to ``1 << bits`` buckets by their first bits, with as many of their last ones as ``kind`` holds."""
+
+    bits: int
+    kind: type
+
+    def cut(self, keys: np.ndarray) -> np.ndarray:
+        """The part of each key that travels."""
+        shift = np.uint64(64 - self.bits)
+        return keys >> shift << shift | keys.astype(self.kind)
+
+    def pack(self, number: int, keys: np.ndarray) -> pa.Table:
+        """Rows of a slice's sorted keys, one for each bucket."""
+        buckets, starts = np.unique(keys >> np.uint64(64 - self.bits), return_index=True)
+        rows = [part.tobytes() for part in np.split(keys.astype(self.kind), starts[1:])][: len(buckets)]
+        return pa.table({"slice": pa.array([number] * len(buckets), pa.int64()), "bucket": buckets.astype(np.int64), "keys": pa.array(rows, pa.binary())})
+
+    def unpack(self, rows: pa.Table) -> np.ndarray:
+        parts = [np.frombuffer(k, self.kind) | np.uint64(b << 64 - self.bits) for b, k in zip(rows["bucket"].to_pylist(), rows["keys"].to_pylist())]
+        return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+    def recurring(self, sent: DataFrame) -> DataFrame:
+        """For each slice, those of its keys that ``RUN_PAGES`` pages or more have over all slices."""
+
+        def count(rows: pa.Table) -> pa.Table:
+            parts = [np.frombuffer(k, self.kind) for k in rows["keys"].to_pylist()]
+            keys, n = np.unique(np.concatenate(parts), return_counts=True)
+            keys = keys[n >= RUN_PAGES]
+            return rows.set_column(2, "keys", pa.array([np.intersect1d(part, keys).tobytes() for part in parts], pa.binary())).filter(pc.binary_length(pc.field("keys")) > 0)
+
+        return sent.groupBy("bucket").applyInArrow(count, KEYS)
+
+
+def recurring_runs(dealt: DataFrame, bits: int) -> tuple[DataFrame, KeyFormat]:
+    """The runs that recur on hosts whose pages are spread over slices, for each slice that has them.
+
+    Anchors are counted first, by a part of their hash: they are fewer than runs and leave out most text that doesn't recur.
+    The other runs are then counted by whole hashes.
+    """
+    short, long = KeyFormat(bits, np.uint32), KeyFormat(bits, np.uint64)
+
+    def spread_pages(pages: pa.Table) -> WordStream:
+        pages = pages.filter(pages["spread"])
+        return read_pages(pages["html"].to_pylist(), pages["host"].to_pylist())
+
+    def anchors(pages: pa.Table) -> pa.Table:
+        stream = spread_pages(pages)
+        whole = np.flatnonzero(whole_runs(stream))
+        return short.pack(pages["slice"][0].as_py(), page_keys(run_anchors(stream.hashes)[whole], stream.word_pages[whole]))
+
+    def runs(pages: pa.Table, found: pa.Table) -> pa.Table:
+        if not found.num_rows:
+            return long.pack(0, np.zeros(0, np.uint64))
+        stream = spread_pages(pages)
+        likely = np.flatnonzero(whole_runs(stream) & np.isin(short.cut(run_anchors(stream.hashes)), short.unpack(found)))
+        return long.pack(pages["slice"][0].as_py(), page_keys(run_hashes(stream.hashes, RUN_WORDS)[likely], stream.word_pages[likely]))
+
+    found = short.recurring(dealt.groupBy("slice").applyInArrow(anchors, KEYS))
+    return long.recurring(dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(runs, KEYS)), long
+
+
+def main_texts(htmls: list[str], hosts: list[str], recurring: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Main text of each page, and how many of its words lie in runs that recur on its host, here or by the hashes in ``recurring``."""
+    stream = read_pages(htmls, hosts)
+    covered = repeated_places(stream.words, stream.word_pages)
+    if len(recurring):
+        starts = np.flatnonzero(whole_runs(stream) & np.isin(run_hashes(stream.hashes, RUN_WORDS), recurring))
+        for i in range(RUN_WORDS):
+            covered[starts + i] = True
+    repeated = sums(covered, stream.bounds)
+    kept = np.flatnonzero(pick_blocks(stream.places, stream.pages, np.diff(stream.bounds), repeated))
     found: list[list[str]] = [[] for _ in htmls]
     for i in kept.tolist():
-        found[pages[i]].append(texts[i])
-    return ["\n".join(own) for own in found], np.bincount(pages[kept], repeated[kept], len(htmls)).astype(np.int64)
-
-
-def host_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cuts batches sorted by host into chunks of bounded size, between two hosts unless one fills a chunk alone."""
-    held: list[pa.RecordBatch] = []
-    size, last = 0, None
-    for batch in batches:
-        sizes = pc.binary_length(batch.column("html")).to_pylist()
-        start = 0
-        for i, host in enumerate(batch.column("host").to_pylist()):
-            if size >= (CHUNK_BYTES if host != last else 2 * CHUNK_BYTES):
-                yield pa.Table.from_batches([*held, batch.slice(start, i - start)])
-                held, size, start = [], 0, i
-            size, last = size + sizes[i], host
-        held.append(batch.slice(start))
-    if size or held:
-        yield pa.Table.from_batches(held)
-
-
-def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+        found[stream.pages[i]].append(stream.texts[i])
+    return ["\n".join(own) for own in found], np.bincount(stream.pages[kept], repeated[kept], len(htmls)).astype(np.int64)
+
+
+def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", slice_chars: int = SLICE_CHARS) -> DataFrame:
     """Extracts the main text of each page from its whole html.
 
     Returns one row for each row of ``pages``: ``key``, ``url``, ``text`` (blocks
@@ -123,24 +226,28 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     of the text's words in runs that recur on the host.  Null or empty html gives an
     empty text, and pages without a url count as one host.
 
-    Pages meet by host.  A host with over a thousandth of all html is dealt out over
-    several tasks by hash, and a task reads some eight million bytes at a time; what
-    a host repeats shows in each such share of its pages.
+    Pages meet in slices of about ``slice_chars`` characters.  A host of up to that size lies in
+    one slice; the pages of a larger one are spread, and its runs are counted over all slices.
     """
     name = F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"), F.coalesce(name, F.lit("")).alias("host"))
     sizes = rows.groupBy("host").agg(F.sum(F.length("html")).alias("size"))
-    share = max((sizes.agg(F.sum("size")).first()[0] or 0) / LARGE_HOSTS, 1)
-    # At most LARGE_HOSTS hosts can each hold more than that share, so they fit a broadcast.
-    large = sizes.where(F.col("size") > share).select("host", F.ceil(F.col("size") / share).alias("parts"))
-    part = F.pmod(F.xxhash64("key", "url"), F.coalesce("parts", F.lit(1)))
-    dealt = rows.join(F.broadcast(large), "host", "left").withColumn("part", part).repartition("host", "part").sortWithinPartitions("host", "part")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in host_chunks(batches):
-            texts, repeated = main_texts(chunk["html"].to_pylist(), chunk["host"].to_pylist())
-            columns = [chunk["key"].combine_chunks(), chunk["url"].combine_chunks(), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64()), pa.array(repeated)]
-            yield pa.RecordBatch.from_arrays(columns, [key, url, "text", "n_chars", "n_repeated"])
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    slices = (total or 0) // slice_chars + 1
+    # Each of these hosts fills a slice or more, so they are few enough for a broadcast.
+    large = sizes.where(F.col("size") > slice_chars).select("host", F.lit(True).alias("large"))
+    spread = F.coalesce("large", F.lit(False))
+    number = F.pmod(F.when(spread, F.xxhash64("key", "url", "html")).otherwise(F.xxhash64("host")), F.lit(slices))
+    dealt = rows.join(F.broadcast(large), "host", "left").select(number.alias("slice"), "key", "url", "html", "host", spread.alias("spread"))
+
+    def extract(part: pa.Table, recurring: np.ndarray) -> pa.Table:
+        texts, repeated = main_texts(part["html"].to_pylist(), part["host"].to_pylist(), recurring)
+        columns = [part["key"], part["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64()), pa.array(repeated)]
+        return pa.Table.from_arrays(columns, [key, url, "text", "n_chars", "n_repeated"])
 
     kinds = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (key, url)]
-    return dealt.select("key", "url", "html", "host").mapInArrow(extract, ", ".join([*kinds, "text string, n_chars long, n_repeated long"]))
+    schema = ", ".join([*kinds, "text string, n_chars long, n_repeated long"])
+    if (largest or 0) <= slice_chars:
+        return dealt.groupBy("slice").applyInArrow(lambda part: extract(part, np.zeros(0, np.uint64)), schema)
+    runs, form = recurring_runs(dealt, max(slices.bit_length(), 4))
+    return dealt.groupBy("slice").cogroup(runs.groupBy("slice")).applyInArrow(lambda part, found: extract(part, form.unpack(found)), schema)

@@ -36,6 +36,18 @@ def test_what_a_host_repeats_goes_where_pages_mark_nothing(spark):
     assert found[9] == banner
 
 
+def test_repeats_of_a_large_host_count_over_all_its_pages(spark):
+    # The pages are made up for this test.
+    notice = "we value your privacy so please read this long notice before you go on"
+    rare = "only two pages say that the office will be closed on monday and tuesday"
+    rows = [(i, "https://a.example/x", f"<div>{' '.join(f'w{i}x{j}' for j in range(300))}</div>" + f"<div>{notice}</div>" * (i % 10 == 0) + f"<div>{rare}</div>" * (i in (3, 4)), "h", "t") for i in range(40)]
+    rows += [(99, "https://b.example/x", f"<div>{notice}</div>", "h", "t")]
+    pages = spark.createDataFrame(rows, PAGES)
+    whole = sorted(map(tuple, extract_main_text(pages).collect()))
+    assert not any(notice in r[2] for r in whole[:40]) and whole[40][2] == notice and sum(rare in r[2] for r in whole) == 2
+    assert sorted(map(tuple, extract_main_text(pages.repartition(7), slice_chars=3_000).collect())) == whole
+
+
 def test_copies_of_an_article_stay(spark):
     body = " ".join(f"word{i}" for i in range(50))
     html = f"<nav>menu</nav><main><h1>T</h1><p>{body}<p>x &amp; y<aside>see also</aside><section id='comments'><p>nice</section></main><footer>f</footer>"
