@@ -166,3 +166,18 @@ def test_best_per_k_prefers_converged_fits():
     c = kmeans.KMeansModel(k=3, start=2, centers=np.zeros((3, 2)), sizes=np.array([3, 0, 0]), inertia=0.0,
                            iterations=3, converged=True)
     assert kmeans.best_per_k([a, b, c])[3].start == 1
+
+
+def test_silhouette_of_several_labellings_over_blocks(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(1_500, 2))
+    rows = [(i, float(a), float(b), i % 3, "x" if a > 0 else None) for i, (a, b) in enumerate(x)]
+    pts = spark.createDataFrame(rows, "row_id long, a double, b double, g int, h string")
+    found = {(r.row_id, r.lab): r.s for r in metrics.silhouette_rows(pts, ["a", "b"], ["g", "h"], block_rows=400).collect()}
+    assert len(found) == 3_000
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    for lab, groups in enumerate([np.arange(1_500) % 3, (x[:, 0] > 0).astype(int)]):
+        for i in range(0, 1_500, 97):
+            means = {g: dist[i, groups == g].sum() / ((groups == g).sum() - (g == groups[i])) for g in set(groups.tolist())}
+            a, b = means.pop(groups[i]), min(means.values())
+            assert math.isclose(found[i, lab], (b - a) / max(a, b), rel_tol=1e-9)
