@@ -181,3 +181,11 @@ def test_silhouette_of_several_labellings_over_blocks(spark):
             means = {g: dist[i, groups == g].sum() / ((groups == g).sum() - (g == groups[i])) for g in set(groups.tolist())}
             a, b = means.pop(groups[i]), min(means.values())
             assert math.isclose(found[i, lab], (b - a) / max(a, b), rel_tol=1e-9)
+
+
+def test_kmeans_points_are_spread_over_the_cores(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(kmeans, "materialize", lambda df, label: written.append(df.rdd.getNumPartitions()) or df)
+    pts = spark.createDataFrame([(i, float(i % 5)) for i in range(50)], "row_id long, a double").coalesce(1)
+    assert kmeans.fit_many(pts, ["a"], [2], 2, 1)[0].converged
+    assert written == [spark.sparkContext.defaultParallelism]
