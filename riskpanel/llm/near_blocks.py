@@ -13,6 +13,8 @@ from riskpanel.llm.components import connected_components
 from riskpanel.llm.frames import whole_groups
 from riskpanel.session import materialize
 
+# Which pairs of a table's rows are linked, for one range of rows after the other.
+Links = Callable[[int, int], np.ndarray]
 BLOCK_ROWS = 1_000
 FILTER_BITS, PIECE_BITS = 1 << 26, 1 << 15
 
@@ -28,11 +30,11 @@ def local_components(alike: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def count_links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def count_links(rows: DataFrame, alike: Callable[[pa.Table], Links]) -> DataFrame:
     """Compares all pairs of rows of the same ``cluster``.
 
     ``rows`` has ``id``, ``cluster``, ``copies`` and what ``alike`` needs; that
-    function gets a table of rows and returns which pairs are linked.  A cluster of
+    function gets a table of rows and returns another that tells which pairs within a range of them are linked.  A cluster of
     more than a thousand rows is cut into blocks by hash, and each pair of blocks is
     a task of its own, so no task holds more than two blocks and pairs are never
     written out.  Returns ``id``, ``root`` (a row it is connected to, or itself) and
@@ -48,20 +50,18 @@ def count_links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> Dat
         for table in whole_groups(batches, keys):
             changed = np.zeros(table.num_rows, bool)
             changed[0] = True
+            columns = {name: table[name].combine_chunks().to_numpy(zero_copy_only=False) for name in [*keys, "block", "copies"]}
             for key in keys:
-                column = table[key].combine_chunks().to_numpy(zero_copy_only=False)
-                changed[1:] |= column[1:] != column[:-1]
+                changed[1:] |= columns[key][1:] != columns[key][:-1]
             starts = np.flatnonzero(changed).tolist()
-            roots, counts = np.arange(table.num_rows), np.zeros(table.num_rows, np.int64)
+            roots, counts, links = np.arange(table.num_rows), np.zeros(table.num_rows, np.int64), alike(table)
             for lo, hi in zip(starts, [*starts[1:], table.num_rows]):
-                group = table.slice(lo, hi - lo)
-                linked = alike(group)
+                linked, block = links(lo, hi), columns["block"][lo:hi]
                 np.fill_diagonal(linked, False)
                 roots[lo:hi] = lo + local_components(linked)
-                block = group["block"].to_numpy()
-                if group["low"][0].as_py() != group["high"][0].as_py():
+                if columns["low"][lo] != columns["high"][lo]:
                     linked = linked & (block[:, None] != block)  # pairs within a block are counted where it meets itself
-                counts[lo:hi] = linked @ group["copies"].to_numpy()
+                counts[lo:hi] = linked @ columns["copies"][lo:hi]
             ids = table["id"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(roots)), pa.array(counts)], ["id", "root", "n_links"])
 
@@ -82,7 +82,7 @@ def probably_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bits), found, "left_semi")
 
 
-def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], np.ndarray], bulky: bool = False) -> DataFrame:
+def verified_groups(members: DataFrame, links: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], Links], bulky: bool = False) -> DataFrame:
     """Turns candidate links between contents into exact groups and counts.
 
     ``members`` has each row's ``id`` (the same only for equal rows) and ``content`` (a number that equal rows share),

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import text_slices
 from riskpanel.llm.minhash import band_count, bucket_links, signatures
-from riskpanel.llm.near_blocks import verified_groups
+from riskpanel.llm.near_blocks import Links, verified_groups
 from riskpanel.session import materialize
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -19,12 +20,13 @@ BAND_ROWS = 4
 # Sketches of a few dozen bytes misjudge a similarity by up to 0.1, and a leader stands for rows up to 0.05 away on either side.
 SKETCH_SLACK = 0.25
 COLUMNS = 4_096
+PIECE_BYTES = 1 << 20
 
 
 def jaccard_links(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of sets have a Jaccard similarity of ``threshold`` or more, counted on their full contents."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((text, hashes))
+    order = np.argsort(hashes, kind="stable")  # texts stay in order
     text, hashes = text[order], hashes[order]
     first = np.ones(len(text), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
@@ -44,6 +46,22 @@ def jaccard_links(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> n
     return common >= threshold * union - 1e-6
 
 
+def text_links(texts: pa.Array, shingles: Shingler, threshold: float) -> Links:
+    """Compares the texts within one range after the other; as most are short, about a megabyte is cut into shingles at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, stop, hashes, bounds = 0, 0, None, None
+
+    def links(lo: int, hi: int) -> np.ndarray:
+        nonlocal start, stop, hashes, bounds
+        if lo < start or hi > stop:
+            start, stop = lo, max(hi, int(np.searchsorted(ends, ends[lo] + PIECE_BYTES)))
+            hashes, bounds, _ = shingles(texts.slice(start, stop - start))
+        own = bounds[lo - start : hi - start + 1]
+        return jaccard_links(hashes[own[0] : own[-1]], own - own[0], threshold)
+
+    return links
+
+
 def near_texts(rows: DataFrame, shingles: Shingler, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Groups rows (``id``, ``text``) by the similarity of their texts' shingle sets; rows of one ``id`` have one text.
 
@@ -101,9 +119,8 @@ def near_texts(rows: DataFrame, shingles: Shingler, threshold: float = 0.8, reca
             ["content", "other", "key", "sketch"],
         )
 
-    def alike(table: pa.Table) -> np.ndarray:
-        hashes, bounds, _ = shingles(table["text"].combine_chunks())
-        return jaccard_links(hashes, bounds, threshold)
+    def alike(table: pa.Table) -> Links:
+        return text_links(table["text"].combine_chunks(), shingles, threshold)
 
     kind = rows.schema["id"].dataType.simpleString()
     measured = materialize(rows.select("id", "text").mapInArrow(measure, f"id {kind}, content long, keys array<long>, sketch binary"), "signatures")

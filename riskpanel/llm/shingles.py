@@ -16,9 +16,11 @@ CHUNK = 1 << 15
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly; different values stay different."""
     values = values.astype(np.uint64)
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(33))
+    for factor in (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)):
+        values ^= values >> np.uint64(33)
+        values *= factor
+    values ^= values >> np.uint64(33)
+    return values
 
 
 def windows(symbols: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -27,11 +29,14 @@ def windows(symbols: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     padded, hashes = np.concatenate([symbols, np.zeros(size, np.uint64)]), np.empty(count, np.uint64)
     for lo in range(0, count, CHUNK):  # each chunk stays in the processor's cache
         hi = min(lo + CHUNK, count)
-        part = padded[lo:hi].copy()
-        for i in range(1, size):
-            part *= BASE
-            part += padded[lo + i : hi + i]
-        hashes[lo:hi] = part
+        part, width = padded[lo : hi + size], 1
+        while 2 * width <= size:  # two neighbouring runs make one of twice the width
+            part = part[:-width] * np.uint64(pow(int(BASE), width, 1 << 64)) + part[width:]
+            width *= 2
+        part = part[: hi - lo]
+        for i in range(width, size):
+            part = part * BASE + padded[lo + i : hi + i]
+        hashes[lo:hi] = mix(part)
     inside = np.ones(count, bool)
     for i in range(1, size):
         inside[bounds[1:][lengths >= i] - i] = False
@@ -39,8 +44,8 @@ def windows(symbols: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     start, whole = bounds[short], np.zeros(len(short), np.uint64)
     for i in range(size):
         whole = whole * BASE + np.where(i < lengths[short], padded[start + i], np.uint64(0))
-    inside[start], hashes[start] = True, whole
-    return mix(hashes[inside]), offsets(np.where(lengths == 0, 0, np.maximum(lengths - size + 1, 1)))
+    inside[start], hashes[start] = True, mix(whole)
+    return hashes[inside], offsets(np.where(lengths == 0, 0, np.maximum(lengths - size + 1, 1)))
 
 
 def sequence_digests(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.llm.near_blocks import verified_groups
+from riskpanel.llm.near_blocks import Links, verified_groups
 from riskpanel.session import materialize
 
 BITS = 48
@@ -150,9 +150,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
                 ends = pa.concat_arrays([pa.array(content[roots[own]]), pa.nulls(len(met), pa.int64())])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([content[own], met])), ends], ["a", "b"])
 
-    def alike(table: pa.Table) -> np.ndarray:
-        units = unit_rows(table["vector"].combine_chunks())
-        return units @ units.T >= threshold
+    def alike(table: pa.Table) -> Links:
+        def links(lo: int, hi: int) -> np.ndarray:
+            units = unit_rows(table["vector"][lo:hi].combine_chunks())
+            return units @ units.T >= threshold
+
+        return links
 
     distinct = sound.select("content", "vector").dropDuplicates(["content"])
     # Contents are hashes, so the lowest are an even sample.

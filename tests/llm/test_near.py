@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskpanel.llm.components import connected_components
 from riskpanel.llm.line_dedup import dedup_lines
 from riskpanel.llm.near_blocks import BLOCK_ROWS, probably_in
+from riskpanel.llm.near_texts import text_links
 from riskpanel.llm.ngram_join import ngram_join
 from riskpanel.llm.shingles import character_shingles, word_shingles
 from riskpanel.llm.vector_dedup import near_vectors, pass_count
@@ -165,3 +166,18 @@ def test_filter_passes_all_chosen_rows_and_few_others(spark):
     found = {r.key.id for r in probably_in(rows, chosen, "key").collect()}
     assert {r.key.id for r in chosen.collect()} <= found and len(found) < 8_700
     assert probably_in(rows, chosen.limit(0), "key").isEmpty()
+
+
+def test_small_groups_are_cut_into_shingles_together():
+    lines, calls = [f"line {i // 3} of a page {'that goes on and on' if i % 3 < 2 else 'with other words'}" for i in range(900)], []
+
+    def shingles(texts):
+        calls.append(len(texts))
+        return character_shingles(texts)
+
+    links = text_links(pa.array(lines), shingles, 0.8)
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    for lo in range(0, 900, 3):
+        linked = links(lo, lo + 3)
+        assert all(linked[a, b] == (len(sets[lo + a] & sets[lo + b]) >= 0.8 * len(sets[lo + a] | sets[lo + b])) for a, b in combinations(range(3), 2))
+    assert calls == [900]
