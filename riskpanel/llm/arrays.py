@@ -47,3 +47,16 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = texts.buffers()[2]
     flat = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return flat[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: the first byte of each, then the second byte of each and so on, compressed."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers of ``pack``, which were of this kind."""
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()

@@ -2,203 +2,166 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.llm.arrays import offsets, sums
+from riskpanel.llm.arrays import offsets, pack, sums, unpack
 from riskpanel.llm.seating import draw_tables
-from riskpanel.llm.word_places import corpus_slices, word_places
+from riskpanel.llm.word_pairs import Grid, SlicePairs, cell_pairs, coded_slices, number_words, paired_words
 from riskpanel.session import materialize
 
-CONTEXTS = 1 << 16
 STRENGTH = 1.0
-DISHES = "word string, contexts array<int>, customers array<int>"
 
 
 @dataclass
-class Restaurants:
-    """Totals of all restaurants: one for each context, whose size the two bytes of a context bound, and the root that they share."""
+class Seating:
+    """Totals of all restaurants after a sweep: one for each word, where those that follow it are seated, and the root that they share."""
 
-    words: int
-    customers: np.ndarray  # of each context
-    tables: np.ndarray  # of each sample and context
-    top_tables: np.ndarray  # of each sample, in the root
+    totals: DataFrame  # of each group of words: tables in the words' own restaurants, and the words' customers and tables in the root
+    customers: int  # in the root
+    tables: int
     discount: float
     top_discount: float
 
-    def top(self, customers: np.ndarray, tables: np.ndarray, sample: int) -> np.ndarray:
+    def top(self, customers: np.ndarray, tables: np.ndarray, words: int) -> np.ndarray:
         """Probability of words in the root, which draws on all words and one unknown alike."""
-        unseen = (STRENGTH + self.top_discount * self.top_tables[sample]) / (self.words + 1)
-        return (customers - self.top_discount * tables + unseen) / (STRENGTH + self.tables[sample].sum())
+        return (customers - self.top_discount * tables + self.opening(words)) / (STRENGTH + self.customers)
 
+    def opening(self, words: int) -> float:
+        return (STRENGTH + self.top_discount * self.tables) / (words + 1)
 
-def known_words(docs: DataFrame) -> DataFrame:
-    """Each word's contexts and how often it follows them: the dishes and customers of the context restaurants."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in corpus_slices(batches):
-            names, words, contexts, _ = word_places(part.column("text"))
-            found, n = np.unique(words.astype(np.int64) * CONTEXTS + contexts, return_counts=True)
-            bounds = pa.array(np.searchsorted(found, np.arange(len(names) + 1) * CONTEXTS).astype(np.int32))
-            # Contexts take two bytes, as a small integer with a sign.
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (found.astype(np.uint16).view(np.int16), n.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([names, *lists], ["word", "contexts", "n"])
+def share(once: int, twice: int) -> float:
+    """The usual estimate of a discount, from what occurs once and twice."""
+    return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
 
-    # One row for each word and slice crosses the network; dealt by word, its contexts are told apart and put together again in place.
-    dealt = docs.select("text").mapInArrow(count, "word string, contexts array<smallint>, n array<int>").repartition("word")
-    counted = dealt.select("word", F.inline(F.arrays_zip("contexts", "n"))).groupBy("word", F.col("contexts").cast("int").bitwiseAND(CONTEXTS - 1).alias("context")).agg(F.sum("n").cast("int").alias("n"))
-    pairs = F.array_sort(F.collect_list(F.struct("context", "n"))).alias("pairs")
-    return materialize(counted.groupBy("word").agg(pairs).select("word", F.col("pairs.context").alias("contexts"), F.col("pairs.n").alias("customers")), "dishes")
 
+def met(totals: DataFrame, grid: Grid, turn: int) -> DataFrame:
+    """Sends the totals of each group of words to the cells that it shares with every group, as first and as second words."""
+    others = F.sequence(F.lit(0), F.lit(grid.groups - 1))
+    first = totals.select(F.explode(F.transform(others, lambda g: F.col("group") * grid.groups + g)).alias("cell"), F.col("own").alias("a"), F.lit(None).cast("binary").alias("b"))
+    second = totals.select(F.explode(F.transform(others, lambda g: g * grid.groups + F.col("group"))).alias("cell"), F.col("customers").alias("a"), F.col("tables").alias("b"))
+    return first.unionByName(second).select(F.col("cell").cast("long").alias("cell"), F.lit(turn).alias("turn"), "a", "b")
 
-def flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).flatten().to_numpy(zero_copy_only=False)
 
+def cell_totals(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By turn: tables in the restaurants of a cell's first words, and customers and tables of its second words in the root."""
+    found: dict[int, list] = {}
+    for row in rows.to_pylist():
+        parts = found.setdefault(row["turn"], [None] * 3)
+        if row["b"] is None:
+            parts[0] = unpack(row["a"])
+        else:
+            parts[1:] = unpack(row["a"]), unpack(row["b"])
+    return {turn: tuple(parts) for turn, parts in found.items()}
 
-def packed(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """Two-byte numbers of all rows of a binary column end to end, and how many each row has."""
-    column = batch.column(name)
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    return (np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(np.uint16) if data else np.zeros(0, np.uint16)), np.diff(ends) // 2
 
+def draw_cell(n: np.ndarray, pairs: np.ndarray, totals: tuple, before: Seating, grid: Grid, place: list[int]) -> np.ndarray:
+    """Seats all customers of a cell anew, given the totals before; the same place gives the same tables again."""
+    own, customers, tables = totals
+    opening = (STRENGTH + before.discount * own)[pairs // grid.width] * before.top(customers, tables, grid.words)[pairs % grid.width]
+    return draw_tables(n, opening, before.discount, np.random.default_rng(place))
 
-def restaurant_totals(dishes: DataFrame, samples: int) -> Restaurants:
-    """Sums up every restaurant over all words; at most one row for each context reaches the driver."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.zeros((CONTEXTS + 1, samples + 3), np.int64)
-        for batch in batches:
-            contexts, customers, tables = flat(batch, "contexts"), flat(batch, "customers"), flat(batch, "tables").reshape(-1, samples)
-            tops = np.stack([sums(tables[:, s], list_bounds(batch)) for s in range(samples)], 1)
-            for column, values in enumerate([customers, customers == 1, customers == 2, *tables.T]):
-                kept[:CONTEXTS, column] += np.bincount(contexts, values, CONTEXTS).astype(np.int64)
-            kept[CONTEXTS] += [batch.num_rows, (tops[:, -1] == 1).sum(), (tops[:, -1] == 2).sum(), *flat(batch, "top").reshape(-1, samples).sum(axis=0)]
-        used = np.flatnonzero(kept.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in kept[used].T)], names)
+def sweep(cells: DataFrame, before: Seating | None, grid: Grid, turn: int, seed: int) -> Seating:
+    """Seats all customers anew, given the totals of the sweep before; without one, each word has one table wherever it occurs.
 
-    names = ["context", *(f"n{i}" for i in range(samples + 3))]
-    rows = dishes.mapInArrow(add, ", ".join(f"{n} long" for n in names)).groupBy("context").agg(*(F.sum(n).alias(n) for n in names[1:])).collect()
-    totals = np.zeros((CONTEXTS + 1, samples + 3), np.int64)
-    for row in rows:
-        totals[row[0]] = row[1:]
-    ones, twos = totals[:CONTEXTS, 1].sum(), totals[:CONTEXTS, 2].sum()
-    words, top_ones, top_twos = totals[CONTEXTS, :3]
-
-    def share(once: int, twice: int) -> float:  # the usual estimate of a discount, from what occurs once and twice
-        return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
-
-    return Restaurants(int(words), totals[:CONTEXTS, 0], totals[:CONTEXTS, 3:].T, totals[CONTEXTS, 3:], share(ones, twos), share(top_ones, top_twos))
-
-
-def list_bounds(batch: pa.RecordBatch) -> np.ndarray:
-    """Bounds of each row's contexts."""
-    return offsets(batch.column("contexts").value_lengths().to_numpy(zero_copy_only=False))
-
-
-def seat(dishes: DataFrame, before: Restaurants, burn_in: int, samples: int, seed: int) -> DataFrame:
-    """Seats all customers anew in ``burn_in`` and then ``samples`` sweeps, keeping the tables of the latter.
-
-    A word's dishes are seated given the rest of all restaurants, whose totals are those of the last exchange, so all words can be
-    seated at once.  Each table of a context is a customer of the root.
+    All cells are seated at once.  Each table of a word's restaurant is a customer of the root, whose tables are drawn after those.
     """
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        opening = STRENGTH + before.discount * before.tables[-1]
-        for batch in batches:
-            bounds, contexts, customers = list_bounds(batch), flat(batch, "contexts"), flat(batch, "customers")
-            row, kept, tops = np.repeat(np.arange(batch.num_rows), np.diff(bounds)), [], []
-            tables, top = np.ones(len(contexts), np.int64), np.ones(batch.num_rows, np.int64)
-            for turn in range(burn_in + samples):
-                shared = before.top(sums(tables, bounds), top, -1)
-                tables = draw_tables(customers, opening[contexts] * shared[row], before.discount, rng)
-                new = (STRENGTH + before.top_discount * before.top_tables[-1]) / (before.words + 1)
-                top = draw_tables(sums(tables, bounds), np.full(len(top), new), before.top_discount, rng)
-                if turn >= burn_in:
-                    kept.append(tables)
-                    tops.append(top)
-            lists = [pa.ListArray.from_arrays(pa.array(b, pa.int32()), pa.array(np.stack(v, 1).ravel().astype(np.int32)))
-                     for b, v in ((bounds * samples, kept), (np.arange(batch.num_rows + 1) * samples, tops))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], ["word", "contexts", "customers", "tables", "top"])
-
-    return dishes.select("word", "contexts", "customers").mapInArrow(sweep, f"{DISHES}, tables array<int>, top array<int>")
-
-
-def score_places(docs: DataFrame, dishes: DataFrame, model: Restaurants) -> DataFrame:
-    """Adds up the logarithms of every document's word probabilities, where the words' dishes are.
-
-    A slice of the corpus sends one row for each distinct word, with its places, so a word that is everywhere comes as few rows.
+    settings = before and Seating(None, before.customers, before.tables, before.discount, before.top_discount)
+
+    def seat(key: tuple, cell: pa.Table, totals: pa.Table | None = None) -> pa.Table:
+        number = key[0].as_py()
+        pairs, n, _, _ = cell_pairs(cell)
+        tables = np.minimum(n, 1) if totals is None else draw_cell(n, pairs, cell_totals(totals)[turn - 1], settings, grid, [seed, turn, number])
+        once, twice = int((n == 1).sum()), int((n == 2).sum())
+        ends = [np.bincount(side, tables, grid.width).astype(np.int64) for side in (pairs // grid.width, pairs % grid.width)]
+        return pa.Table.from_pylist([
+            {"group": number // grid.groups, "first": True, "tables": pack(ends[0]), "once": once, "twice": twice},
+            {"group": number % grid.groups, "first": False, "tables": pack(ends[1]), "once": 0, "twice": 0},
+        ], seated)
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        group, totals = key[0].as_py(), np.zeros((2, grid.width), np.int64)
+        for first, tables in zip(rows["first"].to_pylist(), rows["tables"].to_pylist()):
+            totals[0 if first else 1] += unpack(tables)
+        own, customers = totals
+        if settings is None:
+            tables = np.minimum(customers, 1)
+        else:
+            tables = draw_tables(customers, np.full(grid.width, settings.opening(grid.words)), settings.top_discount, np.random.default_rng([seed, turn, group, 1]))
+        row = {"group": group, "own": pack(own), "customers": pack(customers), "tables": pack(tables), "n_customers": int(customers.sum()), "n_tables": int(tables.sum())}
+        row |= {"once": sum(rows["once"].to_pylist()), "twice": sum(rows["twice"].to_pylist())}
+        return pa.Table.from_pylist([row | {"top_once": int((customers == 1).sum()), "top_twice": int((customers == 2).sum())}], added)
+
+    seated = pa.schema([("group", pa.int32()), ("first", pa.bool_()), ("tables", pa.binary()), ("once", pa.int64()), ("twice", pa.int64())])
+    counts = ["n_customers", "n_tables", "once", "twice", "top_once", "top_twice"]
+    added = pa.schema([("group", pa.int32()), *((n, pa.binary()) for n in ("own", "customers", "tables")), *((n, pa.int64()) for n in counts)])
+    dealt, kind = cells.groupBy("cell"), "group int, first boolean, tables binary, once long, twice long"
+    if before is None:
+        found = dealt.applyInArrow(lambda key, cell: seat(key, cell), kind)
+    else:
+        found = dealt.cogroup(met(before.totals, grid, turn - 1).groupBy("cell")).applyInArrow(lambda key, cell, totals: seat(key, cell, totals) if len(cell) else seated.empty_table(), kind)
+    totals = materialize(found.groupBy("group").applyInArrow(add, "group int, own binary, customers binary, tables binary, " + ", ".join(f"{n} long" for n in counts)), "seated")
+    customers, tables, once, twice, top_once, top_twice = (n or 0 for n in totals.agg(*(F.sum(n) for n in counts)).first())
+    return Seating(totals, customers, tables, before.discount if before else share(once, twice), before.top_discount if before else share(top_once, top_twice))
+
+
+def pair_scores(cells: DataFrame, numbers: DataFrame, states: dict[int, Seating], grid: Grid, seed: int) -> DataFrame:
+    """Logarithm of the probability of every pair's second word after its first, for each slice and cell in the order of its pairs.
+
+    Probabilities are averaged over all states but the first, from which the second was drawn.
     """
-    samples = len(model.tables)
-    n_tokens = int(model.customers.sum())
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in enumerate(corpus_slices(batches)):
-            names, words, contexts, rows = word_places(part.column("text"))
-            order = np.argsort(words, kind="stable")
-            bounds = np.searchsorted(words[order], np.arange(len(names) + 1)) * 2
-            lists = [pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(v[order])]) for v in (contexts, rows)]
-            part_id = (TaskContext.get().partitionId() << 32) + number
-            yield pa.RecordBatch.from_arrays([names, pa.array(np.full(len(names), part_id)), *lists, pa.nulls(len(names), part.schema.field("key").type)], columns)
-            # A document's own row travels under a text with a space, which no word has.
-            own = np.arange(part.num_rows, dtype=np.uint16)
-            at = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(np.arange(len(own) + 1, dtype=np.int32) * 2), pa.py_buffer(own)])
-            label = pa.array([f" {part_id} {i}" for i in range(len(own))])
-            yield pa.RecordBatch.from_arrays([label, pa.array(np.full(len(own), part_id)), pa.nulls(len(own), pa.binary()), at, part.column("key")], columns)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            spots, lengths = packed(batch, "rows")
-            after = packed(batch, "after")[0].astype(np.int64)
-            own = batch.column("after").is_null().to_numpy(zero_copy_only=False)
-            line = np.repeat(np.arange(batch.num_rows), lengths)
-            word = line[~own[line]]
-            bounds = offsets(np.nan_to_num(batch.column("contexts").value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-            contexts, customers, tables = flat(batch, "contexts"), flat(batch, "customers"), flat(batch, "tables").reshape(-1, samples)
-            has = batch.column("top").is_valid().to_numpy(zero_copy_only=False)
-            tops = np.zeros((batch.num_rows, samples))
-            tops[has] = flat(batch, "top").reshape(-1, samples)
-            count = sums(customers, bounds)
-            # The dish of each place, if its word was ever seen after its context.
-            keys = np.repeat(np.arange(batch.num_rows), np.diff(bounds)) * CONTEXTS + contexts
-            wanted = word * CONTEXTS + after
-            dish = np.searchsorted(keys, wanted)
-            seen = dish < len(keys)
-            seen[seen] = keys[dish[seen]] == wanted[seen]
-            chance = np.zeros(len(wanted))
-            for s in range(samples):
-                shared = model.top(sums(tables[:, s], bounds), tops[:, s], s)
-                own_part = np.zeros(len(wanted))
-                own_part[seen] = customers[dish[seen]] - model.discount * tables[dish[seen], s]
-                chance += own_part + (STRENGTH + model.discount * model.tables[s, after]) * shared[word]
-            chance /= samples * (STRENGTH + model.customers[after])
-            values = np.zeros((len(spots), 4))
-            inside = ~own[line]
-            values[inside] = np.stack([np.ones(len(word)), count[word] > 0, np.log10((count[word] + 1) / (n_tokens + model.words + 1)), np.log10(chance)], 1)
-            slices = batch.column("slice").to_numpy()[line]
-            where, first, back = np.unique(slices * (1 << 16) + spots, return_index=True, return_inverse=True)
-            parts = [pa.array(np.bincount(back, v, len(where))) for v in values.T]
-            held = np.zeros(len(where), np.int64)
-            held[back[~inside]] = line[~inside] + 1
-            keys_at = pa.array(np.where(held > 0, held - 1, 0), mask=held == 0)
-            yield pa.RecordBatch.from_arrays([pa.array(where), batch.column("key").take(keys_at), pa.array(held > 0), *parts], ["place", "key", "own", *SUMS])
-
-    columns = ["word", "slice", "after", "rows", "key"]
-    kind = docs.schema["key"].dataType.simpleString()
-    sent = docs.select("key", "text").mapInArrow(places, f"word string, slice long, after binary, rows binary, key {kind}")
-    # Words are distinct, so each task's share of the dishes is small and even: looked up by hash, the places needn't be sorted.
-    met = sent.join(dishes.hint("shuffle_hash"), "word", "left").select(*columns[1:], "contexts", "customers", "tables", "top")
-    scored = met.mapInArrow(score, f"place long, key {kind}, own boolean, " + ", ".join(f"{c} double" for c in SUMS))
-    return scored.groupBy("place").agg(F.max_by("key", "own").alias("key"), *(F.sum(c).alias(c) for c in SUMS)).drop("place")
+    settings = {turn: Seating(None, s.customers, s.tables, s.discount, s.top_discount) for turn, s in states.items()}
+    start = min(states)
+
+    def score(key: tuple, cell: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(cell):
+            return scored.empty_table()
+        number, totals = key[0].as_py(), cell_totals(rows)
+        pairs, n, at, bounds = cell_pairs(cell)
+        first, second, chance = pairs // grid.width, pairs % grid.width, np.zeros(len(pairs))
+        for turn in range(start + 1, start + len(settings)):
+            state, (own, customers, top_tables) = settings[turn], totals[turn]
+            tables = draw_cell(n, pairs, totals[turn - 1], settings[turn - 1], grid, [seed, turn, number])
+            chance += n - state.discount * tables + (STRENGTH + state.discount * own[first]) * state.top(customers, top_tables, grid.words)[second]
+        followed = np.zeros(grid.width, np.int64)
+        counts = totals[-1][0]
+        followed[: len(counts)] = counts  # each time a word occurs, one word or end follows it
+        logs = np.log10(chance / ((len(settings) - 1) * (STRENGTH + followed[first]))).astype(np.float32)[at]
+        return pa.Table.from_pylist([{"slice": s, "cell": number, "logs": pack(logs[lo:hi])} for s, lo, hi in zip(cell["slice"].to_pylist(), bounds, bounds[1:])], scored)
+
+    scored = pa.schema([("slice", pa.int64()), ("cell", pa.int64()), ("logs", pa.binary())])
+    none = F.lit(None).cast("binary")
+    sent = met(numbers.where("slice is null").select("group", F.col("counts").alias("own"), none.alias("customers"), none.alias("tables")), grid, -1).where("a is not null")
+    for turn, state in states.items():
+        sent = sent.unionByName(met(state.totals, grid, turn))
+    return cells.groupBy("cell").cogroup(sent.groupBy("cell")).applyInArrow(score, "slice long, cell long, logs binary")
+
+
+def text_scores(slices: DataFrame, numbers: DataFrame, scores: DataFrame, grid: Grid) -> DataFrame:
+    """Adds up the logarithms of every text's word probabilities."""
+    kind = slices.schema["keys"].dataType.elementType.simpleString()
+
+    def add(left: pa.Table, right: pa.Table) -> pa.Table:
+        tables = []
+        for row, keys in zip(left.drop_columns("keys").to_pylist(), left["keys"].combine_chunks()):
+            parts = right.to_pylist()
+            own = SlicePairs.of(row, [p for p in parts if p["logs"] is None], grid)
+            logs = np.concatenate([unpack(p["logs"], np.float32) for p in sorted((p for p in parts if p["logs"] is not None), key=lambda p: p["cell"])])
+            lengths = unpack(row["lengths"])
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            base = np.log10((own.counts + 1) / (grid.tokens + grid.words + 1))
+            values = [np.bincount(text, v, len(lengths)) for v in (base, logs[own.at].astype(np.float64))]
+            tables.append(pa.Table.from_arrays([keys.values, pa.array(lengths), pa.array(sums(own.counts > 0, offsets(lengths))), *map(pa.array, values)], ["key", *SUMS]))
+        return pa.concat_tables(tables)
+
+    answers = numbers.where("slice is not null").select("slice", "group", "numbers", "counts").unionByName(scores, allowMissingColumns=True)
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(add, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
@@ -207,20 +170,23 @@ SUMS = ["n_tokens", "n_known", "base_score", "score"]
 def language_model_scores(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", burn_in: int = 2, samples: int = 3, seed: int = 42) -> DataFrame:
     """Scores whole texts under a language model of the rows for which ``training`` holds.
 
-    Tokens are the words of a text, with A to Z in lower case, and one end.  Each context, which is the last two
-    bytes of the word before, has a restaurant whose tables are customers of the one root restaurant.  The seating
-    is sampled in two rounds of Gibbs sweeps, the first to settle the totals, and predictions are averaged over the last ``samples``.
+    Tokens are the words of a text, with A to Z in lower case, and one end.  Each word is a context with a restaurant of its own, in
+    which the tokens that follow it are seated; the first word of a text follows an end.  The tables of all contexts are customers of
+    the one root restaurant.  Gibbs sweeps seat everyone anew: ``burn_in`` to settle the totals, then ``samples``, over which
+    predictions are averaged.
 
     Returns for each row: ``key``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (log10
     probability by the tokens' frequencies plus one) and ``score`` (that of the model).  Null texts are empty.  Without any
     training text every token is unknown, with a probability of 1.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), training.alias("training"))
-    dishes = known_words(rows.where("training"))
-    ones = F.transform("contexts", lambda _: F.lit(1))
-    totals = restaurant_totals(dishes.select("*", ones.alias("tables"), F.array(F.lit(1)).alias("top")), 1)
-    totals = restaurant_totals(seat(dishes, totals, burn_in, 1, seed), 1)
-    seated = materialize(seat(dishes, totals, burn_in, samples, seed + 1), "seated")
-    model = restaurant_totals(seated, samples)
-    found = score_places(rows, seated, model)
-    return found.select(F.col("key").alias(key), *(F.col(c).cast("long").alias(c) for c in SUMS[:2]), F.lit(int(model.customers.sum())).cast("long").alias("train_tokens"), *SUMS[2:])
+    slices = coded_slices(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), training.alias("training")))
+    numbers, grid = number_words(slices)
+    cells = paired_words(slices, numbers, grid)
+    states = {0: sweep(cells, None, grid, 0, seed)}
+    for turn in range(1, burn_in + samples + 1):
+        states[turn] = sweep(cells, states[turn - 1], grid, turn, seed)
+    last = {turn: state for turn, state in states.items() if turn >= burn_in}
+    found = materialize(text_scores(slices, numbers, pair_scores(cells, numbers, last, grid, seed), grid), "text-scores")
+    cells.unpersist()
+    slices.unpersist()
+    return found.select(F.col("key").alias(key), *SUMS[:2], F.lit(grid.tokens).cast("long").alias("train_tokens"), *SUMS[2:])

@@ -1,4 +1,4 @@
-"""Which words stand where: an inverted index of slices of a corpus."""
+"""Which words stand where: slices of a corpus as numbers of their words."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskpanel.llm.arrays import offsets, string_bytes, text_slices
+from riskpanel.llm.arrays import text_slices
 
 SPACE = " \t\n\v\f\r"
 SLICE_BYTES, SLICE_ROWS = 16 << 20, 1 << 16
@@ -21,21 +21,13 @@ def corpus_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from text_slices(batch.slice(lo, SLICE_ROWS), "text", SLICE_BYTES)
 
 
-def word_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words, and for each place in the texts its word's number, its context and its text's number.
+def word_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, the number of the word at each place in the texts, and how many places each text has.
 
-    Words are runs without white space, with A to Z in lower case.  Each text ends with the empty word.  A place's context
-    is made of the last two bytes of the word before it, 0 at the start.
+    Words are runs without white space, with A to Z in lower case.  Each text ends with the empty word, so the word before a
+    place is that of the place before it, and the first word of a text follows an end.
     """
     plain = pc.ascii_trim(pc.ascii_lower(pc.fill_null(texts, "")), SPACE)
     parts = pc.split_pattern_regex(pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(plain, "", " ")), r"[\x20\x09-\x0D]+")
     coded = parts.flatten().dictionary_encode()
-    words = coded.indices.to_numpy(zero_copy_only=False)
-    lengths = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
-    flat, bounds = string_bytes(coded.dictionary)
-    flat, ends, sizes = np.concatenate([[0, 0], flat]), bounds[1:], np.diff(bounds)  # so that short words have two bytes before their end
-    tails = np.where(sizes > 0, flat[ends + 1], 0) + 256 * np.where(sizes > 1, flat[ends], 0)
-    contexts = np.zeros(len(words), np.uint16)
-    contexts[1:] = tails[words[:-1]]
-    contexts[offsets(lengths)[:-1]] = 0
-    return coded.dictionary, words, contexts, np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
+    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), pc.list_value_length(parts).to_numpy(zero_copy_only=False)

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskpanel.llm import pitman_yor
+from riskpanel.llm import word_pairs
 from riskpanel.llm.pitman_yor import language_model_scores
 from riskpanel.llm.seating import draw_tables
 
@@ -58,14 +58,32 @@ def test_scores_of_odd_texts_and_plain_counts(spark):
 
 
 def test_probabilities_of_all_words_add_up_to_one(spark):
-    # All words end alike, so each is followed by the same context.
-    docs = spark.createDataFrame([("crab slab crab grab",), ("tab crab",), ("slab slab drab tab",)] * 5, "text string")
-    dishes = pitman_yor.known_words(docs)
-    start = pitman_yor.restaurant_totals(dishes.select("*", F.transform("contexts", lambda _: F.lit(1)).alias("tables"), F.array(F.lit(1)).alias("top")), 1)
-    seated = pitman_yor.materialize(pitman_yor.seat(dishes, start, 1, 2, 7), "seated")
-    model = pitman_yor.restaurant_totals(seated, 2)
+    trained = [("crab slab crab grab",), ("tab crab",), ("slab slab drab tab",)] * 5
     words = ["crab", "slab", "grab", "tab", "drab", "unseen-ab"]
-    rows = spark.createDataFrame([(t, t) for t in ["", *words, *(f"tab {w}" for w in words)]], "key string, text string")
-    chance = {r.key: 10**r.score for r in pitman_yor.score_places(rows, seated, model).collect()}
-    end_after_word = 1 - sum(chance[f"tab {w}"] for w in words) / chance["tab"]
-    assert abs(sum(chance[w] for w in words) / end_after_word + chance[""] - 1) < 1e-6
+    asked = ["", *words, *(f"{v} {w}" for v in words for w in words)]
+    docs = spark.createDataFrame([("", t, True) for (t,) in trained] + [(t, t, False) for t in asked], "key string, text string, train boolean")
+    scores = language_model_scores(docs.withColumn("asked", F.when(~F.col("train"), F.col("key"))), F.col("train"), key="asked", burn_in=1, samples=2, seed=7)
+    chance = {r.asked: 10**r.score for r in scores.collect() if r.asked is not None}
+    # A text of one word has the chance first[w] * end[w], and one of two first[v] * after[v, w] * end[w]. What follows a word adds up to one.
+    after = np.array([[chance[f"{v} {w}"] / chance[w] for w in words] for v in words])
+    alone = np.array([chance[w] for w in words])
+    first = np.linalg.solve(np.eye(len(words)) - after, alone)
+    assert (first > 0).all()
+    assert abs(first.sum() + chance[""] - 1) < 1e-6
+
+
+def test_words_with_equal_endings_are_followed_by_their_own_words(spark):
+    docs = spark.createDataFrame([("", "crab swims", True), ("", "slab falls", True)] * 30 + [(t, t, False) for t in ("crab swims", "crab falls", "slab swims", "slab falls")], "key string, text string, train boolean")
+    score = {r.key: r.score for r in language_model_scores(docs, F.col("train"), key="key").collect()}
+    assert score["crab swims"] > score["crab falls"] + 1
+    assert score["slab falls"] > score["slab swims"] + 1
+
+
+def test_scores_hardly_depend_on_how_words_are_dealt(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} W{i % 3} x{i}", i % 4 > 0) for i in range(200)], "doc_id long, text string, train boolean")
+    whole = sorted(map(tuple, language_model_scores(docs, F.col("train")).collect()))
+    monkeypatch.setattr(word_pairs, "CELL_TOKENS", 50)
+    dealt = sorted(map(tuple, language_model_scores(docs, F.col("train")).collect()))
+    assert [w[:4] for w in whole] == [d[:4] for d in dealt]
+    assert max(abs(w[4] - d[4]) for w, d in zip(whole, dealt)) < 1e-9
+    assert max(abs(w[5] - d[5]) for w, d in zip(whole, dealt)) < 0.5
